@@ -1,0 +1,19 @@
+"""Size checks before broadcasting.
+
+A side is broadcast only when it is shown to be small: its row count,
+stopped early at the limit, is below ``max_rows``. Otherwise the join stays
+a shuffle join (which AQE may still turn into a broadcast at run time from
+measured map-output sizes). Use this only on derived tables that are cheap to
+count, such as interval tables built from a small control feed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops early)."""
+    return df.limit(max_rows + 1).count() <= max_rows
