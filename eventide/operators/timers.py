@@ -8,8 +8,10 @@ Timers whose next deadline depends on the previous firing (rise alerts,
 buffered counts, failure bursts) are sequential per key. They are evaluated
 as a native cut into **segments** at rows after which the state is known to
 be empty (a fall, a success, a gap longer than the timer), followed by a
-short ordered fold per (key, segment) with ``applyInPandas``. Each group is
-one segment, never a whole key.
+short ordered fold: rows are partitioned by key and a group of at most
+``SEGMENTS_PER_GROUP`` consecutive segments (never by key alone), sorted
+within partitions, and walked by one ``mapInPandas`` pass that resets its
+state at every segment edge.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ordered import prefix_aggregate, time_bucket
 
 DEFAULT_BUCKET_MS = 3_600_000
+SEGMENTS_PER_GROUP = 256
 
 
 def _segment_ids(df: DataFrame, key: str, ts_col: str, seq_col: str, starts_new: Column,
@@ -43,27 +46,101 @@ def _previous_row(df: DataFrame, key: str, ts_col: str, seq_col: str, value: str
             .withColumn(f"{out_col}_ts", F.col("_prev.t")).drop("_prev"))
 
 
+# ------------------------------------------------------- sorted folds
+
+
+def _sorted_fold(segs: DataFrame, columns: list[str], make_state, schema: str) -> DataFrame:
+    """Run a per-row state machine over each (key, segment) in order.
+
+    Rows are hash-partitioned by (key, segment group), so a hot key's
+    segments spread over many tasks, then sorted within each partition. One
+    ``mapInPandas`` pass walks the sorted Arrow batches carrying the state
+    from batch to batch: memory is bounded by the batch size, and there is no
+    Python call per group.
+    """
+    group = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_GROUP))
+    parts = (segs.select(*columns).withColumn("_sg", group)
+             .repartition("key", "_sg")
+             .sortWithinPartitions("key", "_seg", "ts", "seq")
+             .drop("_sg"))
+
+    def run(batches):
+        state = make_state()
+        for pdf in batches:
+            out = state.feed(pdf)
+            if len(out):
+                yield out
+        out = state.finish()
+        if len(out):
+            yield out
+
+    return parts.mapInPandas(run, schema)
+
+
+class _Fold:
+    """Walks rows of many (key, segment) runs in order; subclasses react to
+    rows and to the end of a run."""
+
+    def __init__(self):
+        self.key, self.seg = None, None
+        self.out: dict[str, list] = {}
+
+    def emit(self, **values):
+        for k, v in values.items():
+            self.out.setdefault(k, []).append(v)
+
+    def flush(self) -> pd.DataFrame:
+        cols, self.out = self.out, {}
+        if not cols:
+            return pd.DataFrame()
+        data = {"key": pd.Series(cols.pop("key"), dtype="object")}
+        for k, v in cols.items():
+            data[k] = pd.Series(np.asarray(v, dtype="int64"), dtype="int64")
+        return pd.DataFrame(data)
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = [pdf[c].to_numpy() for c in self.columns]
+        for row in zip(*cols):
+            key, seg = row[0], row[1]
+            if key != self.key or seg != self.seg:
+                if self.key is not None:
+                    self.end_run()
+                self.key, self.seg = key, seg
+                self.start_run()
+            self.row(*row[2:])
+        return self.flush()
+
+    def finish(self) -> pd.DataFrame:
+        if self.key is not None:
+            self.end_run()
+        return self.flush()
+
+
 # ----------------------------------------------------------- rise alerts
 
 
-def _rise_alert_fold(delay_ms: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "seq"], kind="stable")
-        key = pdf["key"].iloc[0]
-        armed = None
-        fired = []
-        for ts, move in zip(pdf["ts"].to_numpy(), pdf["move"].to_numpy()):
-            if armed is not None and armed < ts:
-                fired.append(armed)
-                armed = None
-            if move > 0 and armed is None:
-                armed = int(ts) + delay_ms
-            elif move < 0:
-                armed = None
-        if armed is not None:
-            fired.append(armed)
-        return pd.DataFrame({"key": [key] * len(fired), "alert_ts_ms": np.array(fired, dtype="int64")})
-    return fold
+class _RiseFold(_Fold):
+    columns = ["key", "_seg", "ts", "move"]
+
+    def __init__(self, delay_ms: int):
+        super().__init__()
+        self.delay = delay_ms
+
+    def start_run(self):
+        self.armed = None
+
+    def row(self, ts, move):
+        if self.armed is not None and self.armed < ts:
+            self.emit(key=self.key, alert_ts_ms=self.armed)
+            self.armed = None
+        if move > 0 and self.armed is None:
+            self.armed = int(ts) + self.delay
+        elif move < 0:
+            self.armed = None
+
+    def end_run(self):
+        if self.armed is not None:
+            self.emit(key=self.key, alert_ts_ms=self.armed)
 
 
 def rising_value_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, value_col: str,
@@ -87,30 +164,40 @@ def rising_value_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, valu
                             F.when(F.col("move") < 0, F.lit(1)).otherwise(F.lit(0)), "_seg",
                             kind="sum", inclusive=False)
     segs = segs.withColumn("_seg", F.coalesce(F.col("_seg"), F.lit(0)))
-    return (segs.select("key", "_seg", "ts", "seq", "move")
-            .groupBy("key", "_seg")
-            .applyInPandas(_rise_alert_fold(delay_ms), "key string, alert_ts_ms bigint")
+    return (_sorted_fold(segs, ["key", "_seg", "ts", "seq", "move"], lambda: _RiseFold(delay_ms),
+                         "key string, alert_ts_ms bigint")
             .withColumnRenamed("key", key))
 
 
 # ------------------------------------------------------ buffered counts
 
 
-def _buffered_fold(delay_ms: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        ts = np.sort(pdf["ts"].to_numpy(dtype="int64"))
-        key = pdf["key"].iloc[0]
-        fires, counts = [], []
-        pos, n = 0, len(ts)
-        while pos < n:
-            deadline = int(ts[pos]) + delay_ms
-            pos = int(np.searchsorted(ts, deadline, side="right"))
-            fires.append(deadline)
-            counts.append(pos)
-        return pd.DataFrame({"key": [key] * len(fires), "_seg_start": [int(ts[0])] * len(fires),
-                             "fire_ts_ms": np.array(fires, dtype="int64"),
-                             "_local_total": np.array(counts, dtype="int64")})
-    return fold
+class _BufferedFold(_Fold):
+    columns = ["key", "_seg", "ts"]
+
+    def __init__(self, delay_ms: int):
+        super().__init__()
+        self.delay = delay_ms
+
+    def start_run(self):
+        self.armed, self.count, self.first = None, 0, None
+
+    def _fire(self):
+        self.emit(key=self.key, _seg_start=self.first, fire_ts_ms=self.armed, _local_total=self.count)
+        self.armed = None
+
+    def row(self, ts):
+        if self.first is None:
+            self.first = int(ts)
+        if self.armed is not None and self.armed < ts:
+            self._fire()
+        self.count += 1
+        if self.armed is None:
+            self.armed = int(ts) + self.delay
+
+    def end_run(self):
+        if self.armed is not None:
+            self._fire()
 
 
 def buffered_timer_counts(df: DataFrame, key: str, ts_col: str, seq_col: str,
@@ -128,9 +215,8 @@ def buffered_timer_counts(df: DataFrame, key: str, ts_col: str, seq_col: str,
     prev = _previous_row(rows, "key", "ts", "seq", "ts", bucket_ms, "_pts")
     starts = F.col("_pts").isNull() | (F.col("ts") > F.col("_pts") + F.lit(delay_ms))
     segs = _segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
-    fired = (segs.select("key", "_seg", "ts").groupBy("key", "_seg")
-             .applyInPandas(_buffered_fold(delay_ms),
-                            "key string, _seg_start bigint, fire_ts_ms bigint, _local_total bigint"))
+    fired = _sorted_fold(segs, ["key", "_seg", "ts", "seq"], lambda: _BufferedFold(delay_ms),
+                         "key string, _seg_start bigint, fire_ts_ms bigint, _local_total bigint")
     seg_sizes = segs.groupBy("key", "_seg").agg(F.min("ts").alias("_seg_start"),
                                                 F.count(F.lit(1)).alias("_n"))
     before = prefix_aggregate(seg_sizes, ["key"], ["_seg_start"], time_bucket("_seg_start", bucket_ms),
@@ -147,30 +233,34 @@ def buffered_timer_counts(df: DataFrame, key: str, ts_col: str, seq_col: str,
 # ------------------------------------------------------- failure bursts
 
 
-def _burst_fold(delay_ms: int, min_count: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "seq"], kind="stable")
-        key = pdf["key"].iloc[0]
-        armed, count = None, 0
-        out_ts, out_n = [], []
-        for ts, ok in zip(pdf["ts"].to_numpy(), pdf["ok"].to_numpy()):
-            if armed is not None and armed < ts:
-                if count >= min_count:
-                    out_ts.append(armed)
-                    out_n.append(count)
-                armed, count = None, 0
-            if ok:
-                armed, count = None, 0
-            else:
-                count += 1
-                if armed is None:
-                    armed = int(ts) + delay_ms
-        if armed is not None and count >= min_count:
-            out_ts.append(armed)
-            out_n.append(count)
-        return pd.DataFrame({"key": [key] * len(out_ts), "alert_ts_ms": np.array(out_ts, dtype="int64"),
-                             "fail_count": np.array(out_n, dtype="int64")})
-    return fold
+class _BurstFold(_Fold):
+    columns = ["key", "_seg", "ts", "ok"]
+
+    def __init__(self, delay_ms: int, min_count: int):
+        super().__init__()
+        self.delay, self.min_count = delay_ms, min_count
+
+    def start_run(self):
+        self.armed, self.count = None, 0
+
+    def _fire(self):
+        if self.count >= self.min_count:
+            self.emit(key=self.key, alert_ts_ms=self.armed, fail_count=self.count)
+        self.armed, self.count = None, 0
+
+    def row(self, ts, ok):
+        if self.armed is not None and self.armed < ts:
+            self._fire()
+        if ok:
+            self.armed, self.count = None, 0
+        else:
+            self.count += 1
+            if self.armed is None:
+                self.armed = int(ts) + self.delay
+
+    def end_run(self):
+        if self.armed is not None:
+            self._fire()
 
 
 def failure_burst_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, is_reset: Column,
@@ -190,9 +280,8 @@ def failure_burst_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, is_
     starts = (F.col("_pok").isNull() | F.col("_pok")
               | (F.col("ts") > F.col("_pok_ts") + F.lit(delay_ms)))
     segs = _segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
-    return (segs.select("key", "_seg", "ts", "seq", "ok").groupBy("key", "_seg")
-            .applyInPandas(_burst_fold(delay_ms, more_than + 1),
-                           "key string, alert_ts_ms bigint, fail_count bigint")
+    return (_sorted_fold(segs, ["key", "_seg", "ts", "seq", "ok"], lambda: _BurstFold(delay_ms, more_than + 1),
+                         "key string, alert_ts_ms bigint, fail_count bigint")
             .withColumnRenamed("key", key))
 
 

@@ -345,12 +345,12 @@ FROM sensor_readings
 """
 SCALED_STRING_HASH_SQL = """
 WITH u AS (
-  SELECT seq, sensor_id, flatten(list_transform(string_split(sensor_id, ''), c ->
+  SELECT seq, sensor_id, flatten(list_transform(string_split(sensor_id, ''), lambda c:
     CASE WHEN unicode(c) > 65535 THEN [55296 + ((unicode(c) - 65536) // 1024), 56320 + ((unicode(c) - 65536) % 1024)]
          ELSE [unicode(c)] END)) AS units
   FROM sensor_readings),
 h AS (SELECT seq, sensor_id,
-  CASE WHEN sensor_id = '' THEN 0 ELSE list_reduce(list_prepend(0::HUGEINT, units::HUGEINT[]), (x, y) -> (x * 31 + y) % 4294967296) END AS h
+  CASE WHEN sensor_id = '' THEN 0 ELSE list_reduce(list_prepend(0::HUGEINT, units::HUGEINT[]), lambda x, y: (x * 31 + y) % 4294967296) END AS h
   FROM u)
 SELECT seq, sensor_id AS id, CAST(((h * 31 + 2147483648) % 4294967296) - 2147483648 AS INTEGER) AS hash FROM h
 """
