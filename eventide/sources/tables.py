@@ -51,6 +51,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching exactly one table's file, for use as a stream source
+    (a file stream source takes a folder or a glob, not a file)."""
+    return os.path.join(base_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
