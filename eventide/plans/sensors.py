@@ -244,9 +244,10 @@ def processing_time_followups(spark: SparkSession, base_dir: str, delay_ms: int
 # ------------------------------------------------------ control streams
 
 
-def smoke_fire_alert(spark: SparkSession, base_dir: str, threshold: float = 20.0,
-                     bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Readings above ``threshold`` while the latest smoke level is ``HIGH``.
+def smoke_alerts(hot: DataFrame, smoke: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Rows of ``hot`` (readings already above the threshold) whose time falls
+    while the latest valid smoke row (by ``(ts_ms, seq)``, at or before the
+    reading) says ``HIGH``; ``LOW`` holds before any smoke row.
 
     The smoke feed is turned into intervals of constant level (a smoke row at
     the same instant as a reading applies first); readings find the interval
@@ -254,13 +255,11 @@ def smoke_fire_alert(spark: SparkSession, base_dir: str, threshold: float = 20.0
     when its row count is below the broadcast limit, so the readings are not
     shuffled at all.
     """
-    smoke = (read_table(spark, base_dir, "smoke_levels")
-             .where(F.col("level").isin("HIGH", "LOW") & F.col("ts_ms").isNotNull()))
-    intervals = joins.state_intervals(smoke, [], "ts_ms", "seq", "level")
+    valid = smoke.where(F.col("level").isin("HIGH", "LOW") & F.col("ts_ms").isNotNull())
+    intervals = joins.state_intervals(valid, [], "ts_ms", "seq", "level")
     high = intervals.where(F.col("level") == "HIGH").drop("level")
     # At most one interval is open-ended: the last one, if its level is HIGH.
     open_from = [r[0] for r in high.where(F.col("to_ms").isNull()).select("from_ms").collect()]
-    hot = readings(spark, base_dir).where(F.col("temperature") > threshold)
     alerts = joins.join_to_global_intervals(hot, high, "ts_ms", bucket_ms,
                                             open_from[0] if open_from else None,
                                             broadcast=fits_broadcast(high))
@@ -269,6 +268,13 @@ def smoke_fire_alert(spark: SparkSession, base_dir: str, threshold: float = 20.0
         F.concat(F.lit("WARN!!!!"), sensor_record_text("sensor_id", "ts_ms", "temperature")).alias("message"))
 
 
+def smoke_fire_alert(spark: SparkSession, base_dir: str, threshold: float = 20.0,
+                     bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Readings above ``threshold`` while the latest smoke level is ``HIGH``."""
+    hot = readings(spark, base_dir).where(F.col("temperature") > threshold)
+    return smoke_alerts(hot, read_table(spark, base_dir, "smoke_levels"), bucket_ms)
+
+
 def gate_intervals(commands: DataFrame) -> DataFrame:
     """Per sensor, ``[from_ms, to_ms]`` during which the gate is open.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.plans.hot_items import VALID_BEHAVIOR_SQL
 from eventide.session import job_folder
 from eventide.sources.tables import table_glob
-from eventide.streaming import jobs
+from eventide.streaming import jobs, ordered_streams
 
 
 def sensor_stream_checkpointed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,6 +47,22 @@ def sensor_window_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                     job_folder(spark, "sensor_window_stats_stream"))
 
 
+def interval_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ordered_streams.interval_join_stream(spark, table_glob(base_dir, "user_actions"),
+                                                job_folder(spark, "interval_join_stream"))
+
+
+def login_fail_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ordered_streams.login_fail_stream(spark, table_glob(base_dir, "login_events"),
+                                             job_folder(spark, "login_fail_stream"))
+
+
+def smoke_fire_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ordered_streams.smoke_alert_stream(spark, table_glob(base_dir, "sensor_readings"),
+                                              table_glob(base_dir, "smoke_levels"),
+                                              job_folder(spark, "smoke_fire_alert_stream"))
+
+
 # ------------------------------------------------------- reference SQL
 
 SENSOR_STREAM_CHECKPOINTED_SQL = "SELECT * FROM sensor_readings"
@@ -74,3 +90,27 @@ SELECT sensor_id, ws AS window_start_ms, ws + 5000 AS window_end_ms, max(tempera
   count(*) AS reading_count
 FROM v WHERE wm IS NULL OR ws + 5000 - 1 > wm GROUP BY sensor_id, ws
 """
+
+INTERVAL_JOIN_STREAM_SQL = """
+WITH a AS (SELECT seq, user_id, ts_ms, action FROM user_actions
+           WHERE ts_ms IS NOT NULL AND action IN ('click', 'browse')),
+w AS (SELECT *,
+  max(CASE WHEN action = 'click' THEN ts_ms END) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mc,
+  max(CASE WHEN action = 'browse' THEN ts_ms END) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
+  FROM a),
+ok AS (SELECT * FROM w WHERE mc IS NULL OR mb IS NULL OR ts_ms >= least(mc, mb) - 1)
+SELECT c.seq AS click_seq, b.seq AS browse_seq, c.user_id, c.ts_ms AS click_ts_ms, b.ts_ms AS browse_ts_ms
+FROM ok c JOIN ok b ON c.user_id = b.user_id AND b.ts_ms BETWEEN c.ts_ms - 600000 AND c.ts_ms
+WHERE c.action = 'click' AND b.action = 'browse'
+"""
+
+LOGIN_FAIL_STREAM_SQL = """
+WITH w AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM login_events),
+f AS (SELECT * FROM w WHERE (m IS NULL OR ts_ms >= m - 1) AND event_type = 'fail')
+SELECT user_id, seq AS first_seq, ts_ms AS first_ts_ms, t3 AS third_ts_ms, ip_addr AS ip_1, ip2 AS ip_2, ip3 AS ip_3
+FROM (SELECT *, lead(ts_ms, 2) OVER x AS t3, lead(ip_addr, 1) OVER x AS ip2, lead(ip_addr, 2) OVER x AS ip3,
+             lead(seq, 2) OVER x AS s3
+      FROM f WINDOW x AS (PARTITION BY user_id ORDER BY ts_ms, seq))
+WHERE s3 IS NOT NULL AND t3 - ts_ms < 5000
+"""
