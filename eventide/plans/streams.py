@@ -6,7 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans.hot_items import VALID_BEHAVIOR_SQL
+from eventide.plans.hot_items import BEHAVIOR_CSV_PARSE_SQL, VALID_BEHAVIOR_SQL
+from eventide.plans.orders import ORDER_PAY_TIMER_SQL
+from eventide.plans.sensors import SMOKE_FIRE_ALERT_SQL
+from eventide.plans.text import WORD_COUNT_TOTALS_SQL
 from eventide.session import job_folder
 from eventide.sources.tables import table_glob
 from eventide.streaming import jobs, ordered_streams
@@ -66,6 +69,11 @@ def smoke_fire_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------- reference SQL
 
 SENSOR_STREAM_CHECKPOINTED_SQL = "SELECT * FROM sensor_readings"
+# Streams whose final result equals a batch job over the whole input.
+BEHAVIOR_STREAM_INGEST_SQL = BEHAVIOR_CSV_PARSE_SQL
+WORD_COUNT_STREAM_SQL = WORD_COUNT_TOTALS_SQL
+ORDER_TIMEOUT_STREAM_SQL = ORDER_PAY_TIMER_SQL
+SMOKE_FIRE_ALERT_STREAM_SQL = SMOKE_FIRE_ALERT_SQL
 APPEND_STREAM_SQL = "SELECT sensor_id AS id FROM sensor_readings"
 
 HOT_ITEMS_STREAM_TOP3_SQL = f"""

@@ -186,6 +186,7 @@ def login_fail_stream(spark: SparkSession, source: str, root: str, within_ms: in
 
 def smoke_alert_stream(spark: SparkSession, readings_source: str, smoke_source: str, root: str,
                        threshold: float = 20.0, smoke_delay_ms: int = 0,
+                       reading_bound_ms: int = 3_600_000,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts on readings above ``threshold`` while the shared smoke level is
     ``HIGH``, with both feeds as one stream.
@@ -193,8 +194,11 @@ def smoke_alert_stream(spark: SparkSession, readings_source: str, smoke_source:
     The smoke state is keyless: every sensor sees the same level. A reading
     waits until the smoke feed has moved more than ``smoke_delay_ms`` past its
     time, so the smoke rows at or before it have arrived; then the latest of
-    them decides. State is the waiting readings, the smoke rows from the
-    decision horizon on, and the last smoke row before it.
+    them decides. State is the waiting readings, the smoke rows that a
+    reading within ``reading_bound_ms`` of the newest reading can still need,
+    and the last smoke row before those. A reading further behind the newest
+    reading of earlier batches is late: it goes to a late output, since the
+    smoke rows it would need may have been evicted.
     """
     store = BatchVersions(spark, os.path.join(root, "state"))
     reads = stream_table(spark, readings_source, "sensor_readings", max_files_per_trigger)
@@ -219,27 +223,38 @@ def smoke_alert_stream(spark: SparkSession, readings_source: str, smoke_source:
         rows = batch.persist()
         try:
             new_read = rows.where(F.col("_kind") == "reading").select("seq", "sensor_id", "ts_ms", "temperature")
+            prev_read_max = meta.get("reading_max")
+            if prev_read_max is not None:
+                too_old = F.col("ts_ms") < F.lit(prev_read_max - reading_bound_ms)
+                store.write(new_read.where(too_old), "late", batch_id)
+                new_read = new_read.where(~too_old)
             new_smoke = rows.where(F.col("_kind") == "smoke").select("seq", "level", "ts_ms")
             p_path, s_path = store.latest_before("pending", batch_id), store.latest_before("smoke", batch_id)
             pending = new_read if p_path is None else spark_.read.parquet(p_path).unionByName(new_read)
             smoke_rows = new_smoke if s_path is None else spark_.read.parquet(s_path).unionByName(new_smoke)
-            smoke_max = _max_or(meta.get("smoke_max"), new_smoke.agg(F.max("ts_ms")).collect()[0][0])
-            if smoke_max is None:
-                store.write(spark_.createDataFrame([], alert_schema), "out", batch_id)
-                store.write(pending, "pending", batch_id)
-                store.write(smoke_rows, "smoke", batch_id)
-                _write_meta(spark_, store, batch_id, {"smoke_max": None})
-                return
-            horizon = smoke_max - smoke_delay_ms
-            alerts, waiting = decide(pending, smoke_rows, horizon)
+            stats = rows.groupBy().agg(
+                F.max(F.when(F.col("_kind") == "smoke", F.col("ts_ms"))).alias("s"),
+                F.max(F.when(F.col("_kind") == "reading", F.col("ts_ms"))).alias("r")).collect()[0]
+            smoke_max = _max_or(meta.get("smoke_max"), stats["s"])
+            reading_max = _max_or(prev_read_max, stats["r"])
+            horizon = None if smoke_max is None else smoke_max - smoke_delay_ms
+            if horizon is None:
+                alerts, waiting = spark_.createDataFrame([], alert_schema), pending
+            else:
+                alerts, waiting = decide(pending, smoke_rows, horizon)
             store.write(alerts, "out", batch_id)
             store.write(waiting, "pending", batch_id)
-            before = smoke_rows.where(F.col("ts_ms") < F.lit(horizon))
-            last = before.agg(F.max(F.struct("ts_ms", "seq", "level")).alias("_b")).where(F.col("_b").isNotNull())
-            base = last.select(F.col("_b.seq").alias("seq"), F.col("_b.level").alias("level"),
-                               F.col("_b.ts_ms").alias("ts_ms"))
-            store.write(smoke_rows.where(F.col("ts_ms") >= F.lit(horizon)).unionByName(base), "smoke", batch_id)
-            _write_meta(spark_, store, batch_id, {"smoke_max": smoke_max})
+            cuts = [c for c in (horizon, None if reading_max is None else reading_max - reading_bound_ms)
+                    if c is not None]
+            if cuts:
+                cut = min(cuts)
+                before = smoke_rows.where(F.col("ts_ms") < F.lit(cut))
+                last = before.agg(F.max(F.struct("ts_ms", "seq", "level")).alias("_b")).where(F.col("_b").isNotNull())
+                base = last.select(F.col("_b.seq").alias("seq"), F.col("_b.level").alias("level"),
+                                   F.col("_b.ts_ms").alias("ts_ms"))
+                smoke_rows = smoke_rows.where(F.col("ts_ms") >= F.lit(cut)).unionByName(base)
+            store.write(smoke_rows, "smoke", batch_id)
+            _write_meta(spark_, store, batch_id, {"smoke_max": smoke_max, "reading_max": reading_max})
         finally:
             rows.unpersist()
 
