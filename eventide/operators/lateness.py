@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ordered import prefix_aggregate, sequence_bucket
 from eventide.operators.windows import with_tumbling_window
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+DEFAULT_ROWS_PER_BUCKET = 1 << 17
 
 
 def with_watermark(df: DataFrame, order_col: str, ts_col: str, bound_ms: int,

@@ -57,9 +57,38 @@ def table_glob(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parque[t]")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+# Tables between these sizes are spread over all cores after the scan: above
+# the upper bound the files' own splits give the scan enough tasks, and below
+# the lower one the work is too small to pay for the extra shuffle.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+TINY_INPUT_BYTES = 4 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str,
+               small_input_bytes: int = SMALL_INPUT_BYTES,
+               tiny_input_bytes: int = TINY_INPUT_BYTES) -> DataFrame:
+    """Batch read of one table with its declared schema.
+
+    A small table stored as a single Parquet row group scans in one task;
+    when the table is between ``tiny_input_bytes`` and ``small_input_bytes``
+    it is spread round-robin over the default parallelism, so the work after
+    the scan uses every core. Large tables are read as they are split, with
+    no extra shuffle.
+    """
+    path = table_path(base_dir, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if parallelism > 1 and tiny_input_bytes <= input_bytes(spark, path) < small_input_bytes:
+        df = df.repartition(parallelism)
+    return df
 
 
 def stream_table(spark: SparkSession, source: str, name: str,

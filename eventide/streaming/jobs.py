@@ -18,7 +18,7 @@ from eventide.functions.text import split_keep_leading
 from eventide.plans.hot_items import PARSED_COLUMNS, rank_items
 from eventide.sources.lines import tag_behavior_lines
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, run_available
+from eventide.streaming.runner import BatchVersions, run_available, spread_batch
 from eventide.streaming.windowed import ExactWindowStream
 
 HOUR_MS = 3_600_000
@@ -144,11 +144,15 @@ def hot_items_stream(spark: SparkSession, source: str, root: str, n: int = 3,
     quarantine = BatchVersions(spark, os.path.join(root, "state"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write(batch.where(F.col("reason").isNotNull()).select("offset_id", "value", "reason"),
-                         "quarantine", batch_id)
-        views = batch.where(F.col("reason").isNull() & (F.col("behavior") == "pv")) \
-                     .select("offset_id", "item_id", "ts_ms")
-        proc(views, batch_id)
+        parsed = spread_batch(batch).persist()
+        try:
+            quarantine.write(parsed.where(F.col("reason").isNotNull()).select("offset_id", "value", "reason"),
+                             "quarantine", batch_id)
+            views = parsed.where(F.col("reason").isNull() & (F.col("behavior") == "pv")) \
+                          .select("offset_id", "item_id", "ts_ms")
+            proc(views, batch_id)
+        finally:
+            parsed.unpersist()
 
     run_available(tagged.writeStream.foreachBatch(batch_fn).option("checkpointLocation", _ck(root)))
     proc.finish(spark)

@@ -20,9 +20,9 @@ from eventide.operators.patterns import consecutive_matches
 from eventide.operators.joins import interval_join
 from eventide.plans.sensors import smoke_alerts
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, run_available
+from eventide.streaming.runner import BatchVersions, run_available, spread_batch
 
-ROWS_PER_BUCKET = 1 << 20
+ROWS_PER_BUCKET = 1 << 17
 
 
 def _ck(root: str) -> str:
@@ -75,7 +75,7 @@ def interval_join_stream(spark: SparkSession, source: str, root: str, lower_ms:
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         meta = _meta(spark_, store, batch_id)
-        rows = batch.select("seq", "user_id", "ts_ms", "action").persist()
+        rows = spread_batch(batch.select("seq", "user_id", "ts_ms", "action")).persist()
         try:
             is_click = F.col("action") == "click"
             w = _prefix_max(rows, "seq", F.when(is_click, F.col("ts_ms")), "_mc", meta.get("max_click"))
@@ -140,7 +140,7 @@ def login_fail_stream(spark: SparkSession, source: str, root: str, within_ms: in
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         meta = _meta(spark_, store, batch_id)
-        rows = batch.where(F.col("ts_ms").isNotNull()).persist()
+        rows = spread_batch(batch.where(F.col("ts_ms").isNotNull())).persist()
         try:
             w = _prefix_max(rows, "seq", F.col("ts_ms"), "_m", meta.get("max_ts"))
             late = F.coalesce(F.col("ts_ms") < F.col("_m") - F.lit(1), F.lit(False))
@@ -220,7 +220,7 @@ def smoke_alert_stream(spark: SparkSession, readings_source: str, smoke_source:
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         meta = _meta(spark_, store, batch_id)
-        rows = batch.persist()
+        rows = spread_batch(batch).persist()
         try:
             new_read = rows.where(F.col("_kind") == "reading").select("seq", "sensor_id", "ts_ms", "temperature")
             prev_read_max = meta.get("reading_max")

@@ -35,6 +35,16 @@ def run_available(writer: DataStreamWriter, timeout_s: float = 900.0) -> Streami
     return query
 
 
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch with fewer partitions than the default parallelism (one
+    small file, say) is spread round-robin so per-batch work uses every core;
+    batches that already arrive split (topic partitions, many files) are kept."""
+    parallelism = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < parallelism:
+        return batch.repartition(parallelism)
+    return batch
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

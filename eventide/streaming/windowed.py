@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordered import prefix_aggregate, sequence_bucket
 from eventide.operators.windows import with_sliding_windows, with_tumbling_window
-from eventide.streaming.runner import BatchVersions
+from eventide.streaming.runner import BatchVersions, spread_batch
 
 _MERGE = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 _FN = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -41,7 +41,7 @@ class ExactWindowStream:
 
     def __init__(self, root: str, keys: list[str], ts_col: str, order_col: str, size_ms: int,
                  slide_ms: int | None, bound_ms: int, aggs: list[tuple[str, str, str | None]],
-                 emit: Callable[[DataFrame], DataFrame], rows_per_bucket: int = 1 << 20):
+                 emit: Callable[[DataFrame], DataFrame], rows_per_bucket: int = 1 << 17):
         self.root = root
         self.keys, self.ts_col, self.order_col = keys, ts_col, order_col
         self.size_ms, self.slide_ms, self.bound_ms = size_ms, slide_ms, bound_ms
@@ -80,7 +80,8 @@ class ExactWindowStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = BatchVersions(spark, self.root)
-        rows = batch.where(F.col(self.ts_col).isNotNull()).persist()
+        rows = spread_batch(batch.where(F.col(self.ts_col).isNotNull()))
+        cached = []
         try:
             prev_max = self._read_max(spark, store.latest_before("meta", batch_id))
             seen = prefix_aggregate(rows, [], [self.order_col],
@@ -89,16 +90,19 @@ class ExactWindowStream:
             if prev_max is not None:
                 seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(prev_max)))
             wm = seen.withColumn("wm_ms", F.col("_seen") - F.lit(self.bound_ms + 1)).drop("_seen")
-            win = self._windows(wm)
-            closed_on_arrival = F.coalesce((F.col("window_end_ms") - 1) <= F.col("wm_ms"), F.lit(False))
-            win = win.withColumn("_late", closed_on_arrival)
-            store.write(win.where("_late").drop("_late"), "late", batch_id)
+            closed_on_arrival = F.coalesce((self._end_col() - 1) <= F.col("wm_ms"), F.lit(False))
+            # Rows with the watermark and newest time are reused by every output below.
+            tagged = wm.withColumn("_late_any", F.lit(False)).persist()
+            cached.append(tagged)
+            win = self._windows(tagged).withColumn("_late", closed_on_arrival)
+            store.write(win.where("_late").drop("_late", "_late_any"), "late", batch_id)
             partial = self._partial(win.where(~F.col("_late")))
             prev_open = store.latest_before("open", batch_id)
             if prev_open is not None:
-                partial = partial.unionByName(spark.read.parquet(prev_open))
-            merged = self._merge(partial)
-            batch_max = rows.agg(F.max(self.ts_col)).collect()[0][0]
+                partial = self._merge(partial.unionByName(spark.read.parquet(prev_open)))
+            merged = partial.persist()
+            cached.append(merged)
+            batch_max = tagged.agg(F.max(self.ts_col)).collect()[0][0]
             new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
             if new_max is None:
                 closed_cond = F.lit(False)
@@ -108,7 +112,12 @@ class ExactWindowStream:
             store.write(merged.where(~closed_cond), "open", batch_id)
             store.write(spark.createDataFrame([(new_max,)], "max_ts bigint"), "meta", batch_id)
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
+
+    @staticmethod
+    def _end_col():
+        return F.col("window_end_ms")
 
     def finish(self, spark) -> None:
         """End of input: every open window closes."""
