@@ -61,7 +61,9 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_cols: list, bucket: C
             .rowsBetween(Window.unboundedPreceding, frame_end))
     local = base.withColumn("_pa_local", agg(v_col).over(w_in))
 
-    summary = base.groupBy(*keys, b_col).agg(agg(v_col).alias("_pa_b"))
+    # The summary is taken from the windowed rows, so it reuses their shuffle
+    # and partitioning (keys, bucket) instead of reading the input again.
+    summary = local.groupBy(*keys, b_col).agg(agg(v_col).alias("_pa_b"))
     b_order = F.col(b_col).desc() if descending else F.col(b_col).asc()
     w_sum = Window.partitionBy(*keys).orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*[F.col(k).alias(f"_pa_k_{k}") for k in keys],
@@ -75,6 +77,20 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_cols: list, bucket: C
                     *[f"_pa_k_{k}" for k in keys])
 
 
+def cut_lineage(df: DataFrame, stage: str = "stage") -> DataFrame:
+    """Write ``df`` as a table in a fresh folder under the session's shared
+    root and continue from the stored rows. Used between chained ordered
+    scans, so a later stage neither recomputes earlier ones nor carries their
+    whole lineage (a lost executor then recomputes from the stored rows). The
+    rows are computed once, unlike an eager ``checkpoint()``."""
+    from eventide.session import job_folder
+
+    spark = df.sparkSession
+    path = job_folder(spark, stage)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sequence_bucket(seq_col: str, rows_per_bucket: int) -> Column:
     """A bucket of consecutive sequence numbers (for arrival-order scans)."""
     return F.floor(F.col(seq_col) / F.lit(rows_per_bucket))

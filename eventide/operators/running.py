@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import prefix_aggregate
+from eventide.operators.ordered import cut_lineage, prefix_aggregate
 
 
 def running_count(df: DataFrame, key: str, order_cols: list[str], bucket: Column,
@@ -48,8 +48,9 @@ def retract_changelog_of_max(df: DataFrame, key_value: Column, order_col: str, v
     new = F.greatest(F.col("_old"), F.col(value_col))
     changed = ~F.col("_old").eqNullSafe(new)
     emits = F.when(first, F.lit(1)).when(changed, F.lit(2)).otherwise(F.lit(0))
-    tagged = (before.withColumn("_new", new).withColumn("_first", first)
-              .withColumn("_emits", emits).where(F.col("_emits") > 0))
+    tagged = cut_lineage(before.withColumn("_new", new).withColumn("_first", first)
+                         .withColumn("_emits", emits).where(F.col("_emits") > 0)
+                         .select(order_col, "_old", "_new", "_first", "_emits"), "changelog")
     pos = prefix_aggregate(tagged, [], [order_col], bucket, F.col("_emits").cast("bigint"), "_pos",
                            kind="sum", inclusive=False)
     pos = pos.withColumn("_pos", F.coalesce(F.col("_pos"), F.lit(0)) + 1)

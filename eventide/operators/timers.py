@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import prefix_aggregate, time_bucket
+from eventide.operators.ordered import cut_lineage, prefix_aggregate, time_bucket
 
 DEFAULT_BUCKET_MS = 3_600_000
 SEGMENTS_PER_GROUP = 256
@@ -163,7 +163,8 @@ def rising_value_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, valu
     segs = prefix_aggregate(moved, ["key"], ["ts", "seq"], time_bucket("ts", bucket_ms),
                             F.when(F.col("move") < 0, F.lit(1)).otherwise(F.lit(0)), "_seg",
                             kind="sum", inclusive=False)
-    segs = segs.withColumn("_seg", F.coalesce(F.col("_seg"), F.lit(0)))
+    segs = cut_lineage(segs.withColumn("_seg", F.coalesce(F.col("_seg"), F.lit(0)))
+                       .select("key", "_seg", "ts", "seq", "move"))
     return (_sorted_fold(segs, ["key", "_seg", "ts", "seq", "move"], lambda: _RiseFold(delay_ms),
                          "key string, alert_ts_ms bigint")
             .withColumnRenamed("key", key))
@@ -214,15 +215,17 @@ def buffered_timer_counts(df: DataFrame, key: str, ts_col: str, seq_col: str,
         F.col(key).alias("key"), F.col(ts_col).alias("ts"), F.col(seq_col).alias("seq"))
     prev = _previous_row(rows, "key", "ts", "seq", "ts", bucket_ms, "_pts")
     starts = F.col("_pts").isNull() | (F.col("ts") > F.col("_pts") + F.lit(delay_ms))
-    segs = _segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
+    segs = cut_lineage(_segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
+                       .select("key", "_seg", "ts", "seq"))
     fired = _sorted_fold(segs, ["key", "_seg", "ts", "seq"], lambda: _BufferedFold(delay_ms),
                          "key string, _seg_start bigint, fire_ts_ms bigint, _local_total bigint")
     seg_sizes = segs.groupBy("key", "_seg").agg(F.min("ts").alias("_seg_start"),
                                                 F.count(F.lit(1)).alias("_n"))
     before = prefix_aggregate(seg_sizes, ["key"], ["_seg_start"], time_bucket("_seg_start", bucket_ms),
                               F.col("_n"), "_before", kind="sum", inclusive=False)
-    totals = (fired.join(before.select("key", "_seg_start", "_before"), ["key", "_seg_start"])
-              .withColumn("total_count", F.col("_local_total") + F.coalesce(F.col("_before"), F.lit(0))))
+    totals = cut_lineage(
+        fired.join(before.select("key", "_seg_start", "_before"), ["key", "_seg_start"])
+        .withColumn("total_count", F.col("_local_total") + F.coalesce(F.col("_before"), F.lit(0))))
     prev_total = prefix_aggregate(totals, ["key"], ["fire_ts_ms"], time_bucket("fire_ts_ms", bucket_ms),
                                   F.col("total_count"), "_prev_total", kind="max", inclusive=False)
     return prev_total.select(
@@ -279,7 +282,8 @@ def failure_burst_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, is_
     prev = _previous_row(rows, "key", "ts", "seq", "ok", bucket_ms, "_pok")
     starts = (F.col("_pok").isNull() | F.col("_pok")
               | (F.col("ts") > F.col("_pok_ts") + F.lit(delay_ms)))
-    segs = _segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
+    segs = cut_lineage(_segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
+                       .select("key", "_seg", "ts", "seq", "ok"))
     return (_sorted_fold(segs, ["key", "_seg", "ts", "seq", "ok"], lambda: _BurstFold(delay_ms, more_than + 1),
                          "key string, alert_ts_ms bigint, fail_count bigint")
             .withColumnRenamed("key", key))
