@@ -4,8 +4,10 @@ Timer semantics follow a keyed stream processor: at one instant rows are
 applied first and timers fire after them, so a row exactly at a deadline is
 seen before the timer. In batch, end of input fires every armed timer.
 
-Timers whose next deadline depends on the previous firing (rise alerts,
-buffered counts, failure bursts) are sequential per key. They are evaluated
+Timers whose next deadline depends on the previous firing are sequential
+per key. Buffered counts, whose chain never resets on a busy key, are
+computed per time bucket (:mod:`eventide.operators.chains`). Rise alerts and
+failure bursts are evaluated
 as a native cut into **segments** at rows after which the state is known to
 be empty (a fall, a success, a gap longer than the timer), followed by a
 short ordered fold: rows are partitioned by key and a group of at most
@@ -21,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.chains import buffered_firings
 from eventide.operators.ordered import cut_lineage, prefix_aggregate, time_bucket
 
 DEFAULT_BUCKET_MS = 3_600_000
@@ -173,64 +176,20 @@ def rising_value_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, valu
 # ------------------------------------------------------ buffered counts
 
 
-class _BufferedFold(_Fold):
-    columns = ["key", "_seg", "ts"]
-
-    def __init__(self, delay_ms: int):
-        super().__init__()
-        self.delay = delay_ms
-
-    def start_run(self):
-        self.armed, self.count, self.first = None, 0, None
-
-    def _fire(self):
-        self.emit(key=self.key, _seg_start=self.first, fire_ts_ms=self.armed, _local_total=self.count)
-        self.armed = None
-
-    def row(self, ts):
-        if self.first is None:
-            self.first = int(ts)
-        if self.armed is not None and self.armed < ts:
-            self._fire()
-        self.count += 1
-        if self.armed is None:
-            self.armed = int(ts) + self.delay
-
-    def end_run(self):
-        if self.armed is not None:
-            self._fire()
-
-
 def buffered_timer_counts(df: DataFrame, key: str, ts_col: str, seq_col: str,
-                          delay_ms: int = 10_000, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                          delay_ms: int = 10_000, bucket_ms: int = 600_000) -> DataFrame:
     """A row arms a timer at ``ts + delay`` unless one is armed; a firing
     reports ``total_count`` (rows of the key up to the deadline) and
     ``new_count`` (rows since the previous firing).
 
-    Segments start at a row more than ``delay`` after the previous one, since
-    every armed timer has fired by then. Totals are per-segment counts plus
-    a prefix count of earlier segments.
+    A key that reports more often than the delay never resets, so the chain of
+    firings is computed per time bucket (see :mod:`eventide.operators.chains`)
+    rather than per key. Rows of one instant are counted in full, so the
+    arrival column does not matter here.
     """
-    rows = df.where(F.col(ts_col).isNotNull()).select(
-        F.col(key).alias("key"), F.col(ts_col).alias("ts"), F.col(seq_col).alias("seq"))
-    prev = _previous_row(rows, "key", "ts", "seq", "ts", bucket_ms, "_pts")
-    starts = F.col("_pts").isNull() | (F.col("ts") > F.col("_pts") + F.lit(delay_ms))
-    segs = cut_lineage(_segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
-                       .select("key", "_seg", "ts", "seq"))
-    fired = _sorted_fold(segs, ["key", "_seg", "ts", "seq"], lambda: _BufferedFold(delay_ms),
-                         "key string, _seg_start bigint, fire_ts_ms bigint, _local_total bigint")
-    seg_sizes = segs.groupBy("key", "_seg").agg(F.min("ts").alias("_seg_start"),
-                                                F.count(F.lit(1)).alias("_n"))
-    before = prefix_aggregate(seg_sizes, ["key"], ["_seg_start"], time_bucket("_seg_start", bucket_ms),
-                              F.col("_n"), "_before", kind="sum", inclusive=False)
-    totals = cut_lineage(
-        fired.join(before.select("key", "_seg_start", "_before"), ["key", "_seg_start"])
-        .withColumn("total_count", F.col("_local_total") + F.coalesce(F.col("_before"), F.lit(0))))
-    prev_total = prefix_aggregate(totals, ["key"], ["fire_ts_ms"], time_bucket("fire_ts_ms", bucket_ms),
-                                  F.col("total_count"), "_prev_total", kind="max", inclusive=False)
-    return prev_total.select(
-        F.col("key").alias(key), "fire_ts_ms", F.col("total_count").cast("bigint"),
-        (F.col("total_count") - F.coalesce(F.col("_prev_total"), F.lit(0))).cast("bigint").alias("new_count"))
+    fired = buffered_firings(df, key, ts_col, delay_ms, bucket_ms)
+    return fired.select(key, "fire_ts_ms", F.col("total_count").cast("bigint"),
+                        F.col("new_count").cast("bigint"))
 
 
 # ------------------------------------------------------- failure bursts
