@@ -181,7 +181,7 @@ def _emit(bucket_ms: int, delay: int):
 
 
 def buffered_firings(df: DataFrame, key: str, ts_col: str, delay_ms: int = 10_000,
-                     bucket_ms: int = 600_000) -> DataFrame:
+                     bucket_ms: int = 3_600_000) -> DataFrame:
     """Firings of the re-armed timer per key: ``key``, ``fire_ts_ms``,
     ``total_count`` (rows of the key up to the firing) and ``new_count``
     (rows since the previous firing)."""
