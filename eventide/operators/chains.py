@@ -206,3 +206,199 @@ def buffered_firings(df: DataFrame, key: str, ts_col: str, delay_ms: int = 10_00
                             F.col("total_count"), "_prev", kind="max", inclusive=False)
     return prev.select(F.col("key").alias(key), "fire_ts_ms", "total_count",
                        (F.col("total_count") - F.coalesce(F.col("_prev"), F.lit(0))).alias("new_count"))
+
+
+# ------------------------------------------------- arm / cancel timers
+#
+# A second family: rows that *arm* a timer when none is armed (a rise, a
+# failure), rows that *cancel* it (a fall, a success), and an alert when the
+# timer fires with at least ``min_count`` arming rows since it was armed.
+# After a cancel or a firing the state is empty, so the chain continues from a
+# row position alone and the same bucket summaries apply: a bucket's exit
+# depends only on how many of its rows the incoming deadline covers.
+
+ARM_SCHEMA = "key string, alert_ts_ms bigint, arm_count bigint"
+ARM_SUMMARY_SCHEMA = ("key string, _b bigint, n bigint, none_exit bigint, none_count bigint, "
+                      "lo array<bigint>, hi array<bigint>, ex array<bigint>, exc array<bigint>")
+ARM_PLAN_SCHEMA = ("kind string, key string, _b bigint, entry bigint, entry_count bigint, "
+                   "alert_ts_ms bigint, arm_count bigint")
+
+
+class _ArmWalk:
+    """Walks one bucket's rows (sorted by time, then arrival)."""
+
+    def __init__(self, ts, arm, cancel, end: int, delay: int):
+        self.ts, self.end, self.delay = ts, end, delay
+        n = len(ts)
+        self.n = n
+        self.arms_before = np.concatenate([[0], np.cumsum(arm.astype("int64"))])
+        # Next arming row and next cancelling row at or after each position.
+        idx = np.arange(n)
+        self.next_arm = np.append(np.minimum.accumulate(np.where(arm, idx, n)[::-1])[::-1], n)
+        self.next_cancel = np.append(np.minimum.accumulate(np.where(cancel, idx, n)[::-1])[::-1], n)
+        self.memo: dict[int, tuple] = {}
+
+    def arms(self, a: int, b: int) -> int:
+        return int(self.arms_before[b] - self.arms_before[a])
+
+    def from_entry(self, d: int, count: int):
+        """Handle an incoming timer due at ``d``: returns (position where the
+        empty state resumes, firing or None)."""
+        p = int(np.searchsorted(self.ts, d, side="right"))
+        c = int(self.next_cancel[0])
+        if c < p:
+            return c + 1, None
+        return p, (d, count + self.arms(0, p))
+
+    def run(self, q: int, fires: list | None = None):
+        """From the empty state at row ``q``: firings inside the bucket (into
+        ``fires``) and the exit, ``(deadline, count)`` or None."""
+        path = []
+        while True:
+            if fires is None and q in self.memo:
+                result = self.memo[q]
+                break
+            path.append(q)
+            a = int(self.next_arm[q]) if q < self.n else self.n
+            if a >= self.n:
+                result = None
+                break
+            d = int(self.ts[a]) + self.delay
+            c = int(self.next_cancel[a + 1]) if a + 1 < self.n else self.n
+            upto = int(np.searchsorted(self.ts, d, side="right"))
+            if c < upto:
+                q = c + 1
+                continue
+            if d >= self.end:
+                result = (d, self.arms(a, self.n))
+                break
+            if fires is not None:
+                fires.append((d, self.arms(a, upto)))
+            q = upto
+        if fires is None:
+            for x in path:
+                self.memo[x] = result
+        return result
+
+
+def _arm_frames(g):
+    return (np.asarray(g["ts"].to_numpy(), dtype="int64"), g["arm"].to_numpy(dtype=bool),
+            g["cancel"].to_numpy(dtype=bool))
+
+
+def _arm_summaries(bucket_ms: int, delay: int):
+    cols = ["key", "_b", "n", "none_exit", "none_count", "lo", "hi", "ex", "exc"]
+
+    def run(batches):
+        out = []
+        for g in _groups(batches, ("key", "_b")):
+            ts, arm, cancel = _arm_frames(g)
+            b = int(g["_b"].iloc[0])
+            start = b * bucket_ms
+            w = _ArmWalk(ts, arm, cancel, start + bucket_ms, delay)
+            none = w.run(0)
+            pieces = []
+            p_lo = int(np.searchsorted(ts, start, side="right"))
+            p_hi = int(np.searchsorted(ts, start + delay - 1, side="right"))
+            for p in range(p_lo, p_hi + 1):
+                lo = start if p == 0 else max(start, int(ts[p - 1]))
+                hi = start + delay if p >= len(ts) else min(start + delay, int(ts[p]))
+                if lo >= hi:
+                    continue
+                q, _ = w.from_entry(lo, 0)
+                ex = w.run(q)
+                if pieces and pieces[-1][2] == ex and pieces[-1][1] == lo:
+                    pieces[-1][1] = hi
+                else:
+                    pieces.append([lo, hi, ex])
+            out.append((g["key"].iloc[0], b, len(ts), None if none is None else none[0],
+                        None if none is None else none[1], [x[0] for x in pieces], [x[1] for x in pieces],
+                        [None if x[2] is None else x[2][0] for x in pieces],
+                        [None if x[2] is None else x[2][1] for x in pieces]))
+            if len(out) >= 4096:
+                yield pd.DataFrame(out, columns=cols)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=cols)
+    return run
+
+
+def _arm_resolve(bucket_ms: int, min_count: int):
+    cols = ["kind", "key", "_b", "entry", "entry_count", "alert_ts_ms", "arm_count"]
+
+    def run(batches):
+        out = []
+        for g in _groups(batches, ("key",)):
+            key = g["key"].iloc[0]
+            pending = None
+            for row in zip(g["_b"], g["none_exit"], g["none_count"], g["lo"], g["hi"], g["ex"], g["exc"]):
+                b, none_exit, none_count, lo, hi, ex, exc = row
+                start = int(b) * bucket_ms
+                if pending is not None and pending[0] < start:
+                    if pending[1] >= min_count:
+                        out.append(("alert", key, None, None, None, pending[0], pending[1]))
+                    pending = None
+                out.append(("entry", key, int(b), None if pending is None else pending[0],
+                            None if pending is None else pending[1], None, None))
+                if pending is None:
+                    nxt = None if pd.isna(none_exit) else (int(none_exit), int(none_count))
+                else:
+                    nxt = None
+                    for a, z, e, ec in zip(lo, hi, ex, exc):
+                        if a <= pending[0] < z:
+                            nxt = None if e is None or pd.isna(e) else (int(e), int(ec))
+                            break
+                pending = nxt
+            if pending is not None and pending[1] >= min_count:
+                out.append(("alert", key, None, None, None, pending[0], pending[1]))
+        if out:
+            yield pd.DataFrame(out, columns=cols)
+    return run
+
+
+def _arm_emit(bucket_ms: int, delay: int, min_count: int):
+    def run(batches):
+        out = []
+        for g in _groups(batches, ("key", "_b")):
+            ts, arm, cancel = _arm_frames(g)
+            key, b = g["key"].iloc[0], int(g["_b"].iloc[0])
+            w = _ArmWalk(ts, arm, cancel, (b + 1) * bucket_ms, delay)
+            entry, entry_count = g["entry"].iloc[0], g["entry_count"].iloc[0]
+            q, fires = 0, []
+            if entry is not None and not pd.isna(entry):
+                q, first = w.from_entry(int(entry), int(entry_count))
+                if first is not None:
+                    fires.append(first)
+            w.run(q, fires)
+            out.extend((key, d, c) for d, c in fires if c >= min_count)
+        if out:
+            yield pd.DataFrame(out, columns=["key", "alert_ts_ms", "arm_count"])
+    return run
+
+
+def armed_timer_alerts(rows: DataFrame, delay_ms: int, min_count: int = 1,
+                       bucket_ms: int = 3_600_000) -> DataFrame:
+    """Alerts of an arm/cancel timer per key.
+
+    ``rows`` has ``key``, ``ts``, ``seq`` and booleans ``arm`` and ``cancel``.
+    An arming row arms a timer at ``ts + delay`` when none is armed and, while
+    armed, adds one to the count; a cancelling row disarms and clears. The
+    timer fires after the rows of its instant; a firing with at least
+    ``min_count`` arming rows is an alert. Returns ``key``, ``alert_ts_ms``,
+    ``arm_count``.
+    """
+    if bucket_ms < delay_ms:
+        raise ValueError("bucket_ms must be at least the timer delay")
+    staged = (rows.select("key", "ts", "seq", "arm", "cancel")
+              .withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("bigint")))
+    staged = cut_lineage(staged.repartition("key", "_b"), "timer_rows")
+    grouped = staged.repartition("key", "_b").sortWithinPartitions("key", "_b", "ts", "seq")
+    summaries = grouped.mapInPandas(_arm_summaries(bucket_ms, delay_ms), ARM_SUMMARY_SCHEMA)
+    plan = cut_lineage(summaries.repartition("key").sortWithinPartitions("key", "_b")
+                       .mapInPandas(_arm_resolve(bucket_ms, min_count), ARM_PLAN_SCHEMA), "timer_plan")
+    entries = plan.where(F.col("kind") == "entry").select("key", "_b", "entry", "entry_count")
+    walked = (grouped.join(entries, ["key", "_b"]).sortWithinPartitions("key", "_b", "ts", "seq")
+              .select("key", "_b", "ts", "seq", "arm", "cancel", "entry", "entry_count")
+              .mapInPandas(_arm_emit(bucket_ms, delay_ms, min_count), ARM_SCHEMA))
+    orphans = plan.where(F.col("kind") == "alert").select("key", "alert_ts_ms", "arm_count")
+    return walked.unionByName(orphans)

@@ -4,40 +4,24 @@ Timer semantics follow a keyed stream processor: at one instant rows are
 applied first and timers fire after them, so a row exactly at a deadline is
 seen before the timer. In batch, end of input fires every armed timer.
 
-Timers whose next deadline depends on the previous firing are sequential
-per key. Buffered counts, whose chain never resets on a busy key, are
-computed per time bucket (:mod:`eventide.operators.chains`). Rise alerts and
-failure bursts are evaluated
-as a native cut into **segments** at rows after which the state is known to
-be empty (a fall, a success, a gap longer than the timer), followed by a
-short ordered fold: rows are partitioned by key and a group of at most
-``SEGMENTS_PER_GROUP`` consecutive segments (never by key alone), sorted
-within partitions, and walked by one ``mapInPandas`` pass that resets its
-state at every segment edge.
+Timers whose next deadline depends on the previous firing (rise alerts,
+buffered counts, failure bursts) form a chain per key. Chains are computed
+per (key, time bucket) with a scan over small per-bucket summaries
+(:mod:`eventide.operators.chains`), so a busy key is never walked by one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.chains import buffered_firings
-from eventide.operators.ordered import cut_lineage, prefix_aggregate, time_bucket
+from eventide.operators.chains import armed_timer_alerts, buffered_firings
+from eventide.operators.ordered import prefix_aggregate, time_bucket
 
 DEFAULT_BUCKET_MS = 3_600_000
 SEGMENTS_PER_GROUP = 256
 
 
-def _segment_ids(df: DataFrame, key: str, ts_col: str, seq_col: str, starts_new: Column,
-                 bucket_ms: int) -> DataFrame:
-    """``_seg`` = number of segment starts at or before the row (per key)."""
-    return prefix_aggregate(df, [key], [ts_col, seq_col], time_bucket(ts_col, bucket_ms),
-                            F.when(starts_new, F.lit(1)).otherwise(F.lit(0)), "_seg",
-                            kind="sum", inclusive=True)
-
-
 def _previous_row(df: DataFrame, key: str, ts_col: str, seq_col: str, value: str,
                   bucket_ms: int, out_col: str) -> DataFrame:
     """Add the key's previous row's ``ts`` and ``value`` in ``(ts, seq)`` order."""
@@ -49,128 +33,27 @@ def _previous_row(df: DataFrame, key: str, ts_col: str, seq_col: str, value: str
             .withColumn(f"{out_col}_ts", F.col("_prev.t")).drop("_prev"))
 
 
-# ------------------------------------------------------- sorted folds
-
-
-def _sorted_fold(segs: DataFrame, columns: list[str], make_state, schema: str) -> DataFrame:
-    """Run a per-row state machine over each (key, segment) in order.
-
-    Rows are hash-partitioned by (key, segment group), so a hot key's
-    segments spread over many tasks, then sorted within each partition. One
-    ``mapInPandas`` pass walks the sorted Arrow batches carrying the state
-    from batch to batch: memory is bounded by the batch size, and there is no
-    Python call per group.
-    """
-    group = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_GROUP))
-    parts = (segs.select(*columns).withColumn("_sg", group)
-             .repartition("key", "_sg")
-             .sortWithinPartitions("key", "_seg", "ts", "seq")
-             .drop("_sg"))
-
-    def run(batches):
-        state = make_state()
-        for pdf in batches:
-            out = state.feed(pdf)
-            if len(out):
-                yield out
-        out = state.finish()
-        if len(out):
-            yield out
-
-    return parts.mapInPandas(run, schema)
-
-
-class _Fold:
-    """Walks rows of many (key, segment) runs in order; subclasses react to
-    rows and to the end of a run."""
-
-    def __init__(self):
-        self.key, self.seg = None, None
-        self.out: dict[str, list] = {}
-
-    def emit(self, **values):
-        for k, v in values.items():
-            self.out.setdefault(k, []).append(v)
-
-    def flush(self) -> pd.DataFrame:
-        cols, self.out = self.out, {}
-        if not cols:
-            return pd.DataFrame()
-        data = {"key": pd.Series(cols.pop("key"), dtype="object")}
-        for k, v in cols.items():
-            data[k] = pd.Series(np.asarray(v, dtype="int64"), dtype="int64")
-        return pd.DataFrame(data)
-
-    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = [pdf[c].to_numpy() for c in self.columns]
-        for row in zip(*cols):
-            key, seg = row[0], row[1]
-            if key != self.key or seg != self.seg:
-                if self.key is not None:
-                    self.end_run()
-                self.key, self.seg = key, seg
-                self.start_run()
-            self.row(*row[2:])
-        return self.flush()
-
-    def finish(self) -> pd.DataFrame:
-        if self.key is not None:
-            self.end_run()
-        return self.flush()
-
-
 # ----------------------------------------------------------- rise alerts
 
 
-class _RiseFold(_Fold):
-    columns = ["key", "_seg", "ts", "move"]
-
-    def __init__(self, delay_ms: int):
-        super().__init__()
-        self.delay = delay_ms
-
-    def start_run(self):
-        self.armed = None
-
-    def row(self, ts, move):
-        if self.armed is not None and self.armed < ts:
-            self.emit(key=self.key, alert_ts_ms=self.armed)
-            self.armed = None
-        if move > 0 and self.armed is None:
-            self.armed = int(ts) + self.delay
-        elif move < 0:
-            self.armed = None
-
-    def end_run(self):
-        if self.armed is not None:
-            self.emit(key=self.key, alert_ts_ms=self.armed)
-
-
 def rising_value_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, value_col: str,
                         delay_ms: int = 1000, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """A strict rise over the key's previous value arms a timer at
     ``ts + delay`` unless one is armed; a strict fall cancels it; the timer
     fires once and disarms. Returns ``key``, ``alert_ts_ms``.
 
-    A fall always leaves the state disarmed, so segments start after falls.
+    The previous value comes from the bucketed scan; the timer chain is
+    computed per time bucket (:func:`eventide.operators.chains.armed_timer_alerts`).
     """
     rows = df.where(F.col(value_col).isNotNull() & F.col(ts_col).isNotNull()) \
              .select(F.col(key).alias("key"), F.col(ts_col).alias("ts"), F.col(seq_col).alias("seq"),
                      F.col(value_col).alias("v"))
     prev = _previous_row(rows, "key", "ts", "seq", "v", bucket_ms, "_pv")
-    move = (F.when(F.col("_pv").isNull(), F.lit(0))
-            .when(F.col("v") > F.col("_pv"), F.lit(1))
-            .when(F.col("v") < F.col("_pv"), F.lit(-1)).otherwise(F.lit(0)))
-    moved = prev.withColumn("move", move)
-    # The row after a fall starts a new segment: count falls strictly before.
-    segs = prefix_aggregate(moved, ["key"], ["ts", "seq"], time_bucket("ts", bucket_ms),
-                            F.when(F.col("move") < 0, F.lit(1)).otherwise(F.lit(0)), "_seg",
-                            kind="sum", inclusive=False)
-    segs = cut_lineage(segs.withColumn("_seg", F.coalesce(F.col("_seg"), F.lit(0)))
-                       .select("key", "_seg", "ts", "seq", "move"))
-    return (_sorted_fold(segs, ["key", "_seg", "ts", "seq", "move"], lambda: _RiseFold(delay_ms),
-                         "key string, alert_ts_ms bigint")
-            .withColumnRenamed("key", key))
+    moves = prev.select("key", "ts", "seq",
+                        F.coalesce(F.col("v") > F.col("_pv"), F.lit(False)).alias("arm"),
+                        F.coalesce(F.col("v") < F.col("_pv"), F.lit(False)).alias("cancel"))
+    alerts = armed_timer_alerts(moves, delay_ms, 1, bucket_ms)
+    return alerts.select(F.col("key").alias(key), "alert_ts_ms")
 
 
 # ------------------------------------------------------ buffered counts
@@ -195,57 +78,20 @@ def buffered_timer_counts(df: DataFrame, key: str, ts_col: str, seq_col: str,
 # ------------------------------------------------------- failure bursts
 
 
-class _BurstFold(_Fold):
-    columns = ["key", "_seg", "ts", "ok"]
-
-    def __init__(self, delay_ms: int, min_count: int):
-        super().__init__()
-        self.delay, self.min_count = delay_ms, min_count
-
-    def start_run(self):
-        self.armed, self.count = None, 0
-
-    def _fire(self):
-        if self.count >= self.min_count:
-            self.emit(key=self.key, alert_ts_ms=self.armed, fail_count=self.count)
-        self.armed, self.count = None, 0
-
-    def row(self, ts, ok):
-        if self.armed is not None and self.armed < ts:
-            self._fire()
-        if ok:
-            self.armed, self.count = None, 0
-        else:
-            self.count += 1
-            if self.armed is None:
-                self.armed = int(ts) + self.delay
-
-    def end_run(self):
-        if self.armed is not None:
-            self._fire()
-
-
 def failure_burst_alerts(df: DataFrame, key: str, ts_col: str, seq_col: str, is_reset: Column,
                          delay_ms: int = 5000, more_than: int = 2,
                          bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Non-reset rows are failures: the first arms a timer at ``ts + delay``;
     a reset row clears the failures and cancels the timer; at the deadline,
     more than ``more_than`` failures raise an alert, then all is cleared.
-
-    Segments start after a reset row and at a row more than ``delay`` after
-    the previous one.
+    Returns ``key``, ``alert_ts_ms``, ``fail_count``.
     """
+    ok = F.coalesce(is_reset, F.lit(False))
     rows = df.where(F.col(ts_col).isNotNull()).select(
         F.col(key).alias("key"), F.col(ts_col).alias("ts"), F.col(seq_col).alias("seq"),
-        F.coalesce(is_reset, F.lit(False)).alias("ok"))
-    prev = _previous_row(rows, "key", "ts", "seq", "ok", bucket_ms, "_pok")
-    starts = (F.col("_pok").isNull() | F.col("_pok")
-              | (F.col("ts") > F.col("_pok_ts") + F.lit(delay_ms)))
-    segs = cut_lineage(_segment_ids(prev, "key", "ts", "seq", starts, bucket_ms)
-                       .select("key", "_seg", "ts", "seq", "ok"))
-    return (_sorted_fold(segs, ["key", "_seg", "ts", "seq", "ok"], lambda: _BurstFold(delay_ms, more_than + 1),
-                         "key string, alert_ts_ms bigint, fail_count bigint")
-            .withColumnRenamed("key", key))
+        (~ok).alias("arm"), ok.alias("cancel"))
+    alerts = armed_timer_alerts(rows, delay_ms, more_than + 1, bucket_ms)
+    return alerts.select(F.col("key").alias(key), "alert_ts_ms", F.col("arm_count").alias("fail_count"))
 
 
 # ------------------------------------------------------ payment status
