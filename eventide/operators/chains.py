@@ -38,24 +38,42 @@ PLAN_SCHEMA = "kind string, key string, _b bigint, entry bigint, before bigint,
 FIRE_SCHEMA = "key string, fire_ts_ms bigint, total_count bigint"
 
 
-def _groups(batches: Iterator[pd.DataFrame], cols: tuple[str, ...]) -> Iterator[pd.DataFrame]:
-    """Complete runs of equal ``cols`` from batches sorted by them."""
+class _Run:
+    """One run of equal group columns: numpy views of its columns."""
+
+    __slots__ = ("cols", "s", "e")
+
+    def __init__(self, cols: dict, s: int, e: int):
+        self.cols, self.s, self.e = cols, s, e
+
+    def __getitem__(self, name: str):
+        return self.cols[name][self.s:self.e]
+
+    def first(self, name: str):
+        return self.cols[name][self.s]
+
+
+def _groups(batches: Iterator[pd.DataFrame], cols: tuple[str, ...]) -> Iterator[_Run]:
+    """Complete runs of equal ``cols`` from batches sorted by them. Each batch
+    is turned into numpy arrays once; runs are index ranges over them."""
     carry = None
     for pdf in batches:
         if carry is not None and len(carry):
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if not len(pdf):
             continue
+        arrays = {c: pdf[c].to_numpy() for c in pdf.columns}
         change = np.zeros(len(pdf) - 1, dtype=bool)
         for c in cols:
-            v = pdf[c].to_numpy()
+            v = arrays[c]
             change |= v[1:] != v[:-1]
         edges = np.concatenate([[0], np.nonzero(change)[0] + 1, [len(pdf)]])
         for s, e in zip(edges[:-2], edges[1:-1]):
-            yield pdf.iloc[s:e]
-        carry = pdf.iloc[edges[-2]:]
+            yield _Run(arrays, int(s), int(e))
+        carry = pdf.iloc[int(edges[-2]):]
     if carry is not None and len(carry):
-        yield carry
+        arrays = {c: carry[c].to_numpy() for c in carry.columns}
+        yield _Run(arrays, 0, len(carry))
 
 
 def _bucket_exits(ts: np.ndarray, start: int, end: int, delay: int):
@@ -105,10 +123,10 @@ def _summaries(bucket_ms: int, delay: int):
     def run(batches):
         out = []
         for g in _groups(batches, ("key", "_b")):
-            ts = np.sort(g["ts"].to_numpy(dtype="int64"))
-            b = int(g["_b"].iloc[0])
+            ts = np.sort(g["ts"].astype("int64"))
+            b = int(g.first("_b"))
             none_exit, pieces = _bucket_exits(ts, b * bucket_ms, (b + 1) * bucket_ms, delay)
-            out.append((g["key"].iloc[0], b, len(ts), none_exit,
+            out.append((g.first("key"), b, len(ts), none_exit,
                         [p[0] for p in pieces], [p[1] for p in pieces], [p[2] for p in pieces]))
             if len(out) >= 4096:
                 yield pd.DataFrame(out, columns=["key", "_b", "n", "none_exit", "lo", "hi", "ex"])
@@ -124,7 +142,7 @@ def _resolve(bucket_ms: int):
     def run(batches):
         out = []
         for g in _groups(batches, ("key",)):
-            key = g["key"].iloc[0]
+            key = g.first("key")
             pending, before = None, 0
             for b, n, none_exit, lo, hi, ex in zip(g["_b"], g["n"], g["none_exit"], g["lo"], g["hi"], g["ex"]):
                 start = int(b) * bucket_ms
@@ -160,9 +178,9 @@ def _emit(bucket_ms: int, delay: int):
             totals.append(total)
 
         for g in _groups(batches, ("key", "_b")):
-            ts = np.sort(g["ts"].to_numpy(dtype="int64"))
-            key, end = g["key"].iloc[0], (int(g["_b"].iloc[0]) + 1) * bucket_ms
-            entry, before = g["entry"].iloc[0], int(g["before"].iloc[0])
+            ts = np.sort(g["ts"].astype("int64"))
+            key, end = g.first("key"), (int(g.first("_b")) + 1) * bucket_ms
+            entry, before = g.first("entry"), int(g.first("before"))
             p, n = 0, len(ts)
             if entry is not None and not pd.isna(entry):
                 p = int(np.searchsorted(ts, int(entry), side="right"))
@@ -282,8 +300,7 @@ class _ArmWalk:
 
 
 def _arm_frames(g):
-    return (np.asarray(g["ts"].to_numpy(), dtype="int64"), g["arm"].to_numpy(dtype=bool),
-            g["cancel"].to_numpy(dtype=bool))
+    return g["ts"].astype("int64"), g["arm"].astype(bool), g["cancel"].astype(bool)
 
 
 def _arm_summaries(bucket_ms: int, delay: int):
@@ -293,7 +310,7 @@ def _arm_summaries(bucket_ms: int, delay: int):
         out = []
         for g in _groups(batches, ("key", "_b")):
             ts, arm, cancel = _arm_frames(g)
-            b = int(g["_b"].iloc[0])
+            b = int(g.first("_b"))
             start = b * bucket_ms
             w = _ArmWalk(ts, arm, cancel, start + bucket_ms, delay)
             none = w.run(0)
@@ -311,7 +328,7 @@ def _arm_summaries(bucket_ms: int, delay: int):
                     pieces[-1][1] = hi
                 else:
                     pieces.append([lo, hi, ex])
-            out.append((g["key"].iloc[0], b, len(ts), None if none is None else none[0],
+            out.append((g.first("key"), b, len(ts), None if none is None else none[0],
                         None if none is None else none[1], [x[0] for x in pieces], [x[1] for x in pieces],
                         [None if x[2] is None else x[2][0] for x in pieces],
                         [None if x[2] is None else x[2][1] for x in pieces]))
@@ -329,7 +346,7 @@ def _arm_resolve(bucket_ms: int, min_count: int):
     def run(batches):
         out = []
         for g in _groups(batches, ("key",)):
-            key = g["key"].iloc[0]
+            key = g.first("key")
             pending = None
             for row in zip(g["_b"], g["none_exit"], g["none_count"], g["lo"], g["hi"], g["ex"], g["exc"]):
                 b, none_exit, none_count, lo, hi, ex, exc = row
@@ -361,9 +378,9 @@ def _arm_emit(bucket_ms: int, delay: int, min_count: int):
         out = []
         for g in _groups(batches, ("key", "_b")):
             ts, arm, cancel = _arm_frames(g)
-            key, b = g["key"].iloc[0], int(g["_b"].iloc[0])
+            key, b = g.first("key"), int(g.first("_b"))
             w = _ArmWalk(ts, arm, cancel, (b + 1) * bucket_ms, delay)
-            entry, entry_count = g["entry"].iloc[0], g["entry_count"].iloc[0]
+            entry, entry_count = g.first("entry"), g.first("entry_count")
             q, fires = 0, []
             if entry is not None and not pd.isna(entry):
                 q, first = w.from_entry(int(entry), int(entry_count))
