@@ -105,27 +105,63 @@ def word_count_stream(spark: SparkSession, source: str, root: str,
 
 def order_status_stream(spark: SparkSession, source: str, root: str, deadline_ms: int = 10_000,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Payment status per order as a stream.
-
-    Spark's stateful aggregation keeps each order's first create and first
-    payment time; each batch upserts the changed orders' status into a keyed
-    table (``unpaid`` until a payment arrives, then ``paid`` or a
-    ``paid_late`` correction).
+    """Payment status per order as a stream, upserted into a keyed table.
+
+    Spark's stateful aggregation keeps each order's first create, first
+    payment and latest event time. A batch emits ``paid`` or ``paid_late`` for
+    orders whose payment arrived, and ``unpaid`` for orders whose deadline
+    (create + ``deadline_ms``) the newest event time has passed without a
+    payment; orders still inside their deadline wait in a small state of
+    pending orders (at most the orders created in the last ``deadline_ms``).
+    A payment after an ``unpaid`` emits the ``paid_late`` correction. At end
+    of input the pending orders are unpaid.
     """
+    schema = "order_id string, status string, create_ts_ms bigint, pay_ts_ms bigint"
     stream = stream_table(spark, source, "order_events", max_files_per_trigger)
     kept = stream.where(F.col("event_type").isNotNull())
     is_create = F.col("event_type") == "create"
     agg = kept.groupBy("order_id").agg(
         F.min(F.when(is_create, F.col("ts_ms"))).alias("create_ts_ms"),
-        F.min(F.when(~is_create, F.col("ts_ms"))).alias("pay_ts_ms"))
+        F.min(F.when(~is_create, F.col("ts_ms"))).alias("pay_ts_ms"),
+        F.max("ts_ms").alias("_last_ts"))
+    store = BatchVersions(spark, os.path.join(root, "state"))
     c, p = F.col("create_ts_ms"), F.col("pay_ts_ms")
     status = (F.when(p.isNotNull() & (c.isNull() | (p <= c + F.lit(deadline_ms))), F.lit("paid"))
               .when(p.isNotNull(), F.lit("paid_late")).otherwise(F.lit("unpaid")))
-    statuses = agg.select("order_id", status.alias("status"), "create_ts_ms", "pay_ts_ms")
-    run_available(statuses.writeStream.outputMode("update").foreachBatch(_upsert_log("status", root))
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        updated = batch.persist()
+        try:
+            meta_path = store.latest_before("meta", batch_id)
+            prev_max = None
+            if meta_path is not None:
+                prev_max = spark_.read.parquet(meta_path).collect()[0]["max_ts"]
+            batch_max = updated.agg(F.max("_last_ts")).collect()[0][0]
+            new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
+            pend_path = store.latest_before("pending", batch_id)
+            rows = updated.select("order_id", "create_ts_ms", "pay_ts_ms")
+            if pend_path is not None:
+                waiting = spark_.read.parquet(pend_path).join(rows.select("order_id"), "order_id", "left_anti")
+                rows = rows.unionByName(waiting)
+            due = F.lit(False) if new_max is None else (c + F.lit(deadline_ms) < F.lit(new_max))
+            known = p.isNotNull() | due
+            out = rows.where(known).select("order_id", status.alias("status"), "create_ts_ms", "pay_ts_ms")
+            store.write(out.withColumn("_batch", F.lit(batch_id).cast("bigint")), "status", batch_id)
+            store.write(rows.where(~known), "pending", batch_id)
+            store.write(spark_.createDataFrame([(new_max,)], "max_ts bigint"), "meta", batch_id)
+        finally:
+            updated.unpersist()
+
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_fn)
                   .option("checkpointLocation", _ck(root)))
-    return _latest_per_key(spark, root, "status", "order_id",
-                           "order_id string, status string, create_ts_ms bigint, pay_ts_ms bigint")
+    last = store.latest("pending")
+    if last is not None:
+        final_id = store.completed("pending")[-1] + 1
+        flushed = spark.read.parquet(last).select("order_id", status.alias("status"), "create_ts_ms", "pay_ts_ms")
+        store.write(flushed.withColumn("_batch", F.lit(final_id).cast("bigint")), "status", final_id)
+        store.write(spark.read.parquet(last).limit(0), "pending", final_id)
+    return _latest_per_key(spark, os.path.join(root, "state"), "status", "order_id", schema)
 
 
 # --------------------------------------------- exact per-row watermarks

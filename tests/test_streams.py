@@ -110,3 +110,28 @@ def test_smoke_stream(spark, sf001, parts):
     # With every smoke row already in the first batch, each reading sees all
     # earlier smoke rows: the result is the batch alert set.
     _check(out, sf001, sensors.SMOKE_FIRE_ALERT_SQL)
+
+
+def test_order_stream_emits_unpaid_then_correction(spark):
+    # Made-up orders over three batches: "o" is created at 1 s, the clock passes
+    # its deadline in batch 2, and its payment arrives in batch 3.
+    import pandas as pd
+    import pyarrow as pa
+
+    from eventide.streaming.runner import BatchVersions
+
+    batches = [[(0, "o", "create", 1000), (1, "q", "create", 2000)],
+               [(2, "q", "pay", 3000), (3, "r", "create", 20_000)],
+               [(4, "o", "pay", 25_000)]]
+    feed = tempfile.mkdtemp(prefix="eventide-feed-")
+    root = tempfile.mkdtemp(prefix="eventide-job-")
+    for i, rows in enumerate(batches):
+        t = pa.Table.from_pandas(pd.DataFrame(rows, columns=["seq", "order_id", "event_type", "ts_ms"]),
+                                 preserve_index=False)
+        pq.write_table(t, os.path.join(feed, f"{i:04d}.parquet"))
+    final = jobs.order_status_stream(spark, feed, root, max_files_per_trigger=1)
+    log = BatchVersions(spark, os.path.join(root, "state")).read_all(
+        "status", "order_id string, status string, create_ts_ms bigint, pay_ts_ms bigint, _batch bigint")
+    o = [(r["_batch"], r["status"]) for r in log.where("order_id = 'o'").orderBy("_batch").collect()]
+    assert o == [(1, "unpaid"), (2, "paid_late")]
+    assert {r["order_id"]: r["status"] for r in final.collect()} == {"o": "paid_late", "q": "paid", "r": "unpaid"}
