@@ -223,8 +223,8 @@ def register_user_aggregate(spark: SparkSession, name: str, agg: UserAggregate):
     """Register ``name`` for SQL in two parts: ``<name>_partial(value)``
     builds an accumulator per group and ``<name>_final(acc)`` merges
     accumulators and returns the result, so SQL can aggregate in two steps
-    (first per key and a fine bucket, then per key) and no group reaches
-    Python whole."""
+    (first per key within each input split, ``GROUP BY key,
+    spark_partition_id()``, then per key) and no group reaches Python whole."""
 
     @pandas_udf(agg.acc_type)
     def partial(v: pd.Series) -> list:
