@@ -54,12 +54,21 @@ def append_ids_stream(spark: SparkSession, source: str, root: str,
     return spark.read.parquet(out)
 
 
-def behavior_ingest_stream(spark: SparkSession, source: str, root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def _log_stream(spark, source, max_files_per_trigger, log_stream):
+    """The click log as a stream: given (a topic read through
+    :func:`eventide.sources.topics.topic_as_log`, say) or read from files."""
+    if log_stream is not None:
+        return log_stream
+    return stream_table(spark, source, "behavior_log", max_files_per_trigger)
+
+
+def behavior_ingest_stream(spark: SparkSession, source: str | None, root: str,
+                           max_files_per_trigger: int | None = None,
+                           log_stream: DataFrame | None = None) -> DataFrame:
     """Parse the click-log topic into a table, quarantining invalid messages,
     with one routed file sink (``route=parsed`` / ``route=quarantine``)."""
     out = os.path.join(root, "out")
-    stream = stream_table(spark, source, "behavior_log", max_files_per_trigger)
+    stream = _log_stream(spark, source, max_files_per_trigger, log_stream)
     tagged = tag_behavior_lines(stream).withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine")))
     run_available(tagged.writeStream.format("parquet").partitionBy("route").option("path", out)
@@ -167,12 +176,13 @@ def order_status_stream(spark: SparkSession, source: str, root: str, deadline_ms
 # --------------------------------------------- exact per-row watermarks
 
 
-def hot_items_stream(spark: SparkSession, source: str, root: str, n: int = 3,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def hot_items_stream(spark: SparkSession, source: str | None, root: str, n: int = 3,
+                     max_files_per_trigger: int | None = None,
+                     log_stream: DataFrame | None = None) -> DataFrame:
     """Top ``n`` viewed items per sliding hour from the click-log topic; each
     window is emitted once, when the per-row watermark (no disorder bound)
     passes its end, or at end of input. Invalid lines are quarantined."""
-    stream = stream_table(spark, source, "behavior_log", max_files_per_trigger)
+    stream = _log_stream(spark, source, max_files_per_trigger, log_stream)
     tagged = tag_behavior_lines(stream)
     proc = ExactWindowStream(
         os.path.join(root, "state"), ["item_id"], "ts_ms", "offset_id", HOUR_MS, 300_000, 0,
