@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.hot_items import BEHAVIOR_CSV_PARSE_SQL, VALID_BEHAVIOR_SQL
 from eventide.plans.orders import ORDER_PAY_TIMER_SQL
-from eventide.plans.sensors import SMOKE_FIRE_ALERT_SQL
+from eventide.plans.sensors import GATE_SWITCHED_READINGS_SQL, SMOKE_FIRE_ALERT_SQL
 from eventide.plans.text import WORD_COUNT_TOTALS_SQL
 from eventide.session import job_folder
 from eventide.sources.tables import table_glob
@@ -122,3 +122,18 @@ FROM (SELECT *, lead(ts_ms, 2) OVER x AS t3, lead(ip_addr, 1) OVER x AS ip2, lea
       FROM f WINDOW x AS (PARTITION BY user_id ORDER BY ts_ms, seq))
 WHERE s3 IS NOT NULL AND t3 - ts_ms < 5000
 """
+
+
+def keyed_process_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gate switch as a user keyed process function over the command and
+    reading feeds as streams (see :mod:`eventide.streaming.keyed`)."""
+    from eventide.plans.user_functions import GateSwitch
+    from eventide.streaming.keyed import keyed_process_stream as run
+
+    return run(spark, {"commands": (table_glob(base_dir, "gate_commands"), "gate_commands"),
+                       "readings": (table_glob(base_dir, "sensor_readings"), "sensor_readings")},
+               job_folder(spark, "keyed_process_stream"), "sensor_id", "ts_ms", "seq", GateSwitch,
+               "seq bigint, sensor_id string, ts_ms bigint, temperature double")
+
+
+KEYED_PROCESS_STREAM_SQL = GATE_SWITCHED_READINGS_SQL
