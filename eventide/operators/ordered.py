@@ -20,18 +20,12 @@ so a window over (key, bucket) sees every row it can need.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _combine(kind: str, a: Column, b: Column) -> Column:
     if kind == "sum":
         return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))

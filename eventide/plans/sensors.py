@@ -24,7 +24,6 @@ from eventide.sources.tables import read_table
 
 SECOND = 1000
 HOUR_MS = 3_600_000
-READING_COLUMNS = ["seq", "sensor_id", "ts_ms", "temperature", "received_ms"]
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
