@@ -65,3 +65,14 @@ def test_time_display_and_next_second(spark):
                                        "2023-11-20 00:00:00.0"]
     assert [r[1] for r in out] == [1700438401000, 1700438401000, 1700438401000, 0]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_time_display_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(1700438400500,), (-1,)], "ts long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r[0] for r in df.select(timestamp_display("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2023-11-20 00:00:00.5", "1969-12-31 23:59:59.999"]
