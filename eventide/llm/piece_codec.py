@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding, with giant documents encoded in parallel.
 
-Encoding finds the segmentation of highest total piece score. That is a path
-problem over (max, +), and it can be cut anywhere: a chunk is summed up by a
-small matrix that tells, for each way a piece may reach in from the left and
-out to the right, the best score in between. The matrices of a document combine
-associatively; they fix where pieces cross the cuts, and every chunk is then
-traced on its own.
+A byte-pair encoding is the one sequence of pieces in which every two neighbours
+are stable: encoded together, they stay as they are. That is a path problem over
+(max, +) with the weights 0 (stable) and minus infinity, and it can be cut
+anywhere. A chunk of a giant document is summed up by a small matrix: for each
+piece that may lie across its left edge and each that may lie across its right
+edge, whether a path joins them. The matrices combine associatively; they settle
+which piece crosses each edge, and every chunk is then encoded on its own. The
+ids are those that the whole text would get in one go.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import materialize, text_or_empty
@@ -24,118 +26,79 @@ from eventide.llm.common import materialize, text_or_empty
 #: Stands for a space inside pieces.
 MARK = "▁"
 CHUNK_CHARS = 1 << 15
-#: What a character outside the vocabulary scores below the worst piece.
-UNKNOWN_PENALTY = 10.0
-CACHED_UNITS = 200_000
+#: Characters of its neighbours that a chunk sees; no piece is longer.
+REACH = 64
+CACHED_WORDS = 400_000
 NEVER = -np.inf
 
 
 class Pieces:
-    """A vocabulary with scores, and best segmentations under it."""
+    """A SentencePiece model of the byte-pair type, for texts in which spaces are already marked."""
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_file)
-        ids = range(model.get_piece_size())
-        self.names = [model.id_to_piece(i) for i in ids]
-        self.bytes = {int(self.names[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.silent = {i for i in ids if model.is_control(i)}
-        self.unknown_id = model.unk_id()
-        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unused(i) or model.is_unknown(i))]
-        self.scores = {self.names[i]: (model.get_score(i), i) for i in plain}
-        self.reach = max(map(len, self.scores))
-        self.unknown = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
-        # Pieces never run on into the next word, so words are segmented on their own and looked up when they recur.
-        joined = any(re.search(f"[^{MARK}]{MARK}", name) for name in self.scores)
-        self.units = re.compile("(?s).+" if joined else f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-        self.starts = re.compile("(?!)" if joined else f"(?<=[^{MARK}]){MARK}")
-        self.cache: dict[str, tuple[float, bytes]] = {}
-
-    def _forward(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
-        """Best score of each position reached from ``start`` by pieces that begin before ``end``, and their beginnings."""
-        scores, size = self.scores, len(text)
-        best, come = [NEVER] * (size + 1), [-1] * (size + 1)
-        best[start] = 0.0
-        for at in range(start, end):
-            base = best[at]
-            if base == NEVER:
-                continue
-            for to in range(at + 1, min(at + self.reach, size) + 1):
-                found = scores.get(text[at:to])
-                if found is None:
-                    if to > at + 1:
-                        continue
-                    total = base + self.unknown
-                else:
-                    total = base + found[0]
-                if total > best[to]:
-                    best[to], come[to] = total, at
-        return best, come
-
-    def _unit(self, unit: str) -> tuple[float, bytes]:
-        """Score and ids (little-endian 32-bit) of a text segmented on its own."""
-        if unit in self.cache:
-            return self.cache[unit]
-        best, come = self._forward(unit, 0, len(unit))
-        ids, at = [], len(unit)
-        while at:
-            piece = unit[come[at]:at]
-            if piece in self.scores:
-                ids.append(self.scores[piece][1])
-            else:
-                ids.extend(self.bytes.get(b, self.unknown_id) for b in reversed(piece.encode()))
-            at = come[at]
-        found = best[-1], np.array(ids[::-1], "<i4").tobytes()
-        if len(unit) <= 64:
-            if len(self.cache) >= CACHED_UNITS:
-                self.cache.clear()
-            self.cache[unit] = found
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([self._unit(u)[1] for u in self.units.findall(text)]), "<i4")
-
-    def score(self, text: str) -> float:
-        return sum(self._unit(u)[0] for u in self.units.findall(text))
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; the space that encoding puts in front is taken off again."""
-        out, raw = [], bytearray()
-        for i in ids.tolist():
-            if i in self.byte_of:
-                raw.append(self.byte_of[i])
-                continue
-            if raw:
-                out.append(raw.decode(errors="replace"))
-                raw.clear()
-            if i not in self.silent:
-                out.append(self.names[i])
-        out.append(raw.decode(errors="replace"))
-        return "".join(out).replace(MARK, " ")[1:]
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores through the first ``size`` characters of ``text``, which goes on as far as a piece may reach.
-
-        Entry (i, j): i characters are taken by a piece from the left, and the last piece takes j beyond the end.
-        """
-        out = np.full((self.reach, self.reach), NEVER)
-
-        def tail(start: int) -> np.ndarray:
-            best = self._forward(text, start, size)[0][size:size + self.reach]
-            return np.array(best + [NEVER] * (self.reach - len(best)))
-
-        starts = [m.start() for m in self.starts.finditer(text, 0, size)]
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+        self.plain = SentencePieceProcessor(model_file=model_file)
+        with open(model_file, "rb") as data:
+            spec = ModelProto.FromString(data.read())
+        spec.normalizer_spec.add_dummy_prefix = False
+        self.model = SentencePieceProcessor(model_proto=spec.SerializeToString())
+        names = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        self.names = {x for i, x in enumerate(names) if not (self.model.is_byte(i) or self.model.is_control(i))}
+        # Pieces never run on into the next word, so words are encoded on their own and looked up when they recur.
+        if any(re.search(f"[^{MARK}]{MARK}", x) for x in self.names) or max(map(len, self.names)) > REACH:
+            raise ValueError(f"{model_file} has pieces of several words or of over {REACH} characters")
+        self.words = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+        self.starts = re.compile(f"(?<=[^{MARK}]){MARK}")
+        self.cache: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [self.words.findall(t) for t in texts]
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        new = list({w for ws in split for w in ws if w not in self.cache})
+        for word, ids in zip(new, self.model.encode(new, num_threads=1)):
+            self.cache[word] = np.array(ids, "<i4").tobytes()
+        return [np.frombuffer(b"".join([self.cache[w] for w in ws]), "<i4") for ws in split]
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        """Texts of ids; the space that encoding puts in front is taken off again."""
+        return self.plain.decode(ids, num_threads=1) if ids else []
+
+    def _ids(self, text: str) -> list[int]:
+        return self.model.encode(text)
+
+    def stable(self, left: str, right: str) -> bool:
+        return self._ids(left + right) == self._ids(left) + self._ids(right)
+
+    def across(self, text: str, cut: int) -> list[tuple[int, int]]:
+        """Pieces that may cover the character before ``cut``, as (begin, end)."""
+        return [(a, b) for a in range(max(0, cut - REACH), cut) for b in range(cut, min(len(text), a + REACH) + 1)
+                if b > a and ((text[a:b] in self.names and len(self._ids(text[a:b])) == 1)
+                              or (b == a + 1 and text[a] not in self.names))]
+
+    def _joins(self, left: str, between: str, right: str) -> bool:
+        """Whether the encoding of ``between`` is stable next to the pieces around it; empty strings are no pieces."""
+        if not between:
+            return not left or not right or self.stable(left, right)
+        ids = self._ids(between)
+        return ((not left or self._ids(left + between) == self._ids(left) + ids)
+                and (not right or self._ids(between + right) == ids + self._ids(right)))
+
+    def transfer(self, text: str, low: int, high: int, is_last: bool) -> np.ndarray:
+        """0 where a piece across ``low`` and one across ``high`` are joined by a path, else minus infinity."""
+        lefts = self.across(text, low) if low else [(0, 0)]
+        rights = [(high, high)] if is_last else self.across(text, high)
+        starts = [m.start() for m in self.starts.finditer(text, low, high)]
         if not starts:
-            for i in range(min(self.reach, size + 1)):
-                out[i] = tail(i)
-            return out
+            return np.array([[0.0 if a[1] <= b[0] and self._joins(text[a[0]:a[1]], text[a[1]:b[0]], text[b[0]:b[1]])
+                              else NEVER for b in rights] for a in lefts])
+        # A word starts in the chunk: what lies left of it and right of the last one can be judged apart.
         first, last = starts[0], starts[-1]
-        rest = self.score(text[first:last]) + tail(last)
-        for i in range(min(self.reach, first + 1)):
-            out[i] = self.score(text[i:first]) + rest
-        return out
+        left = [0.0 if e <= first and self._joins(text[s:e], text[e:first], "") else NEVER for s, e in lefts]
+        right = [0.0 if s >= last and self._joins("", text[last:s], text[s:e]) else NEVER for s, e in rights]
+        return np.add.outer(left, right)
 
 
 @lru_cache(maxsize=1)
@@ -149,14 +112,54 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def crossings(matrices: list[np.ndarray]) -> list[int]:
-    """For each chunk, how far the piece at its left edge reaches in, on the best path; the last entry is the end."""
-    heads = [matrices[0][0]]
-    for m in matrices[1:]:
-        heads.append((heads[-1][:, None] + m).max(axis=0))
-    state = [0]
-    for head, m in zip(heads[-2::-1], matrices[:0:-1]):
-        state.append(int((head + m[:, state[-1]]).argmax()))
-    return [0, *state[::-1]]
+    """The piece across each inner edge on the best path through all chunks, as its number there."""
+    heads = [matrices[0]]
+    for m in matrices[1:-1]:
+        heads.append(combine(heads[-1], m))
+    found, after = [], 0
+    for head, m in zip(heads[::-1], matrices[:0:-1]):
+        after = int((head[0] + m[:, after]).argmax())
+        found.append(after)
+    return found[::-1]
+
+
+def _giant_ids(giant: DataFrame, model_file: str, chunk_chars: int) -> DataFrame:
+    """``row`` and ids of texts of several chunks."""
+    last = F.floor((F.length("marked") - 1) / chunk_chars)
+    chunk = F.col("chunk") * chunk_chars
+    begin = F.greatest(chunk - REACH, F.lit(0))
+    chunks = giant.select("row", "marked", last.alias("last"), F.explode(
+        F.sequence(F.lit(0).cast("long"), last)).alias("chunk")).select(
+        "row", "chunk", (F.col("chunk") == F.col("last")).alias("is_last"), (chunk - begin).cast("int").alias("low"),
+        F.substring("marked", begin + 1, chunk - begin + chunk_chars + REACH).alias("part"))
+
+    @F.pandas_udf("n int, weights array<double>")
+    def matrix(part: pd.Series, low: pd.Series, is_last: pd.Series) -> pd.DataFrame:
+        model = pieces(model_file)
+        found = [model.transfer(t, a, min(len(t), a + chunk_chars), z) for t, a, z in zip(part, low, is_last)]
+        return pd.DataFrame({"n": [len(m) for m in found], "weights": [m.ravel() for m in found]})
+
+    def edges(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")
+        state = crossings([np.asarray(w).reshape(n, -1) for n, w in zip(rows["n"], rows["weights"])])
+        return pd.DataFrame({"row": rows["row"], "chunk": rows["chunk"], "enter": [-1, *state], "leave": [*state, -1]})
+
+    cuts = chunks.select("row", "chunk", matrix("part", "low", "is_last").alias("m")).select("row", "chunk", "m.*")
+    cuts = cuts.groupBy("row").applyInPandas(edges, "row long, chunk long, enter int, leave int")
+
+    @F.pandas_udf("array<int>")
+    def traced(part: pd.Series, low: pd.Series, enter: pd.Series, leave: pd.Series) -> pd.Series:
+        model, out = pieces(model_file), []
+        for t, a, i, j in zip(part, low, enter, leave):
+            # The piece across the right edge belongs to this chunk, the one across the left edge does not.
+            start = model.across(t, a)[i][1] if i >= 0 else 0
+            end = model.across(t, a + chunk_chars)[j] if j >= 0 else (len(t), len(t))
+            out.append(np.concatenate(model.encode([t[start:end[0]], t[end[0]:end[1]]])))
+        return pd.Series(out, dtype=object)
+
+    ids = chunks.join(cuts, ["row", "chunk"]).select("row", "chunk", traced("part", "low", "enter", "leave").alias("ids"))
+    return ids.groupBy("row").agg(F.flatten(F.transform(
+        F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("ids"))
 
 
 def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -166,42 +169,20 @@ def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_
     characters outside the vocabulary become bytes. Null and empty texts have no
     ids. Other columns are ignored, and rows may share a doc_id.
     """
+    if chunk_chars <= 2 * REACH:
+        raise ValueError(f"a chunk must have over {2 * REACH} characters")
     marked = F.when(text_or_empty(F.col("text")) == "", "").otherwise(
-        F.concat(F.lit(MARK), F.translate("text", " ", MARK)))
+        F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK))))
     docs = docs.select("doc_id", "text", marked.alias("marked"))
 
     @F.pandas_udf("array<int>")
     def encoded(text: pd.Series) -> pd.Series:
-        model = pieces(model_file)
-        return pd.Series([model.encode(t) for t in text], dtype=object)
+        return pd.Series(pieces(model_file).encode(text.tolist()), dtype=object)
 
     short = docs.where(F.length("marked") <= chunk_chars).select("doc_id", "text", encoded("marked").alias("ids"))
-
     giant = materialize(docs.where(F.length("marked") > chunk_chars)
                         .withColumn("row", F.monotonically_increasing_id()), "giant_texts")
-    last = F.floor((F.length("marked") - 1) / chunk_chars)
-    # A chunk also holds what follows it, for the piece that crosses its end.
-    chunks = giant.select("row", "marked", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("chunk")).select(
-        "row", "chunk", F.substring("marked", F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars + 256)).alias("part"))
-
-    @F.pandas_udf("array<double>")
-    def matrix(text: pd.Series) -> pd.Series:
-        model = pieces(model_file)
-        return pd.Series([model.transfer(t[:chunk_chars + model.reach], min(len(t), chunk_chars)).ravel() for t in text],
-                         dtype=object)
-
-    def edges(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("chunk")
-        size = int(len(rows["matrix"].iloc[0]) ** 0.5)
-        state = crossings([np.asarray(m).reshape(size, size) for m in rows["matrix"]])
-        return pd.DataFrame({"row": rows["row"], "chunk": rows["chunk"], "enter": state[:-1], "leave": state[1:]})
-
-    cuts = chunks.select("row", "chunk", matrix("part").alias("matrix")).groupBy("row").applyInPandas(
-        edges, "row long, chunk long, enter int, leave int")
-    own = F.substring("part", F.col("enter") + 1, F.lit(chunk_chars) + F.col("leave") - F.col("enter"))
-    traced = chunks.join(cuts, ["row", "chunk"]).select("row", "chunk", encoded(own).alias("ids"))
-    whole = traced.groupBy("row").agg(F.flatten(F.transform(
-        F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("ids"))
+    whole = _giant_ids(giant, model_file, chunk_chars)
     return short.unionByName(giant.join(whole, "row").select("doc_id", "text", "ids"))
 
 
@@ -210,13 +191,12 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        model = pieces(model_file)
-        return pd.Series([model.decode(np.asarray(i, np.int64)) for i in ids], dtype=object)
+        return pd.Series(pieces(model_file).decode([i.tolist() for i in ids]), dtype=object)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
-def ids_checksum(ids: str) -> F.Column:
+def ids_checksum(ids: str) -> Column:
     """CRC-32 of an array of ids as little-endian 32-bit numbers."""
 
     @F.pandas_udf("long")
