@@ -13,6 +13,7 @@ group is ever handed to Python whole, however hot its key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -113,19 +114,16 @@ class UserAggregate:
 
 
 class AvgTemp(UserAggregate):
-    """Mean from a (sum, count) accumulator. The sum is kept in millionths as
-    an integer, so it is exact and independent of the order of rows."""
+    """Mean from a (sum, count) accumulator; each batch is summed without rounding in between."""
 
-    acc_type = "array<bigint>"
-    scale = 1_000_000
+    acc_type = "array<double>"
 
     def create(self):
-        return [0, 0]
+        return [0.0, 0.0]
 
     def add(self, acc, values):
-        v = values.dropna()
-        scaled = np.rint(v.to_numpy(dtype="float64") * self.scale).astype("int64")
-        return [acc[0] + int(scaled.sum()), acc[1] + int(len(v))]
+        v = values.dropna().to_numpy(dtype="float64")
+        return [math.fsum([acc[0], *v]), acc[1] + len(v)]
 
     def merge(self, a, b):
         return [a[0] + b[0], a[1] + b[1]]
@@ -133,7 +131,7 @@ class AvgTemp(UserAggregate):
     def result(self, acc):
         if acc[1] == 0:
             return None
-        return (acc[0] / self.scale) / acc[1]
+        return acc[0] / acc[1]
 
 
 class TopN(UserAggregate):
@@ -182,11 +180,12 @@ def _merge_accumulators(partials: DataFrame, key: str, agg: UserAggregate,
     parts = partials.repartition(key).sortWithinPartitions(key)
 
     def run(batches: Iterator[pd.DataFrame]):
+        # A null key is a group of its own, so "no group yet" is told by the accumulator.
         cur, acc, rows = None, None, []
         for pdf in batches:
             for k, a in zip(pdf[key].to_numpy(), pdf["acc"]):
                 a = list(a)
-                if cur is not None and k != cur:
+                if acc is not None and k != cur:
                     rows.extend(emit(cur, acc))
                     acc = None
                 cur = k
@@ -194,7 +193,7 @@ def _merge_accumulators(partials: DataFrame, key: str, agg: UserAggregate,
             if rows:
                 yield pd.DataFrame.from_records(rows, columns=[c.split()[0] for c in out_schema.split(",")])
                 rows = []
-        if cur is not None:
+        if acc is not None:
             rows.extend(emit(cur, acc))
         if rows:
             yield pd.DataFrame.from_records(rows, columns=[c.split()[0] for c in out_schema.split(",")])

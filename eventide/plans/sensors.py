@@ -148,9 +148,13 @@ def _avg_per_window(spark, base_dir) -> DataFrame:
 
 
 def exact_sum(col: str):
-    """Sum of doubles taken as decimals, so the total does not depend on the
-    order rows are added in; returned as a double."""
-    return F.sum(F.col(col).cast("decimal(38,6)")).cast("double")
+    """Sum of doubles as a double, with all their digits.
+
+    Taken over decimals while every value is below 1e15, so the total does
+    not depend on the order in which rows are added; beyond that, over doubles.
+    """
+    exact = F.try_sum(F.col(col).try_cast("decimal(38,18)")).cast("double")
+    return F.coalesce(F.when(F.max(F.abs(col)) < 1e15, exact), F.sum(col))
 
 
 def tumbling_avg_temp(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Jobs that write tables, checkpoints or stream state put them under the
 folder the cluster names in ``spark.checkpoint.dir``. That folder is read
-from the running session; only when it is unset (a laptop or a test run)
-is a private folder created and registered.
+from the running session; only a session on one machine may leave it unset.
 """
 
 from __future__ import annotations
@@ -47,10 +46,13 @@ def shared_root(spark: SparkSession) -> str:
     """The durable folder for checkpoints and job tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster sets one; otherwise creates a private folder and registers it.
+    cluster sets one. A session on one machine may do without: it gets a
+    private folder. On a cluster, executors could not see that, so it is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share; jobs keep tables and state there")
     if not root:
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.conf.set("spark.checkpoint.dir", root)

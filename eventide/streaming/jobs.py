@@ -18,10 +18,12 @@ from eventide.functions.text import split_keep_leading
 from eventide.plans.hot_items import PARSED_COLUMNS, rank_items
 from eventide.sources.lines import tag_behavior_lines
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, run_available, spread_batch
+from eventide.streaming.runner import BatchVersions, run_available
 from eventide.streaming.windowed import ExactWindowStream
 
 HOUR_MS = 3_600_000
+#: Stands after every batch number.
+AT_END = (1 << 62)
 
 
 def _ck(root: str) -> str:
@@ -166,10 +168,8 @@ def order_status_stream(spark: SparkSession, source: str, root: str, deadline_ms
                   .option("checkpointLocation", _ck(root)))
     last = store.latest("pending")
     if last is not None:
-        final_id = store.completed("pending")[-1] + 1
         flushed = spark.read.parquet(last).select("order_id", status.alias("status"), "create_ts_ms", "pay_ts_ms")
-        store.write(flushed.withColumn("_batch", F.lit(final_id).cast("bigint")), "status", final_id)
-        store.write(spark.read.parquet(last).limit(0), "pending", final_id)
+        store.write_at_end(flushed.withColumn("_batch", F.lit(AT_END).cast("bigint")), "status")
     return _latest_per_key(spark, os.path.join(root, "state"), "status", "order_id", schema)
 
 
@@ -190,7 +190,7 @@ def hot_items_stream(spark: SparkSession, source: str | None, root: str, n: int
     quarantine = BatchVersions(spark, os.path.join(root, "state"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        parsed = spread_batch(batch).persist()
+        parsed = batch.persist()
         try:
             quarantine.write(parsed.where(F.col("reason").isNotNull()).select("offset_id", "value", "reason"),
                              "quarantine", batch_id)

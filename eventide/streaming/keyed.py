@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.udfs import KeyedContext, KeyedProcessFunction
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, run_available, spread_batch
+from eventide.streaming.runner import BatchVersions, run_available
 
 STEP_SCHEMA = "_kind string, key string, _ctx string, _row string, _out string"
 
@@ -135,7 +135,7 @@ def keyed_process_stream(spark: SparkSession, sources: dict[str, tuple[str, str]
     for s in streams[1:]:
         tagged = tagged.unionByName(s)
 
-    def step(spark_, rows: DataFrame, batch_id: int, horizon):
+    def step(spark_, rows: DataFrame, batch_id: int, horizon, at_end: bool = False):
         ctx_path, pend_path = store.latest_before("ctx", batch_id), store.latest_before("pending", batch_id)
         parts = [rows.drop("_input")]
         if pend_path is not None:
@@ -154,8 +154,11 @@ def keyed_process_stream(spark: SparkSession, sources: dict[str, tuple[str, str]
                 F.from_json("_out", "array<string>").alias("_a"))
             cols = [c.strip().split()[0] for c in out_schema.split(",")]
             types = [c.strip().split()[1] for c in out_schema.split(",")]
-            store.write(emitted.select(*[F.col("_a")[i].cast(t).alias(c) for i, (c, t) in enumerate(zip(cols, types))]),
-                        "out", batch_id)
+            out = emitted.select(*[F.col("_a")[i].cast(t).alias(c) for i, (c, t) in enumerate(zip(cols, types))])
+            if at_end:  # state stays as the last batch left it, for input that may still come
+                store.write_at_end(out, "out")
+                return
+            store.write(out, "out", batch_id)
             pending = result.where(F.col("_kind") == "pending").select(
                 "_kind", "key", "_ctx", "_row", "_out",
                 F.get_json_object("_row", f"$.{ts_col}").cast("bigint").alias("_ts"),
@@ -172,7 +175,7 @@ def keyed_process_stream(spark: SparkSession, sources: dict[str, tuple[str, str]
         spark_ = batch.sparkSession
         meta_path = store.latest_before("meta", batch_id)
         prev = json.loads(spark_.read.parquet(meta_path).collect()[0]["meta"]) if meta_path else {}
-        rows = spread_batch(batch).persist()
+        rows = batch.persist()
         try:
             prev_horizon = prev.get("horizon")
             if prev_horizon is not None:
@@ -197,10 +200,7 @@ def keyed_process_stream(spark: SparkSession, sources: dict[str, tuple[str, str]
                                                                   os.path.join(root, "checkpoint")))
     ids = store.completed("meta")
     if ids:
-        final_id = ids[-1] + 1
         empty = tagged.sparkSession.createDataFrame(
             [], "_kind string, key string, _ctx string, _row string, _out string, _ts bigint, _prio int, _seq bigint")
-        step(spark, empty, final_id, None)
-        store.write(spark.createDataFrame([(json.dumps({"max": {}, "horizon": None}),)], "meta string"),
-                    "meta", final_id)
+        step(spark, empty, ids[-1] + 1, None, at_end=True)
     return store.read_all("out", out_schema)

@@ -20,7 +20,7 @@ from eventide.operators.patterns import consecutive_matches
 from eventide.operators.joins import interval_join
 from eventide.plans.sensors import smoke_alerts
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, run_available, spread_batch
+from eventide.streaming.runner import BatchVersions, in_order, run_available
 
 ROWS_PER_BUCKET = 1 << 17
 
@@ -75,8 +75,9 @@ def interval_join_stream(spark: SparkSession, source: str, root: str, lower_ms:
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         meta = _meta(spark_, store, batch_id)
-        rows = spread_batch(batch.select("seq", "user_id", "ts_ms", "action")).persist()
+        rows = batch.select("seq", "user_id", "ts_ms", "action").persist()
         try:
+            last = in_order(rows, "seq", meta.get("last_seq"))
             is_click = F.col("action") == "click"
             w = _prefix_max(rows, "seq", F.when(is_click, F.col("ts_ms")), "_mc", meta.get("max_click"))
             w = _prefix_max(w, "seq", F.when(~is_click, F.col("ts_ms")), "_mb", meta.get("max_browse"))
@@ -105,7 +106,7 @@ def interval_join_stream(spark: SparkSession, source: str, root: str, lower_ms:
                 keep = pool.where((is_click & (F.col("ts_ms") >= wm_end))
                                   | (~is_click & (F.col("ts_ms") >= wm_end + lower_ms)))
             store.write(keep, "buffer", batch_id)
-            _write_meta(spark_, store, batch_id, {"max_click": max_c, "max_browse": max_b})
+            _write_meta(spark_, store, batch_id, {"max_click": max_c, "max_browse": max_b, "last_seq": last})
         finally:
             rows.unpersist()
 
@@ -140,8 +141,9 @@ def login_fail_stream(spark: SparkSession, source: str, root: str, within_ms: in
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         meta = _meta(spark_, store, batch_id)
-        rows = spread_batch(batch.where(F.col("ts_ms").isNotNull())).persist()
+        rows = batch.where(F.col("ts_ms").isNotNull()).persist()
         try:
+            last = in_order(rows, "seq", meta.get("last_seq"))
             w = _prefix_max(rows, "seq", F.col("ts_ms"), "_m", meta.get("max_ts"))
             late = F.coalesce(F.col("ts_ms") < F.col("_m") - F.lit(1), F.lit(False))
             fresh = (w.where(~late & (F.col("event_type") == "fail"))
@@ -153,7 +155,7 @@ def login_fail_stream(spark: SparkSession, source: str, root: str, within_ms: in
             if max_ts is None:
                 store.write(spark_.createDataFrame([], schema), "out", batch_id)
                 store.write(pool, "buffer", batch_id)
-                _write_meta(spark_, store, batch_id, {"max_ts": None, "wm_end": meta.get("wm_end")})
+                _write_meta(spark_, store, batch_id, {"max_ts": None, "wm_end": meta.get("wm_end"), "last_seq": last})
                 return
             wm_end, wm_prev = max_ts - 1, meta.get("wm_end")
             m = matches(pool)
@@ -162,7 +164,7 @@ def login_fail_stream(spark: SparkSession, source: str, root: str, within_ms: in
                            & (F.col("_newest") < F.lit(batch_id)))
             store.write(m.where(final_now & ~done_before).drop("_newest"), "out", batch_id)
             store.write(pool.where(F.col("ts_ms") >= F.lit(wm_end - within_ms)), "buffer", batch_id)
-            _write_meta(spark_, store, batch_id, {"max_ts": max_ts, "wm_end": wm_end})
+            _write_meta(spark_, store, batch_id, {"max_ts": max_ts, "wm_end": wm_end, "last_seq": last})
         finally:
             rows.unpersist()
 
@@ -175,9 +177,7 @@ def login_fail_stream(spark: SparkSession, source: str, root: str, within_ms: in
         pending = matches(spark.read.parquet(last))
         if meta.get("wm_end") is not None:
             pending = pending.where(F.col("third_ts_ms") > F.lit(meta["wm_end"]))
-        store.write(pending.drop("_newest"), "out", ids[-1] + 1)
-        store.write(spark.read.parquet(last).limit(0), "buffer", ids[-1] + 1)
-        _write_meta(spark, store, ids[-1] + 1, {"max_ts": meta.get("max_ts"), "wm_end": None})
+        store.write_at_end(pending.drop("_newest"), "out")
     return store.read_all("out", schema)
 
 
@@ -220,7 +220,7 @@ def smoke_alert_stream(spark: SparkSession, readings_source: str, smoke_source:
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         meta = _meta(spark_, store, batch_id)
-        rows = spread_batch(batch).persist()
+        rows = batch.persist()
         try:
             new_read = rows.where(F.col("_kind") == "reading").select("seq", "sensor_id", "ts_ms", "temperature")
             prev_read_max = meta.get("reading_max")
@@ -261,9 +261,6 @@ def smoke_alert_stream(spark: SparkSession, readings_source: str, smoke_source:
     run_available(tagged.writeStream.foreachBatch(batch_fn).option("checkpointLocation", _ck(root)))
     last_p, last_s = store.latest("pending"), store.latest("smoke")
     if last_p is not None and last_s is not None:
-        final_id = store.completed("pending")[-1] + 1
         alerts, _ = decide(spark.read.parquet(last_p), spark.read.parquet(last_s), None)
-        store.write(alerts, "out", final_id)
-        store.write(spark.read.parquet(last_p).limit(0), "pending", final_id)
-        store.write(spark.read.parquet(last_s), "smoke", final_id)
+        store.write_at_end(alerts, "out")
     return store.read_all("out", alert_schema)

@@ -19,30 +19,33 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 900.0) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait for it to end."""
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger and wait for it to end, however long the input takes."""
     query = writer.trigger(availableNow=True).start()
-    done = query.awaitTermination(timeout_s)
-    if not done:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
+    query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream failed: {err}")
     return query
 
 
-def spread_batch(batch: DataFrame) -> DataFrame:
-    """A micro-batch with fewer partitions than the default parallelism (one
-    small file, say) is spread round-robin so per-batch work uses every core;
-    batches that already arrive split (topic partitions, many files) are kept."""
-    parallelism = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < parallelism:
-        return batch.repartition(parallelism)
-    return batch
+def in_order(batch: DataFrame, order_col: str, last: int | None) -> int | None:
+    """The highest ``order_col`` up to and with this batch.
+
+    Results that depend on arrival order would silently lose rows if files
+    were read out of order, so a batch that reaches back behind ``last``, the
+    highest number of earlier batches, is refused.
+    """
+    low, high = batch.agg(F.min(order_col), F.max(order_col)).first()
+    if low is None:
+        return last
+    if last is not None and low <= last:
+        raise ValueError(f"{order_col} {low} arrived after {last}: the source's files must be read in the order of {order_col}")
+    return high
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,9 +91,20 @@ class BatchVersions:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def write_at_end(self, df: DataFrame, name: str) -> None:
+        """Rows of ``name`` that hold if no more input comes.
+
+        They replace those of an earlier end and leave the state of the batches
+        alone, so a job that is run again later goes on as if it had never ended.
+        """
+        df.write.mode("overwrite").parquet(os.path.join(self.root, name, "at_end"))
+
     def read_all(self, name: str, schema: str) -> DataFrame:
-        """Union of every completed batch folder of ``name``."""
+        """Union of every completed batch folder of ``name`` and what was written at the end of input."""
         paths = [self.path(name, b) for b in self.completed(name)]
+        end = os.path.join(self.root, name, "at_end")
+        fs, p = _fs(self.spark, os.path.join(end, "_SUCCESS"))
+        paths += [end] if fs.exists(p) else []
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

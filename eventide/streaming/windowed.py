@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordered import prefix_aggregate, sequence_bucket
 from eventide.operators.windows import with_sliding_windows, with_tumbling_window
-from eventide.streaming.runner import BatchVersions, spread_batch
+from eventide.streaming.runner import BatchVersions, in_order
 
 _MERGE = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 _FN = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -34,7 +34,7 @@ class ExactWindowStream:
     """Per-batch processor for ``foreachBatch``.
 
     ``aggs`` is a list of ``(name, kind, column)`` with kind ``count``,
-    ``sum``, ``min`` or ``max`` (sums are exact decimals). ``emit`` turns a
+    ``sum``, ``min`` or ``max``. ``emit`` turns a
     DataFrame of closed windows (keys, ``window_start_ms``, ``window_end_ms``
     and the aggregates) into output rows.
     """
@@ -60,7 +60,7 @@ class ExactWindowStream:
             if kind == "count":
                 exprs.append(F.count(F.lit(1)).alias(name))
             elif kind == "sum":
-                exprs.append(F.sum(F.col(col).cast("decimal(38,6)")).alias(name))
+                exprs.append(F.sum(col).alias(name))
             else:
                 exprs.append(_FN[kind](col).alias(name))
         return df.groupBy(*self.keys, "window_start_ms", "window_end_ms").agg(*exprs)
@@ -70,20 +70,20 @@ class ExactWindowStream:
         return df.groupBy(*self.keys, "window_start_ms", "window_end_ms").agg(*exprs)
 
     @staticmethod
-    def _read_max(spark, path: str | None):
-        if path is None:
-            return None
-        rows = spark.read.parquet(path).collect()
-        return rows[0]["max_ts"] if rows else None
+    def _read_meta(spark, path: str | None) -> tuple[int | None, int | None]:
+        """Largest event time and highest arrival number of earlier batches."""
+        row = spark.read.parquet(path).first() if path else None
+        return (row["max_ts"], row["last_order"]) if row else (None, None)
 
     # -- the batch function
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = BatchVersions(spark, self.root)
-        rows = spread_batch(batch.where(F.col(self.ts_col).isNotNull()))
+        rows = batch.where(F.col(self.ts_col).isNotNull())
         cached = []
         try:
-            prev_max = self._read_max(spark, store.latest_before("meta", batch_id))
+            prev_max, last = self._read_meta(spark, store.latest_before("meta", batch_id))
+            last = in_order(rows, self.order_col, last)
             seen = prefix_aggregate(rows, [], [self.order_col],
                                     sequence_bucket(self.order_col, self.rows_per_bucket),
                                     F.col(self.ts_col), "_seen", kind="max", inclusive=False)
@@ -92,10 +92,10 @@ class ExactWindowStream:
             wm = seen.withColumn("wm_ms", F.col("_seen") - F.lit(self.bound_ms + 1)).drop("_seen")
             closed_on_arrival = F.coalesce((self._end_col() - 1) <= F.col("wm_ms"), F.lit(False))
             # Rows with the watermark and newest time are reused by every output below.
-            tagged = wm.withColumn("_late_any", F.lit(False)).persist()
+            tagged = wm.persist()
             cached.append(tagged)
             win = self._windows(tagged).withColumn("_late", closed_on_arrival)
-            store.write(win.where("_late").drop("_late", "_late_any"), "late", batch_id)
+            store.write(win.where("_late").drop("_late"), "late", batch_id)
             partial = self._partial(win.where(~F.col("_late")))
             prev_open = store.latest_before("open", batch_id)
             if prev_open is not None:
@@ -110,7 +110,7 @@ class ExactWindowStream:
                 closed_cond = F.col("window_end_ms") <= F.lit(new_max - self.bound_ms)
             store.write(self.emit(merged.where(closed_cond)), "out", batch_id)
             store.write(merged.where(~closed_cond), "open", batch_id)
-            store.write(spark.createDataFrame([(new_max,)], "max_ts bigint"), "meta", batch_id)
+            store.write(spark.createDataFrame([(new_max, last)], "max_ts bigint, last_order bigint"), "meta", batch_id)
         finally:
             for df in cached:
                 df.unpersist()
@@ -120,13 +120,11 @@ class ExactWindowStream:
         return F.col("window_end_ms")
 
     def finish(self, spark) -> None:
-        """End of input: every open window closes."""
+        """End of input: every open window is reported; its state stays for input that may still come."""
         store = BatchVersions(spark, self.root)
         last = store.latest("open")
         if last is not None:
-            final_id = (store.completed("open")[-1]) + 1
-            store.write(self.emit(spark.read.parquet(last)), "out", final_id)
-            store.write(spark.read.parquet(last).limit(0), "open", final_id)
+            store.write_at_end(self.emit(spark.read.parquet(last)), "out")
 
     def results(self, spark, schema: str) -> DataFrame:
         return BatchVersions(spark, self.root).read_all("out", schema)

@@ -29,17 +29,21 @@ def _split(sf_dir: str, table: str, seq_col: str, parts: int) -> list:
 def _feed(folder: str, pieces: list, start: int) -> None:
     os.makedirs(folder, exist_ok=True)
     for i, piece in enumerate(pieces, start):
-        pq.write_table(piece, os.path.join(folder, f"{i:04d}.parquet"))
+        path = os.path.join(folder, f"{i:04d}.parquet")
+        pq.write_table(piece, path)
+        # Files are read in the order in which they were last changed.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def _run_in_two_goes(run, sf_dir, table, seq_col, parts=4, first=2):
-    """Run a job over the first ``first`` files, then again after the rest
-    arrive, from the same checkpoint; return the final output."""
+    """Run a job over the first ``first`` files, again with nothing new, then again
+    after the rest arrive, from the same checkpoint; return the final output."""
     pieces = _split(sf_dir, table, seq_col, parts)
     feed = tempfile.mkdtemp(prefix="eventide-feed-")
     root = tempfile.mkdtemp(prefix="eventide-job-")
     _feed(feed, pieces[:first], 0)
     run(feed, root)
+    run(feed, root)
     _feed(feed, pieces[first:], first)
     return run(feed, root)
 
@@ -152,3 +156,13 @@ def test_keyed_process_stream_matches_batch(spark, sf001, parts):
         "seq bigint, sensor_id string, ts_ms bigint, temperature double", bound_ms=3_600_000,
         max_files_per_trigger=1)
     _check(out, sf001, sensors.GATE_SWITCHED_READINGS_SQL)
+
+
+def test_files_out_of_order_are_refused(spark, sf001):
+    pieces = _split(sf001, "user_actions", "seq", 3)
+    feed, root = tempfile.mkdtemp(prefix="eventide-feed-"), tempfile.mkdtemp(prefix="eventide-job-")
+    _feed(feed, [pieces[0], pieces[2]], 0)
+    ordered_streams.interval_join_stream(spark, feed, root, max_files_per_trigger=1)
+    _feed(feed, [pieces[1]], 2)
+    with pytest.raises(Exception, match="must be read in the order of seq"):
+        ordered_streams.interval_join_stream(spark, feed, root, max_files_per_trigger=1)
