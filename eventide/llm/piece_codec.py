@@ -28,7 +28,9 @@ MARK = "▁"
 CHUNK_CHARS = 1 << 15
 #: Characters of its neighbours that a chunk sees; no piece is longer.
 REACH = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+#: Texts encoded or decoded at a time.
+GROUP = 64
 NEVER = -np.inf
 
 
@@ -54,6 +56,10 @@ class Pieces:
         self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids per text; a few texts at a time, as their words take many times the room of the text."""
+        return [ids for at in range(0, len(texts), GROUP) for ids in self._encode(texts[at:at + GROUP])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.words.findall(t) for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
@@ -62,9 +68,10 @@ class Pieces:
             self.cache[word] = np.array(ids, "<i4").tobytes()
         return [np.frombuffer(b"".join([self.cache[w] for w in ws]), "<i4") for ws in split]
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of ids; the space that encoding puts in front is taken off again."""
-        return self.plain.decode(ids, num_threads=1) if ids else []
+        return [text for at in range(0, len(ids), GROUP)
+                for text in self.plain.decode([i.tolist() for i in ids[at:at + GROUP]], num_threads=1)]
 
     def _ids(self, text: str) -> list[int]:
         return self.model.encode(text)
@@ -191,7 +198,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        return pd.Series(pieces(model_file).decode([i.tolist() for i in ids]), dtype=object)
+        return pd.Series(pieces(model_file).decode(ids.tolist()), dtype=object)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
