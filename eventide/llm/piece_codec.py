@@ -186,7 +186,9 @@ def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_
     def encoded(text: pd.Series) -> pd.Series:
         return pd.Series(pieces(model_file).encode(text.tolist()), dtype=object)
 
-    short = docs.where(F.length("marked") <= chunk_chars).select("doc_id", "text", encoded("marked").alias("ids"))
+    # Spark repeats a deterministic function for every later use of its result; this one is too dear for that.
+    ids = encoded.asNondeterministic()("marked").alias("ids")
+    short = docs.where(F.length("marked") <= chunk_chars).select("doc_id", "text", ids)
     giant = materialize(docs.where(F.length("marked") > chunk_chars)
                         .withColumn("row", F.monotonically_increasing_id()), "giant_texts")
     whole = _giant_ids(giant, model_file, chunk_chars)
