@@ -7,16 +7,13 @@
   outside the bound is ever formed.
 * **Window join**: rows of the same key and tumbling window; the window is
   part of the equi-join key.
-* **Interval state join**: a small control table becomes disjoint validity
-  intervals ``[from, to]`` (per key, or global), and each row of the big feed
-  finds the interval holding its time by an equi-join on (key, time bucket)
-  plus a range check. The feed is never sorted or shuffled by key alone.
+* **State join**: each row of a feed takes the state that the latest control
+  row set. Both are laid in one order and the state is carried forward with a
+  bucketed scan, so neither side is broadcast and no pairs are formed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,77 +49,17 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
     return lw.join(rw, [key, "window_start_ms"], "inner")
 
 
-def explode_interval_buckets(intervals: DataFrame, from_col: str, to_col: str,
-                             bucket_ms: int, bucket_col: str = "_ib") -> DataFrame:
-    """One row per (interval, time bucket it overlaps). Both ends inclusive."""
-    first = F.floor(F.col(from_col) / F.lit(bucket_ms))
-    last = F.floor(F.col(to_col) / F.lit(bucket_ms))
-    return intervals.withColumn(bucket_col, F.explode(F.sequence(first, last)))
-
-
-def join_to_intervals(feed: DataFrame, intervals: DataFrame, keys: list[str], ts_col: str,
-                      from_col: str, to_col: str, bucket_ms: int,
-                      broadcast: bool = False) -> DataFrame:
-    """Rows of ``feed`` whose time lies in an interval of the same keys.
-
-    Intervals of one key must be disjoint, so a row matches at most once.
-    The result has the feed's columns plus the interval's extra columns.
-    ``broadcast`` ships the (size-checked) interval side to every task.
-    """
-    iv = explode_interval_buckets(intervals, from_col, to_col, bucket_ms)
-    iv = iv.select(*[F.col(k).alias(f"_iv_{k}") for k in keys], "_ib",
-                   *[c for c in intervals.columns if c not in keys])
-    if broadcast:
-        iv = F.broadcast(iv)
-    fb = feed.withColumn("_ib", F.floor(F.col(ts_col) / F.lit(bucket_ms)))
-    conds = [fb[k] == iv[f"_iv_{k}"] for k in keys]
-    conds += [fb["_ib"] == iv["_ib"], fb[ts_col] >= iv[from_col], fb[ts_col] <= iv[to_col]]
-    cond = reduce(lambda a, b: a & b, conds)
-    joined = fb.join(iv, cond, "inner")
-    return joined.drop(fb["_ib"]).drop(iv["_ib"]).drop(*[f"_iv_{k}" for k in keys])
-
-
-def state_intervals(control: DataFrame, keys: list[str], ts_col: str, seq_col: str,
-                    state_col: str, bucket_ms: int = 86_400_000) -> DataFrame:
-    """Turn ordered control rows into ``[from_ms, to_ms]`` intervals of constant
-    state: a row's state holds from its time until just before the next row's
-    time (open-ended for the last row: ``to_ms`` null). At one instant the
-    row with the largest ``seq`` wins, so earlier ones get an empty interval
-    and are dropped.
-
-    "The next row's time" is a suffix minimum over the key's rows in
-    ``(ts, seq)`` order, computed with the bucketed scan, so even a keyless
-    control table is not ordered in a single task.
-    """
-    nxt = prefix_aggregate(control, keys, [ts_col, seq_col], time_bucket(ts_col, bucket_ms),
-                           F.col(ts_col), "_next_ts", kind="min", inclusive=False,
-                           descending=True)
-    out = nxt.select(*keys, F.col(ts_col).alias("from_ms"), (F.col("_next_ts") - 1).alias("to_ms"),
-                     state_col)
-    return out.where(F.col("to_ms").isNull() | (F.col("to_ms") >= F.col("from_ms")))
-
-
-def join_to_global_intervals(feed: DataFrame, intervals: DataFrame, ts_col: str,
-                             bucket_ms: int, open_from_ms: int | None,
-                             broadcast: bool = False) -> DataFrame:
-    """Rows of ``feed`` inside one of a set of disjoint, keyless intervals.
+def carry_state(feed: DataFrame, control: DataFrame, keys: list[str], ts_col: str, bucket_ms: int) -> DataFrame:
+    """``feed`` with ``state``: what the last control row of the same keys set, null before the first.
 
-    Bounded intervals are joined by time bucket. The single open-ended
-    interval (``to_ms`` null), which starts at ``open_from_ms``, is clamped to
-    the bucket after its start, and feed rows beyond that bucket are clamped
-    to it too, so one equi-join on the bucket serves both.
+    ``control`` has the keys, ``ts_col``, ``seq`` (its order at one instant),
+    ``state`` of any sortable type, and ``after``: true if a row takes effect
+    only after the feed's rows of its instant, false if before them.
     """
-    if open_from_ms is None:
-        return join_to_intervals(feed, intervals.where(F.col("to_ms").isNotNull()), [], ts_col,
-                                 "from_ms", "to_ms", bucket_ms, broadcast)
-    cap = open_from_ms // bucket_ms + 1
-    last = F.coalesce(F.col("to_ms"), F.lit(cap * bucket_ms))
-    iv = intervals.withColumn("_to_b", last)
-    iv = explode_interval_buckets(iv, "from_ms", "_to_b", bucket_ms).drop("_to_b")
-    if broadcast:
-        iv = F.broadcast(iv)
-    fb = feed.withColumn("_ib", F.least(F.floor(F.col(ts_col) / F.lit(bucket_ms)), F.lit(cap)))
-    cond = ((fb["_ib"] == iv["_ib"]) & (fb[ts_col] >= iv["from_ms"])
-            & (iv["to_ms"].isNull() | (fb[ts_col] <= iv["to_ms"])))
-    joined = fb.join(iv, cond, "inner")
-    return joined.drop(fb["_ib"]).drop(iv["_ib"])
+    phase = F.when(F.col("after"), 2).otherwise(0)
+    sets = control.select(*keys, ts_col, phase.alias("_phase"),
+                          F.struct(F.col(ts_col).alias("at"), phase.alias("phase"), "seq", "state").alias("_set"))
+    rows = feed.select(*keys, ts_col, F.lit(1).alias("_phase"), F.struct(*feed.columns).alias("_row"))
+    scan = prefix_aggregate(rows.unionByName(sets, allowMissingColumns=True), keys, [ts_col, "_phase"],
+                            time_bucket(ts_col, bucket_ms), F.col("_set"), "_last")
+    return scan.where(F.col("_row").isNotNull()).select("_row.*", F.col("_last.state").alias("state"))

@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import carry_state
+from eventide.operators.ordered import cut_lineage, prefix_aggregate, time_bucket
 from eventide.operators.patterns import consecutive_matches
 from eventide.operators.timers import failure_burst_alerts
 from eventide.sources.tables import read_table
 
 WITHIN_MS = 5000
+#: Time slices in which a user's attempts are scanned.
+BUCKET_MS = 300_000
 MATCH_COLUMNS = ["user_id", "first_seq", "first_ts_ms", "third_ts_ms", "ip_1", "ip_2", "ip_3"]
 
 
@@ -48,6 +52,47 @@ def login_fail_timer(spark: SparkSession, base_dir: str) -> DataFrame:
                                 delay_ms=WITHIN_MS, more_than=2)
 
 
+def suspect_logins(events: DataFrame, actions: DataFrame, within_ms: int = WITHIN_MS,
+                   bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Successful logins after three failures in a row within ``within_ms``, with
+    all failures since the last success and the user's actions before the next attempt.
+
+    A round is a success with the failures that lead to it. Rounds are counted
+    with a scan in time slices and summed up per address first, so a user under
+    constant attack is spread over tasks.
+    """
+    attempts = events.where(F.col("event_type").isin("fail", "success"))
+    bucket, ok, fail = time_bucket("ts_ms", bucket_ms), F.col("event_type") == "success", F.col("event_type") == "fail"
+    attempts = cut_lineage(prefix_aggregate(
+        attempts, ["user_id"], ["ts_ms", "seq"], bucket, F.when(ok, 1).otherwise(0).cast("bigint"), "round", kind="sum",
+        inclusive=False), "login_rounds")
+
+    per_address = attempts.groupBy("user_id", "round", "ip_addr").agg(
+        F.count(F.when(fail, 1)).alias("fails"), F.min(F.when(fail, F.col("ts_ms"))).alias("first"),
+        F.max(F.when(ok, F.struct("seq", "ts_ms", "ip_addr"))).alias("login"))
+    same = F.col("ip_addr").isNotNull() & F.col("login").isNotNull() & (F.col("fails") > 0)
+    rounds = per_address.groupBy("user_id", "round").agg(
+        F.sum("fails").alias("fail_count"), F.min("first").alias("first_fail_ts_ms"), F.max(same).alias("same_address"),
+        F.max("login").alias("login")).where(F.col("login").isNotNull())
+    bursts = consecutive_matches(attempts, "user_id", "ts_ms", "seq", fail, 3, within_ms, ["round"], bucket_ms)
+    bursts = bursts.select("user_id", F.col("round_1").alias("round")).distinct()
+
+    latest = attempts.select("user_id", "ts_ms", "seq", F.when(ok, F.col("seq")).alias("state"), F.lit(False).alias("after"))
+    acted = carry_state(actions.where(F.col("ts_ms").isNotNull()).select("user_id", "ts_ms"), latest, ["user_id"], "ts_ms",
+                        bucket_ms)
+    acted = acted.where(F.col("state").isNotNull()).groupBy(F.col("state").alias("success_seq")).agg(
+        F.count(F.lit(1)).alias("action_count"))
+    found = rounds.join(bursts, ["user_id", "round"], "left_semi").select(
+        F.col("login.seq").alias("success_seq"), "user_id", F.col("login.ts_ms").alias("success_ts_ms"),
+        F.col("login.ip_addr").alias("ip_addr"), "fail_count", "first_fail_ts_ms", "same_address")
+    return found.join(acted, "success_seq", "left").fillna(0, ["action_count"])
+
+
+def suspect_login_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logins that succeeded after a burst of failures."""
+    return suspect_logins(read_table(spark, base_dir, "login_events"), read_table(spark, base_dir, "user_actions"))
+
+
 # ------------------------------------------------------- reference SQL
 
 def _three_fails_sql(source: str) -> str:
@@ -62,3 +107,21 @@ WHERE event_type = 'fail' AND e2 = 'fail' AND e3 = 'fail' AND t3 - ts_ms < 5000
 
 LOGIN_FAIL_STRICT_SQL = _three_fails_sql("SELECT * FROM login_events")
 LOGIN_FAIL_RELAXED_SQL = _three_fails_sql("SELECT * FROM login_events WHERE event_type = 'fail'")
+SUSPECT_LOGIN_REPORT_SQL = """
+WITH a AS (SELECT *, count(*) FILTER (event_type = 'success') OVER w - CAST(event_type = 'success' AS INT) AS round,
+             event_type = 'fail' AND lead(event_type, 1) OVER w2 = 'fail' AND lead(event_type, 2) OVER w2 = 'fail'
+             AND lead(ts_ms, 2) OVER w2 - ts_ms < 5000 AS burst
+           FROM login_events WHERE event_type IN ('fail', 'success')
+           WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING),
+                  w2 AS (PARTITION BY user_id ORDER BY ts_ms, seq)),
+f AS (SELECT user_id, round, count(*) AS fail_count, min(ts_ms) AS first_fail_ts_ms, list(ip_addr) AS ips
+      FROM a WHERE event_type = 'fail' GROUP BY ALL HAVING bool_or(burst)),
+u AS (SELECT user_id, ts_ms, 1 AS kind, NULL AS seq, NULL AS login FROM user_actions WHERE ts_ms IS NOT NULL
+      UNION ALL SELECT user_id, ts_ms, 0, seq, CASE WHEN event_type = 'success' THEN seq ELSE -1 END FROM a),
+v AS (SELECT kind, last_value(login IGNORE NULLS) OVER (
+        PARTITION BY user_id ORDER BY ts_ms, kind, seq ROWS UNBOUNDED PRECEDING) AS login FROM u),
+n AS (SELECT login, count(*) AS action_count FROM v WHERE kind = 1 GROUP BY login)
+SELECT a.seq AS success_seq, a.user_id, a.ts_ms AS success_ts_ms, a.ip_addr, fail_count, first_fail_ts_ms,
+  coalesce(list_contains(ips, a.ip_addr), FALSE) AS same_address, coalesce(action_count, 0) AS action_count
+FROM a JOIN f USING (user_id, round) LEFT JOIN n ON n.login = a.seq WHERE a.event_type = 'success'
+"""

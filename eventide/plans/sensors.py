@@ -14,9 +14,8 @@ from eventide.functions.formatting import (ms_to_timestamp, next_whole_second, s
                                            timestamp_display)
 from eventide.functions.hashing import string_hash32
 from eventide.operators import joins, running, timers
-from eventide.operators.ordered import sequence_bucket, time_bucket
+from eventide.operators.ordered import prefix_aggregate, sequence_bucket, time_bucket
 from eventide.operators.ranking import top_values
-from eventide.operators.sizing import fits_broadcast
 from eventide.operators.windows import window_aggregate
 from eventide.session import job_folder
 from eventide.sinks.files import write_routed, write_table, write_text
@@ -24,6 +23,8 @@ from eventide.sources.tables import read_table
 
 SECOND = 1000
 HOUR_MS = 3_600_000
+#: Time slices in which a feed is scanned: short ones where all sensors share a scan, longer ones per sensor.
+SHARED_BUCKET_MS, SENSOR_BUCKET_MS = 10 * SECOND, 300 * SECOND
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,67 +248,70 @@ def processing_time_followups(spark: SparkSession, base_dir: str, delay_ms: int
 # ------------------------------------------------------ control streams
 
 
-def smoke_alerts(hot: DataFrame, smoke: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def smoke_alerts(hot: DataFrame, smoke: DataFrame, bucket_ms: int = SHARED_BUCKET_MS) -> DataFrame:
     """Rows of ``hot`` (readings already above the threshold) whose time falls
     while the latest valid smoke row (by ``(ts_ms, seq)``, at or before the
     reading) says ``HIGH``; ``LOW`` holds before any smoke row.
-
-    The smoke feed is turned into intervals of constant level (a smoke row at
-    the same instant as a reading applies first); readings find the interval
-    holding their time by a time-bucket join. The interval table is broadcast
-    when its row count is below the broadcast limit, so the readings are not
-    shuffled at all.
     """
-    valid = smoke.where(F.col("level").isin("HIGH", "LOW") & F.col("ts_ms").isNotNull())
-    intervals = joins.state_intervals(valid, [], "ts_ms", "seq", "level")
-    high = intervals.where(F.col("level") == "HIGH").drop("level")
-    # At most one interval is open-ended: the last one, if its level is HIGH.
-    open_from = [r[0] for r in high.where(F.col("to_ms").isNull()).select("from_ms").collect()]
-    alerts = joins.join_to_global_intervals(hot, high, "ts_ms", bucket_ms,
-                                            open_from[0] if open_from else None,
-                                            broadcast=fits_broadcast(high))
+    levels = smoke.where(F.col("level").isin("HIGH", "LOW") & F.col("ts_ms").isNotNull()).select(
+        "ts_ms", "seq", F.col("level").alias("state"), F.lit(False).alias("after"))
+    alerts = joins.carry_state(hot, levels, [], "ts_ms", bucket_ms).where(F.col("state") == "HIGH")
     return alerts.select(
         "seq", "sensor_id", F.col("ts_ms").alias("alert_ts_ms"), "temperature",
         F.concat(F.lit("WARN!!!!"), sensor_record_text("sensor_id", "ts_ms", "temperature")).alias("message"))
 
 
-def smoke_fire_alert(spark: SparkSession, base_dir: str, threshold: float = 20.0,
-                     bucket_ms: int = HOUR_MS) -> DataFrame:
+def smoke_fire_alert(spark: SparkSession, base_dir: str, threshold: float = 20.0) -> DataFrame:
     """Readings above ``threshold`` while the latest smoke level is ``HIGH``."""
     hot = readings(spark, base_dir).where(F.col("temperature") > threshold)
-    return smoke_alerts(hot, read_table(spark, base_dir, "smoke_levels"), bucket_ms)
-
+    return smoke_alerts(hot, read_table(spark, base_dir, "smoke_levels"))
+
+
+def smoke_periods(smoke: DataFrame, bucket_ms: int = SHARED_BUCKET_MS) -> DataFrame:
+    """The smoke rows that begin or end a period of high smoke, as control rows
+    whose state holds the period's ``start_ms`` and ``end_ms`` (both null outside one)."""
+    levels = (smoke.where(F.col("level").isin("HIGH", "LOW")).groupBy("ts_ms")
+              .agg(F.max_by("level", "seq").alias("level")))
+    bucket, high = time_bucket("ts_ms", bucket_ms), F.col("level") == "HIGH"
+    levels = prefix_aggregate(levels, [], ["ts_ms"], bucket, F.struct("ts_ms", "level"), "_before", inclusive=False)
+    levels = levels.where(~high | ~F.col("_before.level").eqNullSafe("HIGH"))
+    levels = prefix_aggregate(levels, [], ["ts_ms"], bucket, F.when(~high, F.col("ts_ms")), "_next_low", kind="min",
+                              inclusive=False, descending=True)
+    return levels.select("ts_ms", F.lit(0).alias("seq"), F.lit(False).alias("after"),
+                         F.struct(F.when(high, F.col("ts_ms")).alias("start_ms"),
+                                  F.when(high, F.col("_next_low")).alias("end_ms")).alias("state"))
+
+
+def fire_incident_report(spark: SparkSession, base_dir: str, threshold: float = 20.0) -> DataFrame:
+    """The smoke alerts as incidents: per sensor and period of high smoke, when
+    readings were above ``threshold``, how many and how high."""
+    hot = readings(spark, base_dir).where(F.col("temperature") > threshold).select("sensor_id", "ts_ms", "temperature")
+    periods = smoke_periods(read_table(spark, base_dir, "smoke_levels"))
+    alerts = joins.carry_state(hot, periods, [], "ts_ms", SHARED_BUCKET_MS).where(F.col("state.start_ms").isNotNull())
+    return alerts.groupBy("sensor_id", F.col("state.start_ms").alias("period_start_ms"),
+                          F.col("state.end_ms").alias("period_end_ms")).agg(
+        F.min("ts_ms").alias("first_alert_ms"), F.max("ts_ms").alias("last_alert_ms"),
+        F.count(F.lit(1)).alias("alert_count"), F.max("temperature").alias("peak_temperature"))
+
+
+def gate_switches(commands: DataFrame) -> DataFrame:
+    """When each sensor's gate opens and closes, as control rows.
+
+    A command opens the gate before the readings of its instant; the end of
+    any command's duration closes it after those of that instant.
+    """
+    known = commands.where(F.col("duration_ms").isNotNull())
+    opens = known.select("sensor_id", "ts_ms", F.lit(True).alias("state"), F.lit(False).alias("after"))
+    closes = known.select("sensor_id", (F.col("ts_ms") + F.col("duration_ms")).alias("ts_ms"),
+                          F.lit(False).alias("state"), F.lit(True).alias("after"))
+    return opens.unionByName(closes).withColumn("seq", F.lit(0))
 
-def gate_intervals(commands: DataFrame) -> DataFrame:
-    """Per sensor, ``[from_ms, to_ms]`` during which the gate is open.
 
-    A command at ``c`` opens the gate; any deadline ``x >= c`` of a command
-    issued at or before ``c`` closes it after the readings of instant ``x``.
-    So the gate opened at ``c`` stays open through ``D(c)``, the earliest such
-    deadline, and until the next command. Commands are few, so this works on
-    the command table alone.
-    """
-    cmd = (commands.where(F.col("duration_ms").isNotNull() & F.col("ts_ms").isNotNull())
-           .select("sensor_id", "ts_ms", (F.col("ts_ms") + F.col("duration_ms")).alias("x"))
-           .distinct())
-    opens = cmd.select("sensor_id", "ts_ms").distinct()
-    a, b = opens.alias("a"), cmd.alias("b")
-    close = (a.join(b, (F.col("a.sensor_id") == F.col("b.sensor_id")) & (F.col("b.ts_ms") <= F.col("a.ts_ms"))
-                    & (F.col("b.x") >= F.col("a.ts_ms")))
-             .groupBy(F.col("a.sensor_id").alias("sensor_id"), F.col("a.ts_ms").alias("ts_ms"))
-             .agg(F.min("b.x").alias("closes_ms")))
-    nxt = joins.state_intervals(opens.withColumn("_s", F.lit(0)), ["sensor_id"], "ts_ms", "_s", "_s")
-    iv = nxt.join(close, (nxt["sensor_id"] == close["sensor_id"]) & (nxt["from_ms"] == close["ts_ms"]))
-    to = F.least(F.coalesce(nxt["to_ms"], close["closes_ms"]), close["closes_ms"])
-    return iv.select(nxt["sensor_id"], nxt["from_ms"], to.alias("to_ms"))
-
-
-def gate_switched_readings(spark: SparkSession, base_dir: str, bucket_ms: int = HOUR_MS) -> DataFrame:
-    commands = read_table(spark, base_dir, "gate_commands")
-    iv = gate_intervals(commands)
-    passed = joins.join_to_intervals(readings(spark, base_dir), iv, ["sensor_id"], "ts_ms",
-                                     "from_ms", "to_ms", bucket_ms, broadcast=fits_broadcast(iv))
-    return passed.select("seq", "sensor_id", "ts_ms", "temperature")
+def gate_switched_readings(spark: SparkSession, base_dir: str, bucket_ms: int = SENSOR_BUCKET_MS) -> DataFrame:
+    """Readings that arrive while their sensor's gate is open."""
+    feed = readings(spark, base_dir).select("seq", "sensor_id", "ts_ms", "temperature")
+    switches = gate_switches(read_table(spark, base_dir, "gate_commands"))
+    return joins.carry_state(feed, switches, ["sensor_id"], "ts_ms", bucket_ms).where("state").drop("state")
 
 
 def temperature_rise_alert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -456,3 +460,14 @@ SELECT seq, sensor_id, ts_ms, temperature FROM lc
 WHERE NOT EXISTS (SELECT 1 FROM cmd c2 WHERE c2.sensor_id = lc.sensor_id AND c2.ts_ms <= lc.cts
                   AND c2.x >= lc.cts AND c2.x < lc.ts_ms)
 """
+
+FIRE_INCIDENT_REPORT_SQL = """
+WITH l AS (SELECT ts_ms, arg_max(level, seq) AS level FROM smoke_levels WHERE level IN ('HIGH', 'LOW') GROUP BY ts_ms),
+c AS (SELECT *, lag(level) OVER (ORDER BY ts_ms) AS before FROM l),
+p AS (SELECT ts_ms AS period_start_ms, (SELECT min(ts_ms) FROM l WHERE l.level = 'LOW' AND l.ts_ms > c.ts_ms) AS period_end_ms
+      FROM c WHERE level = 'HIGH' AND before IS DISTINCT FROM 'HIGH')
+SELECT sensor_id, period_start_ms, period_end_ms, min(ts_ms) AS first_alert_ms, max(ts_ms) AS last_alert_ms,
+  count(*) AS alert_count, max(temperature) AS peak_temperature
+FROM sensor_readings JOIN p ON ts_ms >= period_start_ms AND (period_end_ms IS NULL OR ts_ms < period_end_ms)
+WHERE temperature > 20 GROUP BY ALL
+"""
