@@ -158,20 +158,28 @@ class TopN(UserAggregate):
         return [(float(v), i + 1) for i, v in enumerate(acc)]
 
 
-def _partial_accumulate(df: DataFrame, key: str, value: str, agg: UserAggregate) -> DataFrame:
-    """Map side: one accumulator per key per task, without a shuffle."""
-    schema = f"{key} string, acc {agg.acc_type}"
+#: Keys whose accumulators a task holds before it passes them on.
+HELD_KEYS = 100_000
+
+
+def fold_values(df: DataFrame, key: str, value: str, agg: UserAggregate, out_col: str = "acc") -> DataFrame:
+    """Accumulators of each task's values by key, made without a shuffle. A key may have several."""
+
+    def table(accs: dict) -> pd.DataFrame:
+        return pd.DataFrame({key: pd.Series(list(accs), dtype="object"), out_col: list(accs.values())})
 
     def run(batches: Iterator[pd.DataFrame]):
         accs: dict = {}
         for pdf in batches:
             for k, part in pdf.groupby(key, sort=False, dropna=False):
                 accs[k] = agg.add(accs.get(k, agg.create()), part[value])
+            if len(accs) > HELD_KEYS:
+                yield table(accs)
+                accs = {}
         if accs:
-            yield pd.DataFrame({key: pd.Series(list(accs.keys()), dtype="object"),
-                                "acc": list(accs.values())})
+            yield table(accs)
 
-    return df.select(key, value).mapInPandas(run, schema)
+    return df.select(key, value).mapInPandas(run, f"{key} string, {out_col} {agg.acc_type}")
 
 
 def _merge_accumulators(partials: DataFrame, key: str, agg: UserAggregate,
@@ -204,7 +212,7 @@ def _merge_accumulators(partials: DataFrame, key: str, agg: UserAggregate,
 def user_aggregate(df: DataFrame, key: str, value: str, agg: UserAggregate,
                    out_col: str = "value") -> DataFrame:
     """One row per key: ``agg.result`` over the key's values."""
-    partials = _partial_accumulate(df, key, value, agg)
+    partials = fold_values(df, key, value, agg)
     schema = f"{key} string, {out_col} {agg.result_type}"
     return _merge_accumulators(partials, key, agg, lambda k, a: [(k, agg.result(a))], schema)
 
@@ -212,33 +220,27 @@ def user_aggregate(df: DataFrame, key: str, value: str, agg: UserAggregate,
 def table_aggregate(df: DataFrame, key: str, value: str, agg: TopN,
                     out_schema: str = "value double, rank int") -> DataFrame:
     """Several rows per key: ``agg.rows`` over the key's values."""
-    partials = _partial_accumulate(df, key, value, agg)
+    partials = fold_values(df, key, value, agg)
     schema = f"{key} string, {out_schema}"
     return _merge_accumulators(partials, key, agg,
                                lambda k, a: [(k, *r) for r in agg.rows(a)], schema)
 
 
 def register_user_aggregate(spark: SparkSession, name: str, agg: UserAggregate):
-    """Register ``name`` for SQL in two parts: ``<name>_partial(value)``
-    builds an accumulator per group and ``<name>_final(acc)`` merges
-    accumulators and returns the result, so SQL can aggregate in two steps
-    (first per key within each input split, ``GROUP BY key,
-    spark_partition_id()``, then per key) and no group reaches Python whole."""
-
-    @pandas_udf(agg.acc_type)
-    def partial(v: pd.Series) -> list:
-        return agg.add(agg.create(), v)
+    """Register ``name(column)`` for SQL. The column holds plain values, or
+    accumulators of them made by :func:`fold_values`; with these, SQL moves a few
+    accumulators per key instead of all its values."""
 
     @pandas_udf(agg.result_type)
-    def final(accs: pd.Series) -> float:
+    def aggregate(column: pd.Series) -> float:
+        if not pd.api.types.is_object_dtype(column):
+            return agg.result(agg.add(agg.create(), column))
         acc = agg.create()
-        for a in accs:
-            acc = agg.merge(acc, list(a))
+        for other in column:
+            acc = agg.merge(acc, list(other))
         return agg.result(acc)
 
-    spark.udf.register(f"{name}_partial", partial)
-    spark.udf.register(f"{name}_final", final)
-    return partial, final
+    return spark.udf.register(name, aggregate)
 
 
 # ------------------------------------------------------- lifecycle map

@@ -2,9 +2,9 @@
 keyed database table and a search index.
 
 Each job shapes the rows the store receives and writes them with a
-replay-safe writer. Where no broker, store or database is configured for the
-session, the topic and the keyed table are written to folders under the
-shared root, and the hash and index jobs return the entries they would send.
+replay-safe writer. Where no broker is configured for the session, the topic is
+written to a folder under the shared root; so are the three stores, and each
+job returns what its store then holds.
 """
 
 from __future__ import annotations
@@ -31,19 +31,24 @@ def behavior_topic_publish(spark: SparkSession, base_dir: str, topic: str = "hot
 
 
 def sensor_latest_kv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entries of the ``sensor`` hash: latest temperature per sensor as text."""
-    return connectors.hash_entries(read_table(spark, base_dir, "sensor_readings"))
+    """Keep the latest temperature of every sensor, as text, in the hash ``sensor``."""
+    store = job_folder(spark, "sensor_latest_kv")
+    connectors.put_entries(connectors.hash_entries(read_table(spark, base_dir, "sensor_readings")), store)
+    return connectors.stored_entries(spark, store, "field", connectors.HASH_SCHEMA).drop("seq")
 
 
 def sensor_upsert_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert each sensor's latest temperature into the keyed table ``sensor(id, temp)``."""
-    rows = connectors.upsert_rows(read_table(spark, base_dir, "sensor_readings"))
-    return connectors.upsert_folder_table(spark, rows, job_folder(spark, "sensor_upsert_table"), "id")
+    store = job_folder(spark, "sensor_upsert_table")
+    connectors.put_entries(connectors.upsert_rows(read_table(spark, base_dir, "sensor_readings")), store)
+    return connectors.stored_entries(spark, store, "id", connectors.TABLE_SCHEMA).drop("seq")
 
 
 def sensor_index_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Search documents, one per reading, with the arrival number as id."""
-    return connectors.index_documents(read_table(spark, base_dir, "sensor_readings"))
+    """Index every reading as a search document, with the arrival number as id."""
+    store = job_folder(spark, "sensor_index_docs")
+    connectors.put_entries(connectors.index_documents(read_table(spark, base_dir, "sensor_readings")), store)
+    return connectors.stored_entries(spark, store, "doc_id", connectors.DOCUMENT_SCHEMA, "doc_id").drop("sensor_id")
 
 
 BEHAVIOR_TOPIC_PUBLISH_SQL = """

@@ -66,6 +66,26 @@ def smoke_fire_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                               job_folder(spark, "smoke_fire_alert_stream"))
 
 
+def sensor_window_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings whose five-second window had closed when they arrived."""
+    return jobs.sensor_window_stats(spark, table_glob(base_dir, "sensor_readings"),
+                                    job_folder(spark, "sensor_window_late_rows"), late=True)
+
+
+def sensor_stores_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.sensor_stores_stream(spark, table_glob(base_dir, "sensor_readings"),
+                                     job_folder(spark, "sensor_stores_stream"))
+
+
+def hourly_visitors_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.hourly_visitors_stream(spark, table_glob(base_dir, "behavior_log"),
+                                       job_folder(spark, "hourly_visitors_stream"))
+
+
+def text_file_scan_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.text_scan_stream(spark, table_glob(base_dir, "text_lines"), job_folder(spark, "text_file_scan_stream"))
+
+
 # ------------------------------------------------------- reference SQL
 
 SENSOR_STREAM_CHECKPOINTED_SQL = "SELECT * FROM sensor_readings"
@@ -99,6 +119,28 @@ SELECT sensor_id, ws AS window_start_ms, ws + 5000 AS window_end_ms, max(tempera
 FROM v WHERE wm IS NULL OR ws + 5000 - 1 > wm GROUP BY sensor_id, ws
 """
 
+SENSOR_WINDOW_LATE_ROWS_SQL = """
+SELECT seq, sensor_id, ts_ms, temperature, received_ms, ws AS window_start_ms, wm AS wm_ms FROM (
+  SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5001 AS wm,
+         ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS ws
+  FROM sensor_readings WHERE temperature IS NOT NULL)
+WHERE ws + 4999 <= wm
+"""
+
+SENSOR_STORES_STREAM_SQL = """
+SELECT sensor_id, arg_max(temperature, seq) FILTER (temperature IS NOT NULL) AS temp,
+  CAST(arg_max(temperature, seq) FILTER (temperature IS NOT NULL) AS VARCHAR) AS kv_value, count(*) AS document_count
+FROM sensor_readings GROUP BY sensor_id
+"""
+
+HOURLY_VISITORS_STREAM_SQL = f"""
+SELECT ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS hour_start_ms, count(*) AS view_count,
+  count(DISTINCT user_id) AS visitor_count
+FROM ({VALID_BEHAVIOR_SQL}) WHERE behavior = 'pv' GROUP BY ALL
+"""
+
+TEXT_FILE_SCAN_STREAM_SQL = "SELECT line_no, value FROM text_lines"
+
 INTERVAL_JOIN_STREAM_SQL = """
 WITH a AS (SELECT seq, user_id, ts_ms, action FROM user_actions
            WHERE ts_ms IS NOT NULL AND action IN ('click', 'browse')),

@@ -28,20 +28,13 @@ def table_udf_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql("SELECT s, word, length FROM t, LATERAL split(s)")
 
 
-# First per id within each input split (a map-side partial aggregate, bounded
-# by the split size), then per id over the splits' accumulators.
-AVG_TEMP_SQL = """
-SELECT id, avgTemp_final(acc) AS avg_temp
-FROM (SELECT id, avgTemp_partial(temperature) AS acc FROM sensor GROUP BY id, spark_partition_id())
-GROUP BY id
-"""
-
-
 def aggregate_udf_avg(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``avgTemp`` per sensor id from SQL: accumulators per id and input split, then merged per id."""
-    register_sensor_view(spark, base_dir)
-    udfs.register_user_aggregate(spark, "avgTemp", udfs.AvgTemp())
-    return spark.sql(AVG_TEMP_SQL)
+    """``avgTemp`` per sensor id from SQL, over temperatures that each task has folded first."""
+    agg = udfs.AvgTemp()
+    feed = readings(spark, base_dir).select(F.col("sensor_id").alias("id"), "temperature")
+    udfs.fold_values(feed, "id", "temperature", agg, "temperature").createOrReplaceTempView("sensor")
+    udfs.register_user_aggregate(spark, "avgTemp", agg)
+    return spark.sql("SELECT id, avgTemp(temperature) AS avg_temp FROM sensor GROUP BY id")
 
 
 def table_aggregate_top2(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_keep_leading
+from eventide.operators.windows import window_start
 from eventide.plans.hot_items import PARSED_COLUMNS, rank_items
+from eventide.sinks import connectors
 from eventide.sources.lines import tag_behavior_lines
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import BatchVersions, run_available
@@ -84,6 +86,35 @@ def text_scan_stream(spark: SparkSession, source: str, root: str,
     return copy_stream(spark, source, root, "text_lines", max_files_per_trigger)
 
 
+def sensor_stores_stream(spark: SparkSession, source: str, root: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed a key-value hash, a keyed table and a search index from one stream of readings.
+
+    Returns, per sensor, what the three stores hold. Entries are ordered by
+    arrival number, so neither the order of files nor a replay matters.
+    """
+    hash_, table, index = (os.path.join(root, "stores", name) for name in ("hash", "table", "index"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            connectors.put_entries(connectors.hash_entries(rows), hash_, batch_id)
+            connectors.put_entries(connectors.upsert_rows(rows), table, batch_id)
+            connectors.put_entries(connectors.index_documents(rows), index, batch_id)
+        finally:
+            rows.unpersist()
+
+    stream = stream_table(spark, source, "sensor_readings", max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", _ck(root)))
+    docs = connectors.stored_entries(spark, index, "doc_id", connectors.DOCUMENT_SCHEMA, "doc_id")
+    temps = connectors.stored_entries(spark, table, "id", connectors.TABLE_SCHEMA)
+    texts = connectors.stored_entries(spark, hash_, "field", connectors.HASH_SCHEMA)
+    return (docs.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("document_count"))
+            .join(temps.select(F.col("id").alias("sensor_id"), "temp"), "sensor_id", "left")
+            .join(texts.select(F.col("field").alias("sensor_id"), F.col("value").alias("kv_value")), "sensor_id", "left")
+            .select("sensor_id", "temp", "kv_value", "document_count"))
+
+
 def _upsert_log(name: str, root: str):
     """``foreachBatch`` writer of a keyed table as a log of per-batch changes;
     reading takes each key's latest change."""
@@ -95,11 +126,11 @@ def _upsert_log(name: str, root: str):
     return write
 
 
-def _latest_per_key(spark: SparkSession, root: str, name: str, key: str, schema: str) -> DataFrame:
+def _latest_per_key(spark: SparkSession, root: str, name: str, keys: list[str], schema: str) -> DataFrame:
     log = BatchVersions(spark, root).read_all(name, schema + ", _batch bigint")
     cols = [c.strip().split()[0] for c in schema.split(",")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), "_batch").alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols if c != key])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols if c not in keys])
 
 
 def word_count_stream(spark: SparkSession, source: str, root: str,
@@ -111,7 +142,24 @@ def word_count_stream(spark: SparkSession, source: str, root: str,
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
     run_available(totals.writeStream.outputMode("update").foreachBatch(_upsert_log("totals", root))
                   .option("checkpointLocation", _ck(root)))
-    return _latest_per_key(spark, root, "totals", "word", "word string, word_count bigint")
+    return _latest_per_key(spark, root, "totals", ["word"], "word string, word_count bigint")
+
+
+def hourly_visitors_stream(spark: SparkSession, source: str | None, root: str,
+                           max_files_per_trigger: int | None = None, log_stream: DataFrame | None = None) -> DataFrame:
+    """Page views and distinct visitors of every hour, late lines included.
+
+    Spark keeps the views of each hour and user; each batch upserts the counts it changed.
+    """
+    views = tag_behavior_lines(_log_stream(spark, source, max_files_per_trigger, log_stream)).where(
+        F.col("reason").isNull() & (F.col("behavior") == "pv"))
+    counts = views.groupBy(window_start("ts_ms", HOUR_MS).alias("hour_start_ms"), "user_id").agg(
+        F.count(F.lit(1)).alias("views"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert_log("visitors", root))
+                  .option("checkpointLocation", _ck(root)))
+    latest = _latest_per_key(spark, root, "visitors", ["hour_start_ms", "user_id"],
+                             "hour_start_ms bigint, user_id string, views bigint")
+    return latest.groupBy("hour_start_ms").agg(F.sum("views").alias("view_count"), F.count(F.lit(1)).alias("visitor_count"))
 
 
 def order_status_stream(spark: SparkSession, source: str, root: str, deadline_ms: int = 10_000,
@@ -170,7 +218,7 @@ def order_status_stream(spark: SparkSession, source: str, root: str, deadline_ms
     if last is not None:
         flushed = spark.read.parquet(last).select("order_id", status.alias("status"), "create_ts_ms", "pay_ts_ms")
         store.write_at_end(flushed.withColumn("_batch", F.lit(AT_END).cast("bigint")), "status")
-    return _latest_per_key(spark, os.path.join(root, "state"), "status", "order_id", schema)
+    return _latest_per_key(spark, os.path.join(root, "state"), "status", ["order_id"], schema)
 
 
 # --------------------------------------------- exact per-row watermarks
@@ -207,10 +255,11 @@ def hot_items_stream(spark: SparkSession, source: str | None, root: str, n: int
 
 
 def sensor_window_stats(spark: SparkSession, source: str, root: str, bound_ms: int = 5000,
-                        size_ms: int = 5000, max_files_per_trigger: int | None = None) -> DataFrame:
+                        size_ms: int = 5000, max_files_per_trigger: int | None = None,
+                        late: bool = False) -> DataFrame:
     """High, low, mean and count per sensor per tumbling window with a
     disorder bound; rows of windows already closed on arrival go to a late
-    output and count nowhere."""
+    output, returned instead if ``late``, and count nowhere."""
     stream = stream_table(spark, source, "sensor_readings", max_files_per_trigger)
     rows = stream.where(F.col("temperature").isNotNull())
 
@@ -224,6 +273,9 @@ def sensor_window_stats(spark: SparkSession, source: str, root: str, bound_ms: i
         [("high", "max", "temperature"), ("low", "min", "temperature"),
          ("_sum", "sum", "temperature"), ("reading_count", "count", None)], emit)
     run_available(rows.writeStream.foreachBatch(proc).option("checkpointLocation", _ck(root)))
+    if late:
+        return proc.late_rows(spark, "seq bigint, sensor_id string, ts_ms bigint, temperature double, "
+                                     "received_ms bigint, window_start_ms bigint, wm_ms bigint")
     proc.finish(spark)
     return proc.results(spark, "sensor_id string, window_start_ms bigint, window_end_ms bigint, "
                                "high double, low double, avg_temperature double, reading_count bigint")

@@ -76,3 +76,14 @@ def test_time_display_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2023-11-20 00:00:00.5", "1969-12-31 23:59:59.999"]
+
+
+def test_double_text_is_the_shortest(spark):
+    from eventide.functions.formatting import double_text
+    want = {2e23: "2.0E23", 1e23: "1.0E23", -2e23: "-2.0E23", 85.3: "85.3", -999.0: "-999.0", 1e7: "1.0E7", 1.5e-4: "1.5E-4",
+            0.1 + 0.2: "0.30000000000000004", 1234567.1234567891: "1234567.1234567892", 0.0: "0.0",
+            1.2345678901234567e-5: "1.2345678901234568E-5", 0.0012345678901234567: "0.0012345678901234567"}
+    df = spark.createDataFrame([(v,) for v in want], "v double")
+    got = {r["v"]: r["t"] for r in df.select("v", double_text("v").alias("t")).collect()}
+    assert got == want
+    assert spark.sql("SELECT CAST(NULL AS DOUBLE) v").select(double_text("v")).first()[0] is None

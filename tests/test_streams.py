@@ -166,3 +166,14 @@ def test_files_out_of_order_are_refused(spark, sf001):
     _feed(feed, [pieces[1]], 2)
     with pytest.raises(Exception, match="must be read in the order of seq"):
         ordered_streams.interval_join_stream(spark, feed, root, max_files_per_trigger=1)
+
+
+@pytest.mark.parametrize("run,table,seq_col,sql", [
+    (jobs.sensor_stores_stream, "sensor_readings", "seq", streams.SENSOR_STORES_STREAM_SQL),
+    (jobs.hourly_visitors_stream, "behavior_log", "offset_id", streams.HOURLY_VISITORS_STREAM_SQL),
+    (jobs.text_scan_stream, "text_lines", "line_no", streams.TEXT_FILE_SCAN_STREAM_SQL),
+    (lambda *a, **k: jobs.sensor_window_stats(*a, **k, late=True), "sensor_readings", "seq",
+     streams.SENSOR_WINDOW_LATE_ROWS_SQL)], ids=["stores", "visitors", "text", "late rows"])
+def test_stream_any_cut(spark, sf001, run, table, seq_col, sql):
+    out = _run_in_two_goes(lambda f, r: run(spark, f, r, max_files_per_trigger=1), sf001, table, seq_col)
+    _check(out, sf001, sql)
