@@ -1,9 +1,9 @@
 """Running streams to completion, and per-batch versioned state.
 
-Streams here read folders of files (or a topic) and run with
-``trigger(availableNow=True)`` when replaying a recorded feed, so a run ends
-once everything available is processed; the same code runs continuously with
-a processing-time trigger.
+Streams here read folders of files (or a topic). By default a job ends once
+everything available is processed. With the session setting
+``spark.eventide.stream.every`` (``10 seconds``, say) it looks for new input that
+often and runs until its query is stopped; its output folders grow meanwhile.
 
 Jobs whose semantics need more than Spark's built-in per-batch watermark
 keep their own state in ``foreachBatch``: every batch ``N`` reads the state
@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+EVERY_CONF = "spark.eventide.stream.every"
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait for it to end, however long the input takes."""
-    query = writer.trigger(availableNow=True).start()
+    """Start ``writer`` and wait for its end: that of the available input, or a stop where the session sets an interval."""
+    every = SparkSession.active().conf.get(EVERY_CONF, None)
+    query = writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
     query.awaitTermination()
     err = query.exception()
     if err is not None:

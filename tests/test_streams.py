@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from eventide.plans import hot_items, orders, sensors, streams, text
 from eventide.streaming import jobs, ordered_streams
+from eventide.streaming.runner import EVERY_CONF
 from tests.helpers import duck, same_rows
 
 
@@ -177,3 +180,32 @@ def test_files_out_of_order_are_refused(spark, sf001):
 def test_stream_any_cut(spark, sf001, run, table, seq_col, sql):
     out = _run_in_two_goes(lambda f, r: run(spark, f, r, max_files_per_trigger=1), sf001, table, seq_col)
     _check(out, sf001, sql)
+
+
+def test_stream_runs_until_stopped(spark, sf001):
+    """Files that arrive while the job runs are taken in; it ends when its query is stopped."""
+    pieces = _split(sf001, "text_lines", "line_no", 2)
+    feed, root = tempfile.mkdtemp(prefix="eventide-feed-"), tempfile.mkdtemp(prefix="eventide-job-")
+    _feed(feed, pieces[:1], 0)
+
+    def wait_for_batch(n):
+        end = time.time() + 60
+        while not os.path.exists(os.path.join(root, "checkpoint", "commits", str(n))):
+            assert time.time() < end
+            time.sleep(0.2)
+
+    spark.conf.set(EVERY_CONF, "1 second")
+    try:
+        with ThreadPoolExecutor(1) as pool:
+            job = pool.submit(jobs.text_scan_stream, spark, feed, root)
+            try:
+                wait_for_batch(0)
+                _feed(feed, pieces[1:], 1)
+                wait_for_batch(1)
+                assert not job.done()
+            finally:
+                for query in spark.streams.active:
+                    query.stop()
+            _check(job.result(60), sf001, streams.TEXT_FILE_SCAN_STREAM_SQL)
+    finally:
+        spark.conf.unset(EVERY_CONF)
