@@ -47,7 +47,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every token in training sequences."""
+    """The tokens of all documents, with their places in training sequences."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 

@@ -4,7 +4,8 @@ Documents are tokenised once, where they lie. Those longer than a sequence are
 cut into full sequences and a rest. A histogram of piece lengths, a few hundred
 numbers whatever the corpus, goes to a cutting-stock program; its patterns come
 back as runs of slots, and the pieces of each length take their slots by rank.
-Only lengths and identifiers are shuffled, never tokens.
+Planning shuffles only lengths and identifiers; the tokens move once, to meet
+their places.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space before white space or the end belongs to a longer run, so such a text can't be split at its spaces.
 SPACE_RUN = re.compile(r" (?=\s|\Z)")
 CACHED_WORDS = 300_000
-PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
 class _Ids(dict):
@@ -72,21 +73,24 @@ def tokenizer(rank_file: str) -> Tokenizer:
 
 
 def token_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: doc_id, start, length, a checksum of the ids, and the document's tokens."""
+    """Pieces of at most ``capacity`` tokens: doc_id, start, length, a checksum of the ids, the document's tokens, the ids."""
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(rank_file).ids
         for batch in batches:
-            rows = []
+            rows, tokens = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encode(text or "") + end
+                tokens.append(ids)
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
             columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), ids],
+                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECE_SCHEMA)
 
@@ -112,25 +116,27 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     counts = pieces.groupBy("size", "slice").agg(F.count("*").alias("n"))
     before = Window.partitionBy("size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("size", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("size", "slice").orderBy("doc_id", "start", "length", "ids_crc32")
+    inside = Window.partitionBy("size", "slice").orderBy("doc_id", "start", "length", "ids_crc32", "piece_id")
     numbered = pieces.withColumn("inside", F.row_number().over(inside) - 1)
     return numbered.join(counts, ["size", "slice"]).withColumn("rank", F.col("before") + F.col("inside")).drop(
         "slice", "before", "inside")
 
 
 def pack_documents(docs: DataFrame, rank_file: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
-    """Place every token of ``docs`` (doc_id, text) in sequences of at most ``capacity`` tokens.
+    """Pack the tokens of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     A document is its ids followed by ``end_id``; a null or empty text is
     ``end_id`` alone. Returns one row per piece: doc_id, start (the document's
-    tokens before it), length, ids_crc32 (of its ids as little-endian 32-bit
-    numbers), doc_tokens, sequence_id and offset (its place there; sequences
-    fill without gaps from 0). ``capacity`` is a multiple of 16. Other columns
+    tokens before it), length, doc_tokens, sequence_id, offset (its place there;
+    sequences fill without gaps from 0) and ids (its tokens). A sequence is the
+    ids of its pieces by offset. ``capacity`` is a multiple of 16. Other columns
     are ignored; an empty table gives no sequences.
     """
     spark = docs.sparkSession
-    pieces = materialize(token_pieces(docs, rank_file, end_id, capacity), "token_pieces")
-    pieces = pieces.withColumn("size", F.ceil(F.col("length") / STEP).cast("int"))
+    # Documents may share an identifier or have none, so pieces are numbered; the stored table keeps the numbers.
+    tokens = materialize(token_pieces(docs, rank_file, end_id, capacity).withColumn(
+        "piece_id", F.monotonically_increasing_id()), "token_pieces")
+    pieces = tokens.drop("ids").withColumn("size", F.ceil(F.col("length") / STEP).cast("int"))
     # Bounded by the capacity: one row per size.
     sizes = sorted((row["size"], row["count"]) for row in pieces.groupBy("size").count().collect())
     sizes = np.array(sizes, np.int64).reshape(-1, 2)
@@ -141,5 +147,7 @@ def pack_documents(docs: DataFrame, rank_file: str, end_id: int = 1, capacity: i
         F.col("first_rank"), F.col("last_rank")))
     placed = placed.withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
     before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    places = placed.select("piece_id", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    # Hashing the places, a few bytes a piece, spares sorting the tokens.
+    return tokens.join(places.hint("shuffle_hash"), "piece_id").select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")

@@ -60,8 +60,10 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2048."""
-    return packing.pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    """The place of every document's tokens in sequences of 2048, and a checksum of the tokens."""
+    packed = packing.pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed.select("doc_id", "start", "length", piece_codec.ids_checksum("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
 
 
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from eventide.llm import (chat_format, exact_dedup, line_dedup, near_dedup, packing, quality_classifier, quality_rules,
-                          sharding, substring_dedup)
+                          queries, sharding, substring_dedup)
 
 PICK = random.Random(5)
 WORDS = [f"w{i}" for i in range(60)]
@@ -135,7 +135,7 @@ def test_packing_places_every_token_once(spark):
         for r in sorted(pieces[doc], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
             at += r["length"]
-            assert r["ids_crc32"] == zlib.crc32(np.array(ids[r["start"]:at], "<u4").tobytes())
+            assert r["ids"] == ids[r["start"]:at]
         assert at == len(ids)
     for places in sequences.values():
         at = 0
@@ -145,6 +145,20 @@ def test_packing_places_every_token_once(spark):
         assert at <= 256
 
 
+def test_packing_keeps_the_tokens_of_rows_that_share_an_identifier(spark, tmp_path):
+    texts = [(1, "one text"), (1, "another text here"), (None, "no identifier"), (None, "none here either"), (2, "w " * 3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encode = packing.Tokenizer(ranks).encode
+    want = [(doc, at, ids[at:at + 2048]) for doc, text in texts for ids in [[*encode(text), 1]] for at in range(0, len(ids), 2048)]
+    got = [(r["doc_id"], r["start"], r["ids"]) for r in packing.pack_documents(docs, ranks).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    digests = [(r["doc_id"], r["start"], r["ids_crc32"]) for r in queries.packed_documents(spark, str(tmp_path)).collect()]
+    assert sorted(digests, key=str) == sorted(
+        ((doc, at, zlib.crc32(np.array(ids, "<u4").tobytes())) for doc, at, ids in want), key=str)
+
+
 def test_shards_keep_the_limit(spark):
     rows = [(i, "x" * PICK.randint(0, 400)) for i in range(500)] + [(7777, "y" * 9000), (8888, None)]
     got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5000).collect()
