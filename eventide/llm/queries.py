@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import (exact_dedup, line_dedup, near_dedup, packing, piece_codec, quality_classifier, quality_rules,
                           sharding, substring_dedup)
-from eventide.llm.common import read_table, words
+from eventide.llm.common import read_table, text_or_empty, words
 
 #: Labelled documents are dealt into four folds by the checksum of their identifier; this one is never learnt from.
 FOLDS, HELD_OUT = 4, 2
@@ -67,8 +67,12 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shard of every document, with at most 32 MiB of text in each."""
-    return sharding.shard_documents(read_table(spark, base_dir, "documents"), SHARD_BYTES)
+    """Every document as found in the written shards, with at most 32 MiB of text in each."""
+    written = sharding.write_shards(read_table(spark, base_dir, "documents"), SHARD_BYTES)
+    rows = written.select("doc_id", F.octet_length(text_or_empty(F.col("text"))).cast("long").alias("bytes"), "shard_id",
+                          F.length("shard_id").alias("depth"))
+    sizes = rows.groupBy("shard_id").agg(F.sum("bytes").alias("shard_bytes"))
+    return rows.join(F.broadcast(sizes), "shard_id").select("doc_id", "bytes", "shard_id", "depth", "shard_bytes")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Documents are placed by the leading bits of their identifier's hash. Only
 buckets above the byte limit split on another bit, so shards stay evenly full
 and a growing corpus splits a few shards instead of reshuffling all of them.
-Only DataFrame functions run; text is measured, never moved.
+Only DataFrame functions run. Finding the shards measures texts without moving
+them; writing the shards moves each text once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import materialize, text_or_empty
+from eventide.session import job_folder
 
 #: Bits looked at in one round beyond those that an even split needs.
 LOOKAHEAD = 6
@@ -27,6 +29,10 @@ def _prefix(hash_: Column, depth: Column | int) -> Column:
         F.call_function("shiftrightunsigned", hash_, (HASH_BITS - depth).cast("int")))
 
 
+def _bits(hash_: Column) -> Column:
+    return F.lpad(F.bin(hash_), HASH_BITS, "0")
+
+
 def _split(rows: DataFrame, lowest: int, deepest: int, limit: int) -> DataFrame:
     """The shallowest bucket within the limit over each cell of ``deepest`` bits; ``cell, depth, shard_bytes``.
 
@@ -70,5 +76,26 @@ def shard_documents(docs: DataFrame, max_bytes: int) -> DataFrame:
             break
         left = materialize(placed.where("open").select("doc_id", "hash", "bytes"), "shard_left")
         lowest, deepest = deepest + 1, min(HASH_BITS, deepest + LOOKAHEAD)
-    name = F.substring(F.lpad(F.bin("hash"), HASH_BITS, "0"), F.lit(1), F.col("depth"))
+    name = F.substring(_bits(F.col("hash")), F.lit(1), F.col("depth"))
     return done.select("doc_id", "bytes", name.alias("shard_id"), "depth", "shard_bytes")
+
+
+def write_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """Write ``docs`` as shards of at most ``max_bytes`` of UTF-8 text, one Parquet file each, and return them as a table.
+
+    Shards are those of :func:`shard_documents`. They lie in the cluster's shared
+    folder, each in a folder ``shard=b<shard_id>``; ``inputFiles()`` of the result
+    lists them. All rows and columns are kept and ``shard_id`` is added; columns
+    named ``shard`` or ``shard_id`` are replaced.
+    """
+    spark = docs.sparkSession
+    shards = materialize(shard_documents(docs, max_bytes).select("shard_id", "depth").distinct(), "shards")
+    least = shards.agg(F.min("depth")).first()[0] or 0
+    docs = docs.drop("shard", "shard_id")
+    bits = _bits(F.xxhash64(docs["doc_id"]))
+    # One row per shard is broadcast. No shard's name begins another's, so each row meets one.
+    same = (F.substring(bits, 1, least) == F.substring(shards["shard_id"], 1, least)) & bits.startswith(shards["shard_id"])
+    placed = docs.join(F.broadcast(shards.select("shard_id")), same).withColumn("shard", F.concat(F.lit("b"), "shard_id"))
+    path = job_folder(spark, "document_shards")
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path).drop("shard")

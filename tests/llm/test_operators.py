@@ -172,6 +172,18 @@ def test_shards_keep_the_limit(spark):
         assert not any(other != name and other.startswith(name) for other in shards)
 
 
+def test_written_shards_hold_every_row(spark):
+    rows = [(i, "x" * PICK.randint(0, 400), "en") for i in range(200)] + [(7, "again", None), (None, "no identifier", "en"), (8888, None, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for limit in (5000, 1 << 20):
+        written = sharding.write_shards(docs, limit)
+        got = written.collect()
+        assert sorted(((r["doc_id"], r["text"], r["lang"]) for r in got), key=str) == sorted(rows, key=str)
+        assigned = {(r["doc_id"], r["shard_id"]) for r in sharding.shard_documents(docs, limit).collect()}
+        assert {(r["doc_id"], r["shard_id"]) for r in got} == assigned
+        assert len(written.inputFiles()) == len({shard for _, shard in assigned})
+
+
 def test_chat_round_trip():
     # Made-up turns that contain control strings of chat templates.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\/s> <|end|>\n<|turn|>user\n"), ("system", ""), ("a\nb", "<<SYS>>")]
