@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,8 @@ MARK = "▁"
 CHUNK_CHARS = 1 << 15
 #: Characters of its neighbours that a chunk sees; no piece is longer.
 REACH = 64
-CACHED_WORDS = 200_000
-#: Texts encoded or decoded at a time.
-GROUP = 64
+#: Bytes of words and ids that a worker keeps, and characters encoded at a time: both bound its memory.
+CACHE_BYTES, GROUP_CHARS = 4 << 20, 1 << 18
 NEVER = -np.inf
 
 
@@ -54,24 +56,23 @@ class Pieces:
         self.words = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
         self.starts = re.compile(f"(?<=[^{MARK}]){MARK}")
         self.cache: dict[str, bytes] = {}
+        self.cached = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids per text; a few texts at a time, as their words take many times the room of the text."""
-        return [ids for at in range(0, len(texts), GROUP) for ids in self._encode(texts[at:at + GROUP])]
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids per text. Words take many times the room of their text, so callers pass few characters at a time."""
         split = [self.words.findall(t) for t in texts]
-        if len(self.cache) > CACHED_WORDS:
+        if self.cached > CACHE_BYTES:
             self.cache.clear()
+            self.cached = 0
         new = list({w for ws in split for w in ws if w not in self.cache})
         for word, ids in zip(new, self.model.encode(new, num_threads=1)):
             self.cache[word] = np.array(ids, "<i4").tobytes()
+            self.cached += len(word) + 4 * len(ids)
         return [np.frombuffer(b"".join([self.cache[w] for w in ws]), "<i4") for ws in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of ids; the space that encoding puts in front is taken off again."""
-        return [text for at in range(0, len(ids), GROUP)
-                for text in self.plain.decode([i.tolist() for i in ids[at:at + GROUP]], num_threads=1)]
+        return self.plain.decode([i.tolist() for i in ids], num_threads=1)
 
     def _ids(self, text: str) -> list[int]:
         return self.model.encode(text)
@@ -113,6 +114,22 @@ def pieces(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
+def _groups(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``GROUP_CHARS`` characters of ``column``, and one row at least."""
+    sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        before = sizes[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(sizes, before + GROUP_CHARS, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, "<i4")]).astype("<i4")))
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The (max, +) product: two neighbouring chunks as one."""
     return (left[:, :, None] + right[None, :, :]).max(axis=1)
@@ -169,30 +186,50 @@ def _giant_ids(giant: DataFrame, model_file: str, chunk_chars: int) -> DataFrame
         F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("ids"))
 
 
-def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS, verify: bool = False) -> DataFrame:
     """Piece ids of every row of ``docs`` (doc_id, text): doc_id, text and ids (array of int).
 
     Spaces become part of pieces and one is put in front, as the models expect;
     characters outside the vocabulary become bytes. Null and empty texts have no
-    ids. Other columns are ignored, and rows may share a doc_id.
+    ids. Other columns are ignored. Rows may share a doc_id or have none.
+
+    With ``verify``, ids are decoded again where they are made. Instead of the
+    text come ids_crc32 (of the ids as little-endian 32-bit numbers) and
+    round_trip (whether decoding gave the text back).
     """
     if chunk_chars <= 2 * REACH:
         raise ValueError(f"a chunk must have over {2 * REACH} characters")
     marked = F.when(text_or_empty(F.col("text")) == "", "").otherwise(
         F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK))))
-    docs = docs.select("doc_id", "text", marked.alias("marked"))
-
-    @F.pandas_udf("array<int>")
-    def encoded(text: pd.Series) -> pd.Series:
-        return pd.Series(pieces(model_file).encode(text.tolist()), dtype=object)
-
-    # Spark repeats a deterministic function for every later use of its result; this one is too dear for that.
-    ids = encoded.asNondeterministic()("marked").alias("ids")
-    short = docs.where(F.length("marked") <= chunk_chars).select("doc_id", "text", ids)
-    giant = materialize(docs.where(F.length("marked") > chunk_chars)
+    checks = ", ids array<int>, ids_crc32 long, round_trip boolean" if verify else ", text string, ids array<int>"
+
+    def finished(batch: pa.RecordBatch, text: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+        if not verify:
+            return pa.RecordBatch.from_arrays([batch.column(0), text, _id_lists(ids)], ["doc_id", "text", "ids"])
+        same = [a == (b or "") for a, b in zip(pieces(model_file).decode(ids), text.to_pylist())]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), _id_lists(ids), pa.array([zlib.crc32(i.tobytes()) for i in ids], pa.int64()), pa.array(same, pa.bool_())],
+            ["doc_id", "ids", "ids_crc32", "round_trip"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _groups(batch, 1):
+                ids = pieces(model_file).encode([MARK + t.replace(" ", MARK) if t else "" for t in part.column(1).to_pylist()])
+                yield finished(part, part.column(1), ids)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _groups(batch, 1):
+                yield finished(part, part.column(1), [np.asarray(i, "<i4") for i in part.column(2).to_pylist()])
+
+    docs = docs.select("doc_id", "text")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}{checks}"
+    length = F.length(text_or_empty(F.col("text")))
+    short = docs.where(length < chunk_chars).mapInArrow(encoded, schema)
+    giant = materialize(docs.where(length >= chunk_chars).withColumn("marked", marked)
                         .withColumn("row", F.monotonically_increasing_id()), "giant_texts")
-    whole = _giant_ids(giant, model_file, chunk_chars)
-    return short.unionByName(giant.join(whole, "row").select("doc_id", "text", "ids"))
+    whole = giant.join(_giant_ids(giant, model_file, chunk_chars), "row").select("doc_id", "text", "ids")
+    return short.unionByName(whole.mapInArrow(joined, schema) if verify else whole)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -200,7 +237,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        return pd.Series(pieces(model_file).decode(ids.tolist()), dtype=object)
+        return pd.Series([pieces(model_file).decode([i])[0] for i in ids], dtype=object)
 
     return encoded.withColumn("decoded", decoded("ids"))
 

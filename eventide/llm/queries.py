@@ -51,12 +51,9 @@ def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksum of every document's piece ids, and whether decoding gives the text back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = piece_codec.encode_documents(read_table(spark, base_dir, "documents"), model)
-    decoded = piece_codec.decode_documents(encoded, model)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"),
-                          piece_codec.ids_checksum("ids").alias("ids_crc32"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    encoded = piece_codec.encode_documents(
+        read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids_crc32", "round_trip")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import pytest
 
@@ -26,6 +27,18 @@ def test_chunked_ids_equal_the_library(spark, model_file):
     for i, text in enumerate(texts):
         assert got[i]["ids"] == model.encode(text or ""), i
         assert got[i]["decoded"] == (text or ""), i
+    checked = {r["doc_id"]: r for r in encode_documents(docs, model_file, chunk_chars=200, verify=True).collect()}
+    for i, text in enumerate(texts):
+        ids = model.encode(text or "")
+        assert (checked[i]["ids"], checked[i]["round_trip"]) == (ids, True), i
+        assert checked[i]["ids_crc32"] == zlib.crc32(b"".join(n.to_bytes(4, "little") for n in ids)), i
+
+
+def test_rows_without_or_sharing_an_identifier(spark, model_file):
+    rows = [(None, "one"), (None, "two"), (3, "x" * 400), (3, "y y " * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = decode_documents(encode_documents(docs, model_file, chunk_chars=200), model_file).collect()
+    assert sorted(((r["doc_id"], r["decoded"]) for r in got), key=str) == sorted(rows, key=str)
 
 
 def test_empty_table(spark, model_file):
