@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import SPACES, ascii_lower, materialize, text_or_empty
+from eventide.llm.common import SPACES, ascii_lower, id_order, materialize, text_hash, text_or_empty
 
 #: Lines of one bitmap word.
 WORD_BITS = 64
+#: What tells documents apart.
+DOCUMENT = ["doc_id", "text_hash"]
 
 
 def text_lines(text: Column) -> Column:
@@ -23,54 +25,57 @@ def text_lines(text: Column) -> Column:
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """One row per non-blank line: doc_id, pos, and a 128-bit key of the stripped, A-Z lower-cased line."""
-    lines = docs.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("pos", "line"))
+    """One row per non-blank line: its document, pos, and a 128-bit key of the stripped, A-Z lower-cased line."""
+    lines = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                        F.posexplode(text_lines(F.col("text"))).alias("pos", "line"))
     key = F.btrim(ascii_lower(F.col("line")), F.lit(SPACES))
-    return (lines.select("doc_id", "pos", key.alias("key")).where(F.col("key") != "")
-            .select("doc_id", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(7), "key").alias("h2")))
+    return (lines.select(*DOCUMENT, "pos", key.alias("key")).where(F.col("key") != "")
+            .select(*DOCUMENT, "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(7), "key").alias("h2")))
 
 
 def repeated_lines(keys: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
-    """Occurrences (doc_id, pos) to drop: those of keys found in ``min_docs`` documents or more.
+    """Occurrences (document, pos) to drop: those of keys found in ``min_docs`` documents or more.
 
     A key on every page would fill one sorted run, so each key is cut into
     slices by document. The slices of ordinary keys stay neighbours in the range
     partitioning; those of a frequent key spread over tasks. Every slice
-    streams to its number of documents and first occurrence, and these few
-    figures are merged per key.
+    streams to its number of documents and first occurrence. Only these few
+    figures meet per key, and they go back to the lines slice by slice.
     """
     slices = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = keys.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int"))
+    keys = keys.withColumn("slice", F.pmod(F.xxhash64(*DOCUMENT), F.lit(slices)).cast("int"))
     parts = keys.repartitionByRange(slices, "h1", "h2", "slice")
-    run = Window.partitionBy("h1", "h2", "slice").orderBy("doc_id", "pos")
+    run = Window.partitionBy("h1", "h2", "slice").orderBy(id_order(), "text_hash", "pos")
     # The first row of each document in a run is found by looking one row back.
-    new_doc = F.lag("doc_id").over(run)
-    firsts = (parts.withColumn("before", new_doc)
-              .where(F.col("before").isNull() | (F.col("before") != F.col("doc_id"))))
-    found = firsts.groupBy("h1", "h2").agg(
-        F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"), F.min_by("pos", "doc_id").alias("first_pos"))
-    found = found.where(F.col("docs") >= min_docs).drop("docs")
-    hit = keys.join(found, ["h1", "h2"])
+    firsts = parts.withColumns({"doc_before": F.lag("doc_id").over(run), "hash_before": F.lag("text_hash").over(run)}).where(
+        F.col("hash_before").isNull() | (F.col("hash_before") != F.col("text_hash"))
+        | ~F.col("doc_before").eqNullSafe(F.col("doc_id")))
+    place = F.struct(id_order().alias("order"), "text_hash", "pos")
+    whole = Window.partitionBy("h1", "h2")
+    found = firsts.groupBy("h1", "h2", "slice").agg(F.count("*").alias("docs"), *([F.min(place).alias("first")] if keep_first else []))
+    found = found.withColumns({"docs": F.sum("docs").over(whole)} | ({"first": F.min("first").over(whole)} if keep_first else {}))
+    hit = keys.join(found.where(F.col("docs") >= min_docs).drop("docs"), ["h1", "h2", "slice"])
     if keep_first:
-        hit = hit.where((F.col("doc_id") != F.col("first_doc")) | (F.col("pos") != F.col("first_pos")))
-    return hit.select("doc_id", "pos")
+        hit = hit.where(place != F.col("first"))
+    return hit.select(*DOCUMENT, "pos")
 
 
 def keep_bitmaps(dropped: DataFrame) -> DataFrame:
     """Per document a map from word number to 64 keep bits; words without a dropped line are left out."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % WORD_BITS)
-    word = dropped.distinct().groupBy("doc_id", F.floor(F.col("pos") / WORD_BITS).cast("int").alias("word")).agg(
+    word = dropped.distinct().groupBy(*DOCUMENT, F.floor(F.col("pos") / WORD_BITS).cast("int").alias("word")).agg(
         F.bitwise_not(F.bit_or(bit)).alias("bits"))
-    return word.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep_bits"))
+    return word.groupBy(*DOCUMENT).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep_bits"))
 
 
 def line_dedup(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
-    """Keep bitmaps (doc_id, keep_bits) of the documents that lose lines.
+    """Keep bitmaps (doc_id, text_hash, keep_bits) of the documents that lose lines.
 
     A line counts once per document. With ``keep_first`` the first occurrence
     (smallest doc_id, then position) stays. Blank lines always stay. Rows that
-    share a doc_id count as one document and share a bitmap. Other columns of
-    ``docs`` are ignored; an empty table gives an empty result.
+    share a doc_id, or have none, are documents of their own unless their texts
+    are equal too. Other columns of ``docs`` are ignored; an empty table gives
+    an empty result.
     """
     keys = materialize(line_keys(docs.select("doc_id", "text")), "line_keys")
     return keep_bitmaps(repeated_lines(keys, min_docs, keep_first))
@@ -78,8 +83,8 @@ def line_dedup(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) ->
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` with the kept text in ``text``, and the struct ``line_counts`` (n_lines, n_dropped)."""
-    hit = bitmaps.select(F.col("doc_id").alias("_bitmap_doc"), F.col("keep_bits").alias("_keep_bits"))
-    df = docs.join(hit, docs["doc_id"] == F.col("_bitmap_doc"), "left")
+    hit = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("keep_bits").alias("_keep_bits"))
+    df = docs.join(hit, docs["doc_id"].eqNullSafe(F.col("_doc")) & (text_hash(docs["text"]) == F.col("_hash")), "left")
     df = df.withColumn("_lines", text_lines(docs["text"]))
     bits = F.col("_keep_bits")
     kept = F.filter("_lines", lambda _, i: (

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import materialize
+from eventide.llm.common import id_order, materialize, text_hash
 from eventide.llm.components import connected_components
 
 MAX_BITS = 3
@@ -49,13 +49,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint of every row."""
+    """doc_id, text_hash and fingerprint of every row."""
 
     @F.pandas_udf("long")
     def simhash(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in text], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), simhash("text").alias("fingerprint"))
 
 
 def _remainder(word: int) -> int:
@@ -144,7 +144,6 @@ def _forest(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.
 
 def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Verified links among fingerprints with one key; rows arrive sorted by key."""
-    keys, prints = np.empty(0, np.int64), np.empty(0, np.uint64)
 
     def linked(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
@@ -157,38 +156,51 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
         u, v = (np.concatenate(x).view(np.int64) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 2
         return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        keys = np.concatenate([keys, batch.column(0).to_numpy()])
-        prints = np.concatenate([prints, batch.column(1).to_numpy().view(np.uint64)])
-        if not len(keys) or keys[0] == keys[-1]:
+        if not batch.num_rows:
             continue
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)))
+        if held[0][0][0] == held[-1][0][-1]:  # one key so far: its parts are joined when it ends
+            continue
+        keys, prints = (np.concatenate(x) for x in zip(*held))
         last = np.searchsorted(keys, keys[-1])
         yield linked(keys[:last], prints[:last])
-        keys, prints = keys[last:], prints[last:]
-    yield linked(keys, prints)
+        held = [(keys[last:], prints[last:])]
+    if held:
+        yield linked(*(np.concatenate(x) for x in zip(*held)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups of documents whose fingerprints are linked, directly or through others.
 
-    Returns doc_id, fingerprint (long) and component_id, the smallest doc_id
-    of the group, for every row of ``docs`` (doc_id, text; other columns are
-    ignored). Texts without a word, null ones too, have fingerprint 0. Equal
-    fingerprints are compared once, however many documents carry them.
-    ``max_bits`` may be at most 3.
+    Returns doc_id, text_hash, fingerprint (long), component_id, the smallest
+    doc_id of the group, and is_first for every row of ``docs`` (doc_id, text;
+    other columns are ignored). Texts without a word, null ones too, have
+    fingerprint 0. Equal fingerprints are compared once, however many documents
+    carry them. ``max_bits`` may be at most 3.
+
+    ``is_first`` marks the row that the group is named after. Rows without a
+    doc_id name a group only if it has no others; its component_id is then null.
+    Rows equal in both doc_id and text are marked alike.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"fingerprints are matched within 0 to {MAX_BITS} bits, not {max_bits}")
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    first = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "fingerprint_groups")
+    # The first row of a group: its values are picked by one order and so come from one row.
+    named = lambda rows, by: rows.groupBy(by).agg(F.min("order").alias("order"), F.min_by("first_doc", "order").alias(
+        "first_doc"), F.min_by("first_hash", "order").alias("first_hash"))
+    first = materialize(named(prints.select("fingerprint", F.col("doc_id").alias("first_doc"), F.col("text_hash").alias(
+        "first_hash"), id_order().alias("order")), "fingerprint"), "fingerprint_groups")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = first.select("fingerprint").repartition(parts).mapInArrow(_emit_keys, "key long, fingerprint long")
     links = keyed.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _links(batches, max_bits), "u long, v long")
     roots = connected_components(links)
     rooted = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root"))
+        *first.columns, F.coalesce("root", "fingerprint").alias("root"))
     rooted = materialize(rooted, "fingerprint_roots")
-    named = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.select("fingerprint", "root").join(named(rooted, "root"), "root")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("text_hash") == F.col("first_hash"))
+    return prints.join(groups, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", F.col("first_doc").alias("component_id"), is_first.alias("is_first"))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import SPACES, materialize, text_or_empty, words
+from eventide.llm.common import SPACES, materialize, text_hash, text_or_empty, words
 
 WINDOW = 5
 FEATURES = ["x0", "x1", "x2", "x3", "x4"]
@@ -135,16 +135,19 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
     """Judge every document of ``docs`` (doc_id, text, lang, source; other columns are ignored).
 
     Returns one row per input row: doc_id, the counts, ``base_failed`` (too
-    short or too repetitive), ``distance2`` (squared Mahalanobis distance) and
-    ``kept``. A null text counts as empty and fails the base rules. Null
+    short or too repetitive), ``distance2`` (squared Mahalanobis distance),
+    ``kept``, and what the verdict depends on: lang, source and text_hash. Rows
+    may share a doc_id or have none; each is judged by itself. A null text counts as empty and fails the base rules. Null
     languages and sources form groups of their own; small groups lean on an
     assumed spread. An empty table gives an empty result.
     """
-    stats = text_statistics(docs, ["doc_id", "lang", "source"])
+    docs = docs.select("doc_id", "lang", "source", "text", text_hash(F.col("text")).alias("text_hash"))
+    stats = text_statistics(docs, ["doc_id", "lang", "source", "text_hash"])
     stats = stats.select("*", *[x.alias(name) for x, name in zip(_features(), FEATURES)])
     stats = materialize(stats, "quality_statistics")
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return _with_distance(stats, _estimates(stats)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), "distance2", (~failed & (F.col("distance2") <= CUTOFF)).alias("kept"))
+        failed.alias("base_failed"), "distance2", (~failed & (F.col("distance2") <= CUTOFF)).alias("kept"),
+        "lang", "source", "text_hash")

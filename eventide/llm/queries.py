@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (exact_dedup, line_dedup, near_dedup, packing, piece_codec, quality_classifier, quality_rules,
-                          sharding, substring_dedup)
+                          sharding, substring_dedup, vector_codes)
 from eventide.llm.common import read_table, text_or_empty, words
 
 #: Labelled documents are dealt into four folds by the checksum of their identifier; this one is never learnt from.
@@ -69,7 +69,7 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = written.select("doc_id", F.octet_length(text_or_empty(F.col("text"))).cast("long").alias("bytes"), "shard_id",
                           F.length("shard_id").alias("depth"))
     sizes = rows.groupBy("shard_id").agg(F.sum("bytes").alias("shard_bytes"))
-    return rows.join(F.broadcast(sizes), "shard_id").select("doc_id", "bytes", "shard_id", "depth", "shard_bytes")
+    return rows.join(sizes, "shard_id").select("doc_id", "bytes", "shard_id", "depth", "shard_bytes")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,3 +85,11 @@ def documents_without_common_lines(spark: SparkSession, base_dir: str) -> DataFr
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     kept = line_dedup.apply_bitmaps(docs, line_dedup.line_dedup(docs, min_docs=10))
     return kept.select("doc_id", "line_counts.n_lines", "line_counts.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of every embedding, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, base_dir, "embeddings"))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return codes.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+                        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))

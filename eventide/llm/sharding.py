@@ -20,6 +20,8 @@ from eventide.session import job_folder
 #: Bits looked at in one round beyond those that an even split needs.
 LOOKAHEAD = 6
 HASH_BITS = 64
+#: Leading bits that place a shard among the write tasks.
+PLACE_BITS = 30
 
 
 def _prefix(hash_: Column, depth: Column | int) -> Column:
@@ -93,9 +95,13 @@ def write_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     least = shards.agg(F.min("depth")).first()[0] or 0
     docs = docs.drop("shard", "shard_id")
     bits = _bits(F.xxhash64(docs["doc_id"]))
-    # One row per shard is broadcast. No shard's name begins another's, so each row meets one.
+    # No shard's name begins another's, so each row meets one.
     same = (F.substring(bits, 1, least) == F.substring(shards["shard_id"], 1, least)) & bits.startswith(shards["shard_id"])
-    placed = docs.join(F.broadcast(shards.select("shard_id")), same).withColumn("shard", F.concat(F.lit("b"), "shard_id"))
+    placed = docs.join(shards.select("shard_id"), same).withColumn("shard", F.concat(F.lit("b"), "shard_id"))
     path = job_folder(spark, "document_shards")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    # As many partitions as shards, dealt by the shard's place among all hashes: a task writes about one shard.
+    count = max(1, shards.count())
+    start = F.conv(F.rpad(F.substring("shard_id", 1, PLACE_BITS), PLACE_BITS, "0"), 2, 10).cast("long")
+    task = F.floor(start * count / (1 << PLACE_BITS)).cast("int")
+    placed.repartitionById(count, task).write.partitionBy("shard").parquet(path)
     return spark.read.schema(placed.schema).parquet(path).drop("shard")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import materialize
+from eventide.llm.common import id_order, materialize, text_hash
 
 #: Words of a landmark; half a window at most.
 LANDMARK = 8
@@ -195,27 +195,33 @@ def repeated_substrings(docs: DataFrame, window_words: int = 20, cell_bits: int
     Returns one row per input row: its columns and the struct ``repeats`` with
     n_words, n_removed and kept_text, which keeps the spacing after each word left.
     Windows are judged on the input, not on what is left. Null texts have no
-    words. Rows that share a doc_id are judged as one document whose first
-    occurrences all stay.
+    words. Rows that share a doc_id, or have none, are documents of their own:
+    of those with one doc_id, any may count as the earlier one, and rows without
+    come after all others. Rows equal in both doc_id and text get one result.
     """
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_cells(docs.select("text"), window_words, cell_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for row, text in enumerate(batch.column(2).to_pylist()):
                 windows = _Windows(text, window_words)
                 at = np.flatnonzero(_may_repeat(windows, sketch.value, cell_bits)) if windows.n else []
                 if len(at):
                     a, b, first = _first_in_text(windows, at)
+                    same_doc = pa.array(np.full(first.sum(), row))
                     yield pa.RecordBatch.from_arrays([
                         pa.array(a[first].view(np.int64)), pa.array(b[first].view(np.int64)),
-                        pa.array(np.full(first.sum(), doc)), pa.array(at[first])], ["a", "b", "doc_id", "start"])
+                        batch.column(0).take(same_doc), batch.column(1).take(same_doc), pa.array(at[first])],
+                        ["a", "b", "doc_id", "text_hash", "start"])
 
-    found = docs.select("doc_id", "text").mapInArrow(suspects, "a long, b long, doc_id long, start long")
-    # A document has one row per window here, so the smallest document settles the start too.
-    firsts = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc"), F.min_by("start", "doc_id").alias("start"))
-    own = materialize(firsts.groupBy("first_doc").agg(F.collect_list("start").alias("own_starts")), "first_windows")
+    hashed = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text")
+    found = hashed.mapInArrow(suspects, "a long, b long, doc_id long, text_hash long, start long")
+    # A document has one row per window here, so the first document settles the start too. The three values
+    # are picked by one order and so come from one row.
+    firsts = found.withColumn("order", id_order()).groupBy("a", "b").agg(
+        *[F.min_by(c, "order").alias(name) for c, name in (("doc_id", "first_doc"), ("text_hash", "first_hash"), ("start", "start"))])
+    own = materialize(firsts.groupBy("first_doc", "first_hash").agg(F.collect_list("start").alias("own_starts")), "first_windows")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def removed(text: pd.Series, own_starts: pd.Series) -> pd.DataFrame:
@@ -233,5 +239,5 @@ def repeated_substrings(docs: DataFrame, window_words: int = 20, cell_bits: int
             rows.append((n, n_removed, kept))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    joined = docs.join(own, docs["doc_id"] == own["first_doc"], "left")
+    joined = docs.join(own, docs["doc_id"].eqNullSafe(own["first_doc"]) & (text_hash(docs["text"]) == own["first_hash"]), "left")
     return joined.select(*[docs[c] for c in docs.columns], removed(docs["text"], own["own_starts"]).alias("repeats"))
