@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import line_dedup, near_dedup, packing, quality_rules, substring_dedup
-from eventide.llm.common import materialize, read_table
+from eventide.llm.common import materialize, read_table, same_rows, text_hash
 from eventide.llm.queries import tokenizer_file
 
 
@@ -22,32 +22,43 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
+def _rows_of(docs: DataFrame, chosen: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``docs`` found in ``chosen`` by ``columns``, which may be null, and the text's hash."""
+    hashed = docs.withColumn("text_hash", text_hash(docs["text"]))
+    return hashed.join(chosen, same_rows(hashed, chosen, [*columns, "text_hash"]), "left_semi")
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Of rows sharing a doc_id, all stay if one passes."""
-    kept = quality_rules.quality_rules(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Documents that pass the quality rules. Rows may share a doc_id or have none: each is judged by itself."""
+    keys = ["doc_id", "lang", "source"]
+    kept = quality_rules.quality_rules(docs).where("kept").select(*keys, "text_hash")
+    return _rows_of(docs, kept, keys).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them have."""
+    """All documents, without the lines that ten or more of them have. Rows may share a doc_id or have none."""
     return _with_text(line_dedup.apply_bitmaps(docs, line_dedup.line_dedup(docs, min_docs=10)), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
+    """The first document of each near-duplicate group; rows without a doc_id come last. One row of each group stays."""
     groups = near_dedup.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    first = materialize(groups.where("is_first").groupBy("doc_id", "text_hash").count(), "first_documents")
+    kept = _rows_of(docs, first.where("count = 1"), ["doc_id"])
+    repeated = first.where("count > 1")
+    if not repeated.isEmpty():  # rows that repeat both doc_id and text
+        kept = kept.unionByName(_rows_of(docs, repeated, ["doc_id"]).dropDuplicates(["doc_id", "text_hash"]))
+    return kept.select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 20 words or more that occurred earlier."""
+    """All documents, without passages of 20 words or more that occurred earlier. Rows may share a doc_id or have none."""
     judged = substring_dedup.repeated_substrings(docs, window_words=20)
     return _with_text(judged.withColumn("text", F.col("repeats.kept_text")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The tokens of all documents, with their places in training sequences."""
+    """The tokens of all documents, those without a doc_id included, with their places in training sequences."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
