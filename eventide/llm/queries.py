@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (exact_dedup, line_dedup, near_dedup, packing, piece_codec, quality_classifier, quality_rules,
-                          sharding, substring_dedup, vector_codes)
+                          sharding, substring_dedup, toxicity, vector_codes)
 from eventide.llm.common import read_table, text_or_empty, words
 
 #: Labelled documents are dealt into four folds by the checksum of their identifier; this one is never learnt from.
 FOLDS, HELD_OUT = 4, 2
+TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
 SHARD_BYTES = 32 << 20
 
 
@@ -41,14 +42,26 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the folds that are not held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT
+    held_out = _in_fold(FOLDS, HELD_OUT)
     labels = read_table(spark, base_dir, "labels").where(~held_out)
     scores = quality_classifier.quality_scores(read_table(spark, base_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the folds that are not held out."""
+    held_out = _in_fold(TOXICITY_FOLDS, TOXICITY_HELD_OUT)
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    scores = toxicity.toxicity_scores(read_table(spark, base_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksum of every document's piece ids, and whether decoding gives the text back."""
     encoded = piece_codec.encode_documents(
