@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,8 +32,8 @@ MARK = "▁"
 CHUNK_CHARS = 1 << 15
 #: Characters of its neighbours that a chunk sees; no piece is longer.
 REACH = 64
-#: Bytes of words and ids that a worker keeps, and characters encoded at a time: both bound its memory.
-CACHE_BYTES, GROUP_CHARS = 4 << 20, 1 << 18
+#: Bytes of words and ids that a worker remembers, twice over, and characters encoded at a time: both bound its memory.
+CACHE_BYTES, GROUP_CHARS = 6 << 20, 1 << 18
 NEVER = -np.inf
 
 
@@ -43,7 +44,6 @@ class Pieces:
         from sentencepiece import SentencePieceProcessor
         from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-        self.plain = SentencePieceProcessor(model_file=model_file)
         with open(model_file, "rb") as data:
             spec = ModelProto.FromString(data.read())
         spec.normalizer_spec.add_dummy_prefix = False
@@ -55,24 +55,35 @@ class Pieces:
             raise ValueError(f"{model_file} has pieces of several words or of over {REACH} characters")
         self.words = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
         self.starts = re.compile(f"(?<=[^{MARK}]){MARK}")
-        self.cache: dict[str, bytes] = {}
-        self.cached = 0
+        # Words met since the last change, and those before it; common words stay by being met again.
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.held = 0
+        self.text_of = [b"" if self.model.is_control(i) else bytes([int(x[3:5], 16)]) if self.model.is_byte(i)
+                        else x.replace(MARK, " ").encode() for i, x in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids per text. Words take many times the room of their text, so callers pass few characters at a time."""
         split = [self.words.findall(t) for t in texts]
-        if self.cached > CACHE_BYTES:
-            self.cache.clear()
-            self.cached = 0
-        new = list({w for ws in split for w in ws if w not in self.cache})
+        if self.held > CACHE_BYTES:
+            self.earlier, self.recent, self.held = self.recent, {}, 0
+        recent, earlier = self.recent, self.earlier
+        known = [list(map(recent.get, ws)) for ws in split]
+        missing = {w for ws, ids in zip(split, known) for w, i in zip(ws, ids) if i is None}
+        new = []
+        for word in missing:
+            if ids := earlier.get(word):
+                recent[word] = ids
+            else:
+                new.append(word)
         for word, ids in zip(new, self.model.encode(new, num_threads=1)):
-            self.cache[word] = np.array(ids, "<i4").tobytes()
-            self.cached += len(word) + 4 * len(ids)
-        return [np.frombuffer(b"".join([self.cache[w] for w in ws]), "<i4") for ws in split]
+            recent[word] = array("i", ids).tobytes()
+        self.held += sum(len(w) + len(recent[w]) for w in missing)
+        return [np.frombuffer(b"".join([recent[w] if i is None else i for w, i in zip(ws, ids)]), "<i4") for ws, ids in zip(split, known)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of ids; the space that encoding puts in front is taken off again."""
-        return self.plain.decode([i.tolist() for i in ids], num_threads=1)
+        return [b"".join(map(self.text_of.__getitem__, i.tolist())).decode(errors="replace").removeprefix(" ") for i in ids]
 
     def _ids(self, text: str) -> list[int]:
         return self.model.encode(text)
@@ -224,9 +235,10 @@ def encode_documents(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_
 
     docs = docs.select("doc_id", "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}{checks}"
-    length = F.length(text_or_empty(F.col("text")))
-    short = docs.where(length < chunk_chars).mapInArrow(encoded, schema)
-    giant = materialize(docs.where(length >= chunk_chars).withColumn("marked", marked)
+    # Few texts have that many bytes, and only their characters need counting.
+    is_giant = F.coalesce((F.octet_length("text") >= chunk_chars) & (F.length("text") >= chunk_chars), F.lit(False))
+    short = docs.where(~is_giant).mapInArrow(encoded, schema)
+    giant = materialize(docs.where(is_giant).withColumn("marked", marked)
                         .withColumn("row", F.monotonically_increasing_id()), "giant_texts")
     whole = giant.join(_giant_ids(giant, model_file, chunk_chars), "row").select("doc_id", "text", "ids")
     return short.unionByName(whole.mapInArrow(joined, schema) if verify else whole)
