@@ -95,6 +95,15 @@ class BatchVersions:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def publish(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write a folder that streams may read: it is filled elsewhere and appears as a whole."""
+        path, filling = self.path(name, batch_id), os.path.join(self.root, f"_filling_{name}", f"batch={batch_id}")
+        df.write.mode("overwrite").parquet(filling)
+        fs, target = _fs(self.spark, path)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(_fs(self.spark, filling)[1], target):
+            raise OSError(f"could not move {filling} to {path}")
+
     def write_at_end(self, df: DataFrame, name: str) -> None:
         """Rows of ``name`` that hold if no more input comes.
 
