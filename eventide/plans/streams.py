@@ -12,7 +12,7 @@ from eventide.plans.sensors import GATE_SWITCHED_READINGS_SQL, SMOKE_FIRE_ALERT_
 from eventide.plans.text import WORD_COUNT_TOTALS_SQL
 from eventide.session import job_folder
 from eventide.sources.tables import table_glob
-from eventide.streaming import jobs, ordered_streams
+from eventide.streaming import jobs, ordered_streams, stateful
 
 
 def sensor_stream_checkpointed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,8 +86,30 @@ def text_file_scan_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.text_scan_stream(spark, table_glob(base_dir, "text_lines"), job_folder(spark, "text_file_scan_stream"))
 
 
+def top2_temperature_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changelog of every sensor's two highest temperatures."""
+    return stateful.top2_changes(spark, table_glob(base_dir, "sensor_readings"), job_folder(spark, "top2_temperature_changes"))
+
+
+def order_timeout_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment status that each order takes on, in order."""
+    return stateful.order_emissions(spark, table_glob(base_dir, "order_events"), job_folder(spark, "order_timeout_emissions"))
+
+
+def sensor_outages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensors that fell silent for more than ten minutes, and when they came back."""
+    return stateful.sensor_outages(spark, table_glob(base_dir, "sensor_readings"), job_folder(spark, "sensor_outages_stream"))
+
+
 # ------------------------------------------------------- reference SQL
 
+SENSOR_OUTAGES_STREAM_SQL = """
+SELECT sensor_id, ts_ms AS silent_from_ms, next_ms AS silent_until_ms FROM (
+  SELECT DISTINCT sensor_id, ts_ms, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS next_ms,
+         max(ts_ms) OVER () AS newest FROM sensor_readings)
+WHERE coalesce(next_ms, newest) - ts_ms > 600000
+"""
+
 SENSOR_STREAM_CHECKPOINTED_SQL = "SELECT * FROM sensor_readings"
 # Streams whose final result equals a batch job over the whole input.
 BEHAVIOR_STREAM_INGEST_SQL = BEHAVIOR_CSV_PARSE_SQL

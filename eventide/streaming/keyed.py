@@ -1,206 +1,130 @@
-"""Keyed process functions on a stream.
-
-The same user logic as :func:`eventide.functions.udfs.keyed_process` (state
-per key, event-time timers, one or more inputs) runs on a stream with
-``foreachBatch``. Each key's context (its state and pending timers) is kept
-between batches as JSON. Rows are applied in event-time order only up to a
-horizon, ``(newest time seen) - bound``: a row at or after it waits for a
-later batch, and timers fire once the horizon passes them, so rows and timers
-are applied in the same order as in the batch form. A row behind the horizon
-of the previous batches goes to a late output. At end of input everything is
-applied and every timer fires, so with no late rows the stream's output
-equals the batch form.
+"""Keyed process functions on streams, run by Spark's stateful processor.
+
+The same user logic as :func:`eventide.functions.udfs.keyed_process` (state per
+key, event-time timers, one or more inputs) runs live. Spark keeps each key's
+context and the rows that still wait, and wakes the key when event time passes
+them; rows and timers are then applied in order of event time, as in the batch
+form. Event time is that of the slowest input: one that is silent holds all back,
+also after a restart.
 """
 
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from eventide.functions.udfs import KeyedContext, KeyedProcessFunction
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, run_available
-
-STEP_SCHEMA = "_kind string, key string, _ctx string, _row string, _out string"
-
-
-def _json_default(v):
-    if hasattr(v, "item"):
-        return v.item()
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    return str(v)
-
-
-def _clean(rec: dict) -> dict:
-    return {k: (None if (isinstance(v, float) and pd.isna(v)) else v) for k, v in rec.items()}
-
-
-def _step(fn_factory: Callable[[], KeyedProcessFunction], key: str, ts_col: str, horizon):
-    """One pass over (context, rows) per key: apply rows before the horizon,
-    fire due timers, and return emissions, waiting rows and the new context."""
-
-    def run(batches):
-        fn = fn_factory()
-        out: list[tuple] = []
-        cur, ctx, waiting = None, None, []
-
-        def finish():
-            if cur is None:
-                return
-            while ctx.timers:
-                t = min(ctx.timers)
-                if horizon is not None and t >= horizon:
-                    break
-                ctx.timers.discard(t)
-                ctx.now = t
-                fn.on_timer(ctx, t)
-            for row in ctx.out:
-                out.append(("emit", cur, None, None, json.dumps(list(row), default=_json_default)))
-            ctx.out = []
-            for rec in waiting:
-                out.append(("pending", cur, None, json.dumps(rec, default=_json_default), None))
-            if ctx.state or ctx.timers:
-                out.append(("ctx", cur, json.dumps({"state": ctx.state, "timers": sorted(ctx.timers)},
-                                                   default=_json_default), None, None))
-
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = rec["key"]
-                if k != cur:
-                    finish()
-                    cur, ctx, waiting = k, KeyedContext(), []
-                    ctx.key = k
-                if rec["_kind"] == "ctx":
-                    saved = json.loads(rec["_ctx"])
-                    ctx.state, ctx.timers = saved["state"], set(saved["timers"])
-                    continue
-                row = _clean(json.loads(rec["_row"]))
-                ts = int(row[ts_col])
-                if horizon is not None and ts >= horizon:
-                    waiting.append(row)
-                    continue
-                while ctx.timers and min(ctx.timers) < ts:
-                    t = min(ctx.timers)
-                    ctx.timers.discard(t)
-                    ctx.now = t
-                    fn.on_timer(ctx, t)
-                ctx.now = ts
-                fn.process(ctx, row["_input"], row)
-            if len(out) > 10_000:
-                yield pd.DataFrame(out, columns=["_kind", "key", "_ctx", "_row", "_out"])
-                out = []
-        finish()
-        if out:
-            yield pd.DataFrame(out, columns=["_kind", "key", "_ctx", "_row", "_out"])
-
-    return run
-
-
-def _as_steps(rows: DataFrame, key: str, ts_col: str, seq_col: str | None, name: str, prio: int) -> DataFrame:
-    seq = F.col(seq_col) if seq_col and seq_col in rows.columns else F.lit(0).cast("bigint")
-    payload = F.to_json(F.struct(*[F.col(c) for c in rows.columns],
-                                 F.lit(name).alias("_input"), F.lit(prio).alias("_prio"),
-                                 seq.alias("_seq")), {"ignoreNullFields": "false"})
-    return rows.select(F.lit("row").alias("_kind"), F.col(key).cast("string").alias("key"),
-                       F.lit(None).cast("string").alias("_ctx"), payload.alias("_row"),
-                       F.lit(None).cast("string").alias("_out"),
-                       F.col(ts_col).alias("_ts"), F.lit(prio).alias("_prio"), seq.alias("_seq"),
-                       F.lit(name).alias("_input"))
+from eventide.streaming.stateful import run_processor, stored_state
+
+#: A waiting row: its place in the order, the input it came from and its columns as JSON.
+WAITING = "ts long, priority int, seq long, input string, row string"
+
+
+def _context(key: str, saved: str | None) -> KeyedContext:
+    ctx = KeyedContext()
+    ctx.key = key
+    if saved:
+        values = json.loads(saved)
+        ctx.state, ctx.timers = values["state"], set(values["timers"])
+    return ctx
+
+
+def _advance(fn: KeyedProcessFunction, ctx: KeyedContext, rows: list[tuple], limit: int | None) -> None:
+    """Apply ``rows`` (sorted, none beyond ``limit``) and every timer up to ``limit``; without one, all."""
+    for ts, _, _, name, row in [*rows, (None,) * 5]:
+        until = ts - 1 if ts is not None else limit
+        while ctx.timers and (until is None or min(ctx.timers) <= until):
+            ctx.now = min(ctx.timers)
+            ctx.timers.discard(ctx.now)
+            fn.on_timer(ctx, ctx.now)
+        if ts is not None:
+            ctx.now = ts
+            fn.process(ctx, name, json.loads(row))
+
+
+class _Processor(StatefulProcessor):
+    def __init__(self, fn_factory: Callable[[], KeyedProcessFunction], columns: list[str]):
+        self.fn_factory, self.columns = fn_factory, columns
+
+    def init(self, handle) -> None:
+        self.fn, self.handle = self.fn_factory(), handle
+        self.context = handle.getValueState("context", "saved string")
+        self.waiting = handle.getListState("waiting", WAITING)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = [tuple(r) for part in rows for r in part[["ts", "priority", "seq", "input", "row"]].itertuples(index=False)]
+        self.waiting.appendList([(int(ts), int(p), int(s), i, r) for ts, p, s, i, r in new])
+        self.handle.registerTimer(int(min(r[0] for r in new)))
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs()
+        rows = sorted(map(tuple, self.waiting.get())) if self.waiting.exists() else []
+        ctx = _context(key[0], self.context.get()[0] if self.context.exists() else None)
+        due = [r for r in rows if r[0] <= passed]
+        if not due and not any(t <= passed for t in ctx.timers):
+            return  # an earlier timer of this key has seen to it
+        _advance(self.fn, ctx, due, passed)
+        self.context.update((json.dumps({"state": ctx.state, "timers": sorted(ctx.timers)}),))
+        if left := rows[len(due):]:
+            self.waiting.put(left)
+        elif rows:
+            self.waiting.clear()
+        if later := [*ctx.timers, *(r[0] for r in left[:1])]:
+            self.handle.registerTimer(int(min(later)))
+        if ctx.out:
+            yield pd.DataFrame.from_records(ctx.out, columns=self.columns)
+
+    def close(self) -> None:
+        pass
 
 
 def keyed_process_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str,
                          key: str, ts_col: str, seq_col: str | None,
                          fn_factory: Callable[[], KeyedProcessFunction], out_schema: str,
                          bound_ms: int = 0, priority: dict[str, int] | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, at_end: bool = True) -> DataFrame:
     """Run a keyed process function over one or more streams.
 
     ``sources`` maps an input name to ``(path, table)``; each input's rows are
-    read as a stream of that table. Returns the emitted rows after the
-    available input is consumed and the end-of-input step has run.
+    read as a stream of that table. Rows more than ``bound_ms`` behind the newest
+    of the slowest input are late and left out. Returns the emitted rows and, with
+    ``at_end``, those that the rows and timers still waiting lead to if no more
+    input comes. State must be plain values, lists and dicts.
     """
-    store = BatchVersions(spark, os.path.join(root, "state"))
     priority = priority or {name: i for i, name in enumerate(sources)}
     streams = []
     for name, (path, table) in sources.items():
-        s = stream_table(spark, path, table, max_files_per_trigger).where(F.col(ts_col).isNotNull())
-        streams.append(_as_steps(s, key, ts_col, seq_col, name, priority[name]))
-    tagged = streams[0]
-    for s in streams[1:]:
-        tagged = tagged.unionByName(s)
-
-    def step(spark_, rows: DataFrame, batch_id: int, horizon, at_end: bool = False):
-        ctx_path, pend_path = store.latest_before("ctx", batch_id), store.latest_before("pending", batch_id)
-        parts = [rows.drop("_input")]
-        if pend_path is not None:
-            parts.append(spark_.read.parquet(pend_path))
-        if ctx_path is not None:
-            parts.append(spark_.read.parquet(ctx_path))
-        allrows = parts[0]
-        for p_ in parts[1:]:
-            allrows = allrows.unionByName(p_)
-        ordered = (allrows.repartition("key")
-                   .sortWithinPartitions("key", F.when(F.col("_kind") == "ctx", 0).otherwise(1), "_ts", "_prio", "_seq")
-                   .select("_kind", "key", "_ctx", "_row", "_out"))
-        result = ordered.mapInPandas(_step(fn_factory, key, ts_col, horizon), STEP_SCHEMA).persist()
-        try:
-            emitted = result.where(F.col("_kind") == "emit").select(
-                F.from_json("_out", "array<string>").alias("_a"))
-            cols = [c.strip().split()[0] for c in out_schema.split(",")]
-            types = [c.strip().split()[1] for c in out_schema.split(",")]
-            out = emitted.select(*[F.col("_a")[i].cast(t).alias(c) for i, (c, t) in enumerate(zip(cols, types))])
-            if at_end:  # state stays as the last batch left it, for input that may still come
-                store.write_at_end(out, "out")
-                return
-            store.write(out, "out", batch_id)
-            pending = result.where(F.col("_kind") == "pending").select(
-                "_kind", "key", "_ctx", "_row", "_out",
-                F.get_json_object("_row", f"$.{ts_col}").cast("bigint").alias("_ts"),
-                F.get_json_object("_row", "$._prio").cast("int").alias("_prio"),
-                F.get_json_object("_row", "$._seq").cast("bigint").alias("_seq"))
-            store.write(pending.withColumn("_kind", F.lit("row")), "pending", batch_id)
-            store.write(result.where(F.col("_kind") == "ctx").select(
-                "_kind", "key", "_ctx", "_row", "_out", F.lit(None).cast("bigint").alias("_ts"),
-                F.lit(-1).alias("_prio"), F.lit(None).cast("bigint").alias("_seq")), "ctx", batch_id)
-        finally:
-            result.unpersist()
-
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        meta_path = store.latest_before("meta", batch_id)
-        prev = json.loads(spark_.read.parquet(meta_path).collect()[0]["meta"]) if meta_path else {}
-        rows = batch.persist()
-        try:
-            prev_horizon = prev.get("horizon")
-            if prev_horizon is not None:
-                late = F.col("_ts") < F.lit(prev_horizon)
-                store.write(rows.where(late), "late", batch_id)
-                rows = rows.where(~late)
-            maxes = dict(prev.get("max", {}))
-            for r in rows.groupBy("_input").agg(F.max("_ts").alias("m")).collect():
-                if r["m"] is not None:
-                    maxes[r["_input"]] = max(int(r["m"]), maxes.get(r["_input"], r["m"]))
-            # Progress is the slowest input's newest time, none until every input has rows.
-            horizon = min(maxes.values()) - bound_ms if len(maxes) == len(sources) else None
-            if prev_horizon is not None and (horizon is None or horizon < prev_horizon):
-                horizon = prev_horizon
-            step(spark_, rows, batch_id, horizon if horizon is not None else -(1 << 62))
-            meta = json.dumps({"max": maxes, "horizon": horizon})
-            store.write(spark_.createDataFrame([(meta,)], "meta string"), "meta", batch_id)
-        finally:
-            rows.unpersist()
-
-    run_available(tagged.writeStream.foreachBatch(batch_fn).option("checkpointLocation",
-                                                                  os.path.join(root, "checkpoint")))
-    ids = store.completed("meta")
-    if ids:
-        empty = tagged.sparkSession.createDataFrame(
-            [], "_kind string, key string, _ctx string, _row string, _out string, _ts bigint, _prio int, _seq bigint")
-        step(spark, empty, ids[-1] + 1, None, at_end=True)
-    return store.read_all("out", out_schema)
+        rows = stream_table(spark, path, table, max_files_per_trigger).where(F.col(ts_col).isNotNull())
+        seq = F.col(seq_col) if seq_col in rows.columns else F.lit(0)
+        streams.append(rows.select(
+            F.col(key).cast("string").alias("key"), F.col(ts_col).alias("ts"), F.lit(priority[name]).alias("priority"),
+            seq.cast("bigint").alias("seq"), F.lit(name).alias("input"),
+            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row"),
+            F.timestamp_millis(ts_col).alias("event_time")).withWatermark("event_time", f"{bound_ms + 1} milliseconds"))
+    merged = streams[0]
+    for other in streams[1:]:
+        merged = merged.unionByName(other)
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
+    columns = [c.strip().split()[0] for c in out_schema.split(",")]
+    out = run_processor(merged, "key", _Processor(fn_factory, columns), out_schema, root, "EventTime")
+    if not at_end:
+        return out
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        saved = [s for s in rows["saved"] if isinstance(s, str)]
+        ctx = _context(rows["key"].iloc[0], saved[0] if saved else None)
+        waiting = rows[rows["row"].notna()][["ts", "priority", "seq", "input", "row"]]
+        _advance(fn_factory(), ctx, sorted((int(a), int(b), int(c), d, e) for a, b, c, d, e in waiting.itertuples(index=False)), None)
+        return pd.DataFrame.from_records(ctx.out, columns=columns)
+
+    contexts = stored_state(spark, root, "context").select(F.col("key.key").alias("key"), "value.saved")
+    waiting = stored_state(spark, root, "waiting").select(F.col("key.key").alias("key"), "list_element.*")
+    left = contexts.unionByName(waiting, allowMissingColumns=True).groupBy("key").applyInPandas(finish, out_schema)
+    return out.unionByName(left)

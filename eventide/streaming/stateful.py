@@ -29,12 +29,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 ROWS_PER_BUCKET = 1 << 17
 
 
-def run_processor(stream: DataFrame, key: str, processor: StatefulProcessor, schema: str, root: str,
+def run_processor(stream: DataFrame, key: str | list[str], processor: StatefulProcessor, schema: str, root: str,
                   time_mode: str = "None") -> DataFrame:
     """Append what ``processor`` returns for each ``key`` of ``stream`` to a table under ``root``, and read all of it."""
     spark, out = stream.sparkSession, os.path.join(root, "out")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    rows = stream.groupBy(key).transformWithStateInPandas(processor, schema, "Append", time_mode)
+    keys = [key] if isinstance(key, str) else key
+    rows = stream.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", time_mode)
     run_available(rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", os.path.join(root, "checkpoint")))
     return spark.read.schema(schema).parquet(out)
 
@@ -80,6 +81,13 @@ def stamped_stream(rows: DataFrame, root: str, order_col: str, ts_col: str) -> D
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "stamped", "rows"))
 
 
+def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The table that ``changes`` lead to: per key the row of the highest ``version``, unless that is a removal."""
+    values = [c for c in changes.columns if c not in (*keys, "version")]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("last"))
+    return last.where("NOT last.is_removed").select(*keys, *[f"last.{c}" for c in values if c != "is_removed"])
+
+
 # ------------------------------------------------------- top two changes
 
 
@@ -193,3 +201,83 @@ def order_emissions(spark: SparkSession, source: str, root: str, deadline_ms: in
         "key.order_id", (F.col("value.emitted") + 1).cast("int").alias("emission_no"), F.lit("unpaid").alias("status"),
         F.col("value.created").alias("create_ts_ms"), F.lit(None).cast("bigint").alias("pay_ts_ms"))
     return emitted.unionByName(waiting)
+
+
+# --------------------------------------------------------- sensor outages
+
+
+class Outages(StatefulProcessor):
+    """Silences of a key, corrected when late rows fall into them.
+
+    Kept are the spans in which the key reported without a longer silence, not its
+    rows. A timer reports a silence that still lasts.
+    """
+
+    def __init__(self, longest_ms: int):
+        self.longest_ms = longest_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.spans = handle.getListState("spans", "begin long, finish long")
+        self.seen = handle.getValueState("seen", "version long, open_from long")
+
+    def _closed(self, spans: list[tuple[int, int]]) -> dict[int, int | None]:
+        return {a[1]: b[0] for a, b in zip(spans, spans[1:])}
+
+    def _changed(self, key: str, old: dict, new: dict, version: int) -> tuple[pd.DataFrame, int]:
+        rows = [(key, t, None, True) for t in old if t not in new] + [(key, t, u, False) for t, u in new.items() if t not in old or old[t] != u]
+        out = pd.DataFrame([(*r, version + i) for i, r in enumerate(rows, 1)],
+                           columns=["sensor_id", "silent_from_ms", "silent_until_ms", "is_removed", "version"])
+        return out.astype({"silent_until_ms": "Int64"}), version + len(rows)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        old = [tuple(s) for s in self.spans.get()] if self.spans.exists() else []
+        version, open_from = self.seen.get() if self.seen.exists() else (0, None)
+        times = np.unique(np.concatenate([part["ts_ms"].to_numpy() for part in rows]))
+        begins, ends = (np.array(x, np.int64) for x in (zip(*old) if old else ((), ())))
+        begin, finish = np.concatenate([begins, times]), np.concatenate([ends, times])
+        order = np.argsort(begin, kind="stable")
+        begin, finish = begin[order], np.maximum.accumulate(finish[order])
+        cuts = np.flatnonzero(begin[1:] - finish[:-1] > self.longest_ms)
+        new = list(zip(begin[np.r_[0, cuts + 1]].tolist(), finish[np.r_[cuts, len(begin) - 1]].tolist()))
+        before, after = self._closed(old), self._closed(new)
+        last = new[-1][1]
+        if open_from is not None:
+            before[open_from] = None
+            if open_from == last:
+                after[last] = None
+            else:
+                open_from = None
+        out, version = self._changed(key[0], before, after, version)
+        self.spans.put(new)
+        self.seen.update((version, open_from))
+        if not old or last != old[-1][1]:
+            self.handle.registerTimer(last + self.longest_ms)
+        if len(out):
+            yield out
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last = list(self.spans.get())[-1][1]
+        version, open_from = self.seen.get()
+        if open_from is None and last + self.longest_ms <= timerValues.getCurrentWatermarkInMs():
+            out, version = self._changed(key[0], {}, {last: None}, version)
+            self.seen.update((version, last))
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def sensor_outages(spark: SparkSession, source: str, root: str, longest_ms: int = 600_000,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Silences of sensors of more than ``longest_ms``, reported while they last and closed when the sensor is back.
+
+    A silence lasts once any sensor has a reading so much later. No reading is too
+    late: one from within a silence shortens, splits or removes it.
+    """
+    readings = stream_table(spark, source, "sensor_readings", max_files_per_trigger).select("seq", "sensor_id", "ts_ms")
+    stamped = stamped_stream(readings, root, "seq", "ts_ms").withColumn("event_time", F.timestamp_millis("newest_ms"))
+    changes = run_processor(stamped.withWatermark("event_time", "1 millisecond"), "sensor_id", Outages(longest_ms),
+                            "sensor_id string, silent_from_ms bigint, silent_until_ms bigint, is_removed boolean, version bigint",
+                            root, "EventTime")
+    return latest_rows(changes, ["sensor_id", "silent_from_ms"])

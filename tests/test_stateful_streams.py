@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import collections
 import os
+import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.plans import sensors
+from eventide.plans import sensors, streams
+from eventide.plans.user_functions import GateSwitch
 from eventide.streaming import stateful
+from eventide.streaming.keyed import keyed_process_stream
 from tests.helpers import rows
-from tests.test_streams import _run_in_two_goes
+from tests.test_streams import _check, _feed, _run_in_two_goes, _split
 
 
 def _table(folder, name):
@@ -79,3 +83,56 @@ def test_order_emissions(spark, data_root, parts):
         got = _run_in_two_goes(lambda f, r: stateful.order_emissions(spark, f, r, max_files_per_trigger=1), base,
                                "order_events", "seq", parts, parts // 2 or 1)
         assert rows(got) == sorted(order_log(_table(base, "order_events")), key=repr)
+
+
+def _gate(spark, cmds, reads, root, **kwargs):
+    return keyed_process_stream(
+        spark, {"commands": (cmds, "gate_commands"), "readings": (reads, "sensor_readings")}, root, "sensor_id", "ts_ms", "seq",
+        GateSwitch, "seq bigint, sensor_id string, ts_ms bigint, temperature double", max_files_per_trigger=1, **kwargs)
+
+
+def test_keyed_process_stream_equals_the_batch_form_across_restarts(spark, sf001):
+    cmds = tempfile.mkdtemp(prefix="eventide-feed-")
+    pq.write_table(pq.read_table(os.path.join(sf001, "gate_commands.parquet")), os.path.join(cmds, "0000.parquet"))
+    out = _run_in_two_goes(lambda f, r: _gate(spark, cmds, f, r, bound_ms=3_600_000), sf001, "sensor_readings", "seq", 3, 1)
+    _check(out, sf001, sensors.GATE_SWITCHED_READINGS_SQL)
+
+
+def test_a_silent_input_holds_results_back(spark):
+    # Made-up feeds: the gate of s opens at 1 s for 10 s.
+    cmds, reads, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(3))
+    command = lambda ts, ms: pa.table({"sensor_id": ["s"], "duration_ms": [ms], "ts_ms": [ts]})
+    reading = lambda *ts: pa.table({"seq": list(ts), "sensor_id": ["s"] * len(ts), "ts_ms": list(ts), "temperature": [1.0] * len(ts),
+                                    "received_ms": list(ts)})
+    seen = lambda: sorted(r["ts_ms"] for r in _gate(spark, cmds, reads, root, at_end=False).collect())
+    _feed(cmds, [command(500, None).slice(0, 0)], 0)
+    _feed(reads, [reading(2000, 12_000, 50_000)], 0)
+    assert seen() == []  # no command yet, and none is known to be missing
+    _feed(cmds, [command(1000, 10_000)], 1)
+    assert seen() == []  # commands have come no further than 1 s
+    _feed(cmds, [command(40_000, 10_000)], 2)
+    _feed(reads, [reading(60_000)], 2)  # after a restart, every input has to speak again
+    assert seen() == [2000]
+
+
+@pytest.mark.parametrize("folder,parts", [("sf0.01", 1), ("sf0.01", 4), ("odd", 3)])
+def test_sensor_outages(spark, data_root, folder, parts):
+    base = os.path.join(data_root, folder)
+    out = _run_in_two_goes(lambda f, r: stateful.sensor_outages(spark, f, r, max_files_per_trigger=1), base,
+                           "sensor_readings", "seq", parts, parts // 2 or 1)
+    _check(out, base, streams.SENSOR_OUTAGES_STREAM_SQL)
+
+
+def test_outages_are_reported_while_they_last_and_corrected(spark):
+    # Made-up readings; times in minutes.
+    feed, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(2))
+    batch = lambda *rows: pa.table({"seq": [r[0] for r in rows], "sensor_id": [r[1] for r in rows], "ts_ms": [r[2] * 60_000 for r in rows],
+                                    "temperature": pa.array([None] * len(rows), pa.float64()), "received_ms": [r[0] for r in rows]})
+    seen = lambda: sorted(((r[0], *(t and t // 60_000 for t in r[1:])) for r in stateful.sensor_outages(spark, feed, root).collect()), key=str)
+    for i, (rows_, want) in enumerate([
+            ([(1, "A", 0), (2, "A", 5), (3, "B", 14)], []),
+            ([(4, "B", 20)], [("A", 5, None)]),
+            ([(5, "A", 30), (6, "B", 30), (7, "B", 41)], [("A", 30, None), ("A", 5, 30), ("B", 30, 41)]),
+            ([(8, "A", 18), (9, "B", 35)], [("A", 18, 30), ("A", 30, None), ("A", 5, 18)])]):
+        _feed(feed, [batch(*rows_)], i)
+        assert seen() == want

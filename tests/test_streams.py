@@ -144,23 +144,6 @@ def test_order_stream_emits_unpaid_then_correction(spark):
     assert {r["order_id"]: r["status"] for r in final.collect()} == {"o": "paid_late", "q": "paid", "r": "unpaid"}
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_keyed_process_stream_matches_batch(spark, sf001, parts):
-    from eventide.plans.user_functions import GateSwitch
-    from eventide.streaming.keyed import keyed_process_stream
-
-    reads = tempfile.mkdtemp(prefix="eventide-feed-")
-    cmds = tempfile.mkdtemp(prefix="eventide-feed-")
-    _feed(reads, _split(sf001, "sensor_readings", "seq", parts), 0)
-    pq.write_table(pq.read_table(os.path.join(sf001, "gate_commands.parquet")), os.path.join(cmds, "0000.parquet"))
-    out = keyed_process_stream(
-        spark, {"commands": (cmds, "gate_commands"), "readings": (reads, "sensor_readings")},
-        tempfile.mkdtemp(prefix="eventide-job-"), "sensor_id", "ts_ms", "seq", GateSwitch,
-        "seq bigint, sensor_id string, ts_ms bigint, temperature double", bound_ms=3_600_000,
-        max_files_per_trigger=1)
-    _check(out, sf001, sensors.GATE_SWITCHED_READINGS_SQL)
-
-
 def test_files_out_of_order_are_refused(spark, sf001):
     pieces = _split(sf001, "user_actions", "seq", 3)
     feed, root = tempfile.mkdtemp(prefix="eventide-feed-"), tempfile.mkdtemp(prefix="eventide-job-")
