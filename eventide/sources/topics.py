@@ -29,9 +29,12 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def topic_as_log(records: DataFrame, single_partition: bool = False) -> DataFrame:
-    """Kafka records as click-log rows: ``offset_id``, ``value``, ``arrival_ms``."""
+    """Kafka records as click-log rows: ``offset_id``, ``value``, ``arrival_ms``, and ``partition`` unless there is only one.
+
+    Arrival numbers rise within a partition; between partitions there is no order.
+    """
     offset = F.col("offset") if single_partition else (
         F.col("partition").cast("bigint") * F.lit(PARTITION_STRIDE) + F.col("offset"))
     return records.select(offset.cast("bigint").alias("offset_id"),
                           F.col("value").cast("string").alias("value"),
-                          F.unix_millis(F.col("timestamp")).alias("arrival_ms"))
+                          F.unix_millis(F.col("timestamp")).alias("arrival_ms"), *([] if single_partition else ["partition"]))

@@ -226,15 +226,20 @@ def order_status_stream(spark: SparkSession, source: str, root: str, deadline_ms
 
 def hot_items_stream(spark: SparkSession, source: str | None, root: str, n: int = 3,
                      max_files_per_trigger: int | None = None,
-                     log_stream: DataFrame | None = None) -> DataFrame:
+                     log_stream: DataFrame | None = None, partitions: int = 1) -> DataFrame:
     """Top ``n`` viewed items per sliding hour from the click-log topic; each
     window is emitted once, when the per-row watermark (no disorder bound)
-    passes its end, or at end of input. Invalid lines are quarantined."""
+    passes its end, or at end of input. Invalid lines are quarantined.
+
+    ``partitions`` is the topic's number of partitions. With several, a view is
+    late by the times of its own partition, and a window closes when all
+    partitions have passed it.
+    """
     stream = _log_stream(spark, source, max_files_per_trigger, log_stream)
     tagged = tag_behavior_lines(stream)
     proc = ExactWindowStream(
         os.path.join(root, "state"), ["item_id"], "ts_ms", "offset_id", HOUR_MS, 300_000, 0,
-        [("view_count", "count", None)], lambda closed: rank_items(closed, n))
+        [("view_count", "count", None)], lambda closed: rank_items(closed, n), partitions=partitions)
     quarantine = BatchVersions(spark, os.path.join(root, "state"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
@@ -243,7 +248,7 @@ def hot_items_stream(spark: SparkSession, source: str | None, root: str, n: int
             quarantine.write(parsed.where(F.col("reason").isNotNull()).select("offset_id", "value", "reason"),
                              "quarantine", batch_id)
             views = parsed.where(F.col("reason").isNull() & (F.col("behavior") == "pv")) \
-                          .select("offset_id", "item_id", "ts_ms")
+                          .select("offset_id", "item_id", "ts_ms", *[c for c in ("partition",) if c in parsed.columns])
             proc(views, batch_id)
         finally:
             parsed.unpersist()
@@ -261,17 +266,22 @@ def sensor_window_stats(spark: SparkSession, source: str, root: str, bound_ms: i
     disorder bound; rows of windows already closed on arrival go to a late
     output, returned instead if ``late``, and count nowhere."""
     stream = stream_table(spark, source, "sensor_readings", max_files_per_trigger)
-    rows = stream.where(F.col("temperature").isNotNull())
+    # Decimals add up to the same whatever the batches; doubles serve sums with values too large for them.
+    decimal = F.col("temperature").try_cast("decimal(38,18)")
+    rows = stream.where(F.col("temperature").isNotNull()).withColumns(
+        {"_decimal": decimal, "_too_large": (decimal.isNull() | (F.abs("temperature") >= 1e15)).cast("bigint")})
 
     def emit(closed: DataFrame) -> DataFrame:
+        total = F.coalesce(F.when(F.col("_too_large") == 0, F.col("_sum").cast("double")), F.col("_plain_sum"))
         return closed.select("sensor_id", "window_start_ms", "window_end_ms", "high", "low",
-                             (F.col("_sum").cast("double") / F.col("reading_count")).alias("avg_temperature"),
+                             (total / F.col("reading_count")).alias("avg_temperature"),
                              F.col("reading_count").cast("bigint"))
 
     proc = ExactWindowStream(
         os.path.join(root, "state"), ["sensor_id"], "ts_ms", "seq", size_ms, None, bound_ms,
         [("high", "max", "temperature"), ("low", "min", "temperature"),
-         ("_sum", "sum", "temperature"), ("reading_count", "count", None)], emit)
+         ("_sum", "sum", "_decimal"), ("_too_large", "sum", "_too_large"), ("_plain_sum", "sum", "temperature"),
+         ("reading_count", "count", None)], emit)
     run_available(rows.writeStream.foreachBatch(proc).option("checkpointLocation", _ck(root)))
     if late:
         return proc.late_rows(spark, "seq bigint, sensor_id string, ts_ms bigint, temperature double, "

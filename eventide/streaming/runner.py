@@ -37,6 +37,11 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def check_order(order_col: str, low: int, last: int | None) -> None:
+    if last is not None and low <= last:
+        raise ValueError(f"{order_col} {low} arrived after {last}: the source's files must be read in the order of {order_col}")
+
+
 def in_order(batch: DataFrame, order_col: str, last: int | None) -> int | None:
     """The highest ``order_col`` up to and with this batch.
 
@@ -47,8 +52,7 @@ def in_order(batch: DataFrame, order_col: str, last: int | None) -> int | None:
     low, high = batch.agg(F.min(order_col), F.max(order_col)).first()
     if low is None:
         return last
-    if last is not None and low <= last:
-        raise ValueError(f"{order_col} {low} arrived after {last}: the source's files must be read in the order of {order_col}")
+    check_order(order_col, low, last)
     return high
 
 

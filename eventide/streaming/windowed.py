@@ -11,8 +11,13 @@ is late; accepted pairs are pre-aggregated per batch and merged into the
 state of open windows. A window is emitted exactly once, in the batch whose
 rows move the watermark past its end, or at end of input.
 
-State is only the open windows (those within the bound of the newest time)
-plus one number, so it does not grow with the stream.
+A topic of several partitions has no order between them. Each partition then has
+a watermark of its own, by which its rows are late or not, and a window closes once
+the smallest of them passes its end. So the result does not depend on how the
+partitions interleave, and a partition that lags or is silent holds windows open.
+
+State is only the open windows (those within the bound of the newest time) plus
+two numbers per partition, so it does not grow with the stream.
 """
 
 from __future__ import annotations
@@ -23,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import prefix_aggregate, sequence_bucket
-from eventide.operators.windows import with_sliding_windows, with_tumbling_window
-from eventide.streaming.runner import BatchVersions, in_order
+from eventide.operators.windows import window_start, with_sliding_windows, with_tumbling_window
+from eventide.streaming.runner import BatchVersions, check_order
 
 _MERGE = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
-_FN = {"sum": F.sum, "min": F.min, "max": F.max}
+_FN = {"sum": F.try_sum, "min": F.min, "max": F.max}
 
 
 class ExactWindowStream:
@@ -36,17 +41,21 @@ class ExactWindowStream:
     ``aggs`` is a list of ``(name, kind, column)`` with kind ``count``,
     ``sum``, ``min`` or ``max``. ``emit`` turns a
     DataFrame of closed windows (keys, ``window_start_ms``, ``window_end_ms``
-    and the aggregates) into output rows.
+    and the aggregates) into output rows. ``partitions`` is the number of
+    partitions of the source; with several, rows name theirs in ``partition``.
     """
 
     def __init__(self, root: str, keys: list[str], ts_col: str, order_col: str, size_ms: int,
                  slide_ms: int | None, bound_ms: int, aggs: list[tuple[str, str, str | None]],
-                 emit: Callable[[DataFrame], DataFrame], rows_per_bucket: int = 1 << 17):
+                 emit: Callable[[DataFrame], DataFrame], rows_per_bucket: int = 1 << 17, partitions: int = 1):
         self.root = root
         self.keys, self.ts_col, self.order_col = keys, ts_col, order_col
         self.size_ms, self.slide_ms, self.bound_ms = size_ms, slide_ms, bound_ms
         self.aggs, self.emit = aggs, emit
-        self.rows_per_bucket = rows_per_bucket
+        self.rows_per_bucket, self.partitions = rows_per_bucket, partitions
+        self.slide = slide_ms or size_ms
+        if size_ms % self.slide:
+            raise ValueError("a window must be a whole number of slides long")
 
     # -- helpers
     def _windows(self, df: DataFrame) -> DataFrame:
@@ -55,70 +64,76 @@ class ExactWindowStream:
         return with_tumbling_window(df, self.ts_col, self.size_ms)
 
     def _partial(self, df: DataFrame) -> DataFrame:
-        exprs = []
-        for name, kind, col in self.aggs:
-            if kind == "count":
-                exprs.append(F.count(F.lit(1)).alias(name))
-            elif kind == "sum":
-                exprs.append(F.sum(col).alias(name))
-            else:
-                exprs.append(_FN[kind](col).alias(name))
-        return df.groupBy(*self.keys, "window_start_ms", "window_end_ms").agg(*exprs)
+        """Aggregates per window of the pairs of row and window that are on time.
+
+        Rows are aggregated by slide, and by how many of its windows had closed,
+        before the few results are copied to their windows.
+        """
+        exprs = [F.count(F.lit(1)).alias(name) if kind == "count" else _FN[kind](col).alias(name) for name, kind, col in self.aggs]
+        slides = df.groupBy(*self.keys, "_slide", "_closed").agg(*exprs)
+        start = F.explode(F.sequence(F.col("_slide") - (self.size_ms - self.slide), F.col("_slide"), F.lit(self.slide).cast("bigint")))
+        windows = slides.withColumn("window_start_ms", start).withColumn("window_end_ms", F.col("window_start_ms") + self.size_ms)
+        return self._merge(windows.where(F.col("window_end_ms") > F.col("_closed")))
 
     def _merge(self, df: DataFrame) -> DataFrame:
         exprs = [_FN[_MERGE[kind]](name).alias(name) for name, kind, _ in self.aggs]
         return df.groupBy(*self.keys, "window_start_ms", "window_end_ms").agg(*exprs)
 
-    @staticmethod
-    def _read_meta(spark, path: str | None) -> tuple[int | None, int | None]:
-        """Largest event time and highest arrival number of earlier batches."""
-        row = spark.read.parquet(path).first() if path else None
-        return (row["max_ts"], row["last_order"]) if row else (None, None)
+    def _progress(self, rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, int | None]:
+        """Per partition, largest event time and highest arrival number up to this batch; and the smallest such time.
+
+        There is none until every partition has spoken.
+        """
+        found = rows.groupBy("partition").agg(F.max(self.ts_col).alias("max_ts"), F.min(self.order_col).alias("low"),
+                                              F.max(self.order_col).alias("last_order"))
+        known = {r["partition"]: (r["max_ts"], r["last_order"]) for r in before.collect()} if before else {}  # a row per partition
+        for r in found.collect():
+            newest, last = known.get(r["partition"], (None, None))
+            check_order(self.order_col, r["low"], last)
+            known[r["partition"]] = (max(r["max_ts"], newest) if newest is not None else r["max_ts"], r["last_order"])
+        table = rows.sparkSession.createDataFrame([(p, *v) for p, v in known.items()], "partition int, max_ts bigint, last_order bigint")
+        return table, min(v[0] for v in known.values()) if len(known) >= self.partitions else None
 
     # -- the batch function
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = BatchVersions(spark, self.root)
         rows = batch.where(F.col(self.ts_col).isNotNull())
+        if "partition" not in rows.columns:
+            rows = rows.withColumn("partition", F.lit(0))
         cached = []
         try:
-            prev_max, last = self._read_meta(spark, store.latest_before("meta", batch_id))
-            last = in_order(rows, self.order_col, last)
-            seen = prefix_aggregate(rows, [], [self.order_col],
+            path = store.latest_before("meta", batch_id)
+            before = spark.read.parquet(path) if path else None
+            progress, newest = self._progress(rows, before)
+            seen = prefix_aggregate(rows, ["partition"], [self.order_col],
                                     sequence_bucket(self.order_col, self.rows_per_bucket),
                                     F.col(self.ts_col), "_seen", kind="max", inclusive=False)
-            if prev_max is not None:
-                seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(prev_max)))
-            wm = seen.withColumn("wm_ms", F.col("_seen") - F.lit(self.bound_ms + 1)).drop("_seen")
-            closed_on_arrival = F.coalesce((self._end_col() - 1) <= F.col("wm_ms"), F.lit(False))
-            # Rows with the watermark and newest time are reused by every output below.
-            tagged = wm.persist()
+            if before is not None:
+                old = F.broadcast(before.select("partition", "max_ts"))  # a row per partition
+                seen = seen.join(old, "partition", "left").withColumn("_seen", F.greatest("_seen", "max_ts")).drop("max_ts")
+            # Windows up to ``_closed`` had ended when the row arrived.
+            reached = F.floor((F.col("wm_ms") + 1) / self.slide) * self.slide
+            tagged = (seen.withColumn("wm_ms", F.col("_seen") - F.lit(self.bound_ms + 1)).drop("_seen")
+                      .withColumn("_slide", window_start(self.ts_col, self.slide))
+                      .withColumn("_closed", F.greatest("_slide", reached)).persist())
             cached.append(tagged)
-            win = self._windows(tagged).withColumn("_late", closed_on_arrival)
-            store.write(win.where("_late").drop("_late"), "late", batch_id)
-            partial = self._partial(win.where(~F.col("_late")))
+            late = self._windows(tagged.where(F.col("_closed") > F.col("_slide"))).where(F.col("window_end_ms") <= F.col("_closed"))
+            store.write(late.drop("_slide", "_closed"), "late", batch_id)
+            partial = self._partial(tagged)
             prev_open = store.latest_before("open", batch_id)
             if prev_open is not None:
                 partial = self._merge(partial.unionByName(spark.read.parquet(prev_open)))
             merged = partial.persist()
             cached.append(merged)
-            batch_max = tagged.agg(F.max(self.ts_col)).collect()[0][0]
-            new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
-            if new_max is None:
-                closed_cond = F.lit(False)
-            else:
-                closed_cond = F.col("window_end_ms") <= F.lit(new_max - self.bound_ms)
-            store.write(self.emit(merged.where(closed_cond)), "out", batch_id)
-            store.write(merged.where(~closed_cond), "open", batch_id)
-            store.write(spark.createDataFrame([(new_max, last)], "max_ts bigint, last_order bigint"), "meta", batch_id)
+            closed = F.lit(False) if newest is None else F.col("window_end_ms") <= F.lit(newest - self.bound_ms)
+            store.write(self.emit(merged.where(closed)), "out", batch_id)
+            store.write(merged.where(~closed), "open", batch_id)
+            store.write(progress, "meta", batch_id)
         finally:
             for df in cached:
                 df.unpersist()
 
-    @staticmethod
-    def _end_col():
-        return F.col("window_end_ms")
-
     def finish(self, spark) -> None:
         """End of input: every open window is reported; its state stays for input that may still come."""
         store = BatchVersions(spark, self.root)

@@ -192,3 +192,9 @@ def test_stream_runs_until_stopped(spark, sf001):
             _check(job.result(60), sf001, streams.TEXT_FILE_SCAN_STREAM_SQL)
     finally:
         spark.conf.unset(EVERY_CONF)
+
+
+def test_window_averages_do_not_depend_on_the_cut(spark, sf001):
+    run = lambda parts: sorted(map(tuple, _run_in_two_goes(
+        lambda f, r: jobs.sensor_window_stats(spark, f, r, max_files_per_trigger=1), sf001, "sensor_readings", "seq", parts, 1).collect()))
+    assert run(1) == run(4)
