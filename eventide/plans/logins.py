@@ -93,6 +93,45 @@ def suspect_login_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return suspect_logins(read_table(spark, base_dir, "login_events"), read_table(spark, base_dir, "user_actions"))
 
 
+DAY_MS = 86_400_000
+#: Accounts within a day that make an address suspicious.
+SPRAY_ACCOUNTS = 3
+
+
+def sprayed_addresses(events: DataFrame, within_ms: int = DAY_MS, accounts: int = SPRAY_ACCOUNTS) -> DataFrame:
+    """Addresses whose failed logins hit ``accounts`` or more users within ``within_ms``.
+
+    A failure counts its user for ``within_ms``. So a user comes in with a failure
+    that has none shortly before, and goes out after the last of such a run. Adding
+    up comings and goings gives the users at any time without looking back at rows.
+    """
+    address, ts = ["ip_addr"], F.col("ts_ms")
+    tries = events.where(F.col("event_type").isin("fail", "success") & F.col("ip_addr").isNotNull())
+    fails = tries.where("event_type = 'fail'").select("ip_addr", "user_id", "ts_ms").distinct()
+    runs = cut_lineage(prefix_aggregate(fails, [*address, "user_id"], ["ts_ms"], time_bucket("ts_ms", within_ms), ts, "before",
+                                        kind="max", inclusive=False), "failed_logins")
+    starts = runs.where(F.col("before").isNull() | (ts - F.col("before") >= within_ms))
+    last = runs.groupBy(*address, "user_id").agg((F.max("ts_ms") + within_ms).alias("ts_ms"))
+    moves = starts.select(*address, "ts_ms", F.lit(1).alias("step")).unionByName(
+        starts.where("before IS NOT NULL").select(*address, (F.col("before") + within_ms).alias("ts_ms"), F.lit(-1).alias("step"))
+    ).unionByName(last.select(*address, "ts_ms", F.lit(-1).alias("step")))
+    steps = moves.groupBy(*address, "ts_ms").agg(F.sum("step").alias("step"))
+    reach = prefix_aggregate(steps, address, ["ts_ms"], time_bucket("ts_ms", within_ms), F.col("step"), "reach", kind="sum")
+    peaks = reach.groupBy(*address).agg(F.max("reach").alias("peak_accounts"), F.max(
+        F.struct("reach", (-ts).alias("t"))).alias("first")).where(F.col("peak_accounts") >= accounts)
+    when = lambda kind: F.when(F.col("event_type") == kind, ts)
+    users = tries.groupBy(*address, "user_id").agg(F.min(when("fail")).alias("failed"), F.max(when("success")).alias("got_in"))
+    users = users.where("failed IS NOT NULL").groupBy(*address).agg(
+        F.count(F.lit(1)).alias("account_count"), F.count(F.when(F.col("got_in") >= F.col("failed"), 1)).alias("breached_count"))
+    return peaks.join(users, "ip_addr").select("ip_addr", "peak_accounts", (-F.col("first.t")).alias("peak_ts_ms"),
+                                               "account_count", "breached_count")
+
+
+def login_spray_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses that tried many accounts within a day, and how many of them they got into."""
+    return sprayed_addresses(read_table(spark, base_dir, "login_events"))
+
+
 # ------------------------------------------------------- reference SQL
 
 def _three_fails_sql(source: str) -> str:
@@ -125,3 +164,15 @@ SELECT a.seq AS success_seq, a.user_id, a.ts_ms AS success_ts_ms, a.ip_addr, fai
   coalesce(list_contains(ips, a.ip_addr), FALSE) AS same_address, coalesce(action_count, 0) AS action_count
 FROM a JOIN f USING (user_id, round) LEFT JOIN n ON n.login = a.seq WHERE a.event_type = 'success'
 """
+
+LOGIN_SPRAY_REPORT_SQL = """
+WITH a AS (SELECT * FROM login_events WHERE event_type IN ('fail', 'success') AND ip_addr IS NOT NULL),
+f AS (SELECT DISTINCT ip_addr, user_id, ts_ms FROM a WHERE event_type = 'fail'),
+r AS (SELECT x.ip_addr, x.ts_ms, count(DISTINCT y.user_id) AS reach
+      FROM f x JOIN f y ON x.ip_addr = y.ip_addr AND y.ts_ms > x.ts_ms - 86400000 AND y.ts_ms <= x.ts_ms GROUP BY ALL),
+p AS (SELECT ip_addr, max(reach) AS peak_accounts, arg_min(ts_ms, (-reach, ts_ms)) AS peak_ts_ms FROM r GROUP BY ip_addr),
+u AS (SELECT ip_addr, user_id, min(ts_ms) FILTER (event_type = 'fail') AS failed, max(ts_ms) FILTER (event_type = 'success') AS got_in
+      FROM a GROUP BY ALL)
+SELECT ip_addr, peak_accounts, peak_ts_ms, count(*) AS account_count, count(*) FILTER (got_in >= failed) AS breached_count
+FROM p JOIN u USING (ip_addr) WHERE failed IS NOT NULL AND peak_accounts >= 3 GROUP BY ALL
+"""
