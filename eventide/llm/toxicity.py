@@ -194,7 +194,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def learn(docs: DataFrame, labels: DataFrame, decoder: Decoder, fit_docs: int) -> ToxicWords:
-    """Count words in all labelled documents, and fit the logistic model on ``fit_docs`` of them at most."""
+    """Count words in ``fit_docs`` labelled documents at most, and fit the logistic model on the same ones."""
     shared = docs.sparkSession.sparkContext.broadcast(decoder)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +203,9 @@ def learn(docs: DataFrame, labels: DataFrame, decoder: Decoder, fit_docs: int) -
                 [sorted(shared.value.words(t)) for t in batch.column(2).to_pylist()], pa.list_(pa.string()))], ["doc_id", "toxic", "words"])
 
     known = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int")).distinct()
-    texts = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled")).select("labelled", "toxic", "text")
+    known = materialize(known.orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(fit_docs), "known_labels")
+    # Bounded by ``fit_docs``, and it spares moving the texts.
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("labelled", "toxic", "text")
     rows = materialize(texts.mapInArrow(words, "doc_id long, toxic int, words array<string>"), "labelled_words")
     sizes = dict(rows.groupBy("toxic").count().collect())
     of_class = lambda label: rows.where(F.col("toxic") == label).select(F.explode("words").alias("word")).groupBy("word").count()
@@ -218,19 +220,19 @@ def learn(docs: DataFrame, labels: DataFrame, decoder: Decoder, fit_docs: int) -
     def features(words, toxic):
         return given.value.features(words, toxic)
 
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs).select("toxic", features("words", "toxic").alias("x")).collect()
+    sample = rows.select("toxic", features("words", "toxic").alias("x")).collect()
     if sizes.get(0) and sizes.get(1):
         model.weights = _logistic(np.array([r["x"] for r in sample]), np.array([r["toxic"] for r in sample], float))
     return model
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, fit_docs: int = 20_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, fit_docs: int = 50_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text), learning from ``labels`` (doc_id, toxic).
 
     Returns doc_id, score (0 to 1, higher when toxic 1 is likelier) and
     predicted (1 from ``threshold`` on). Only the text is an input of a score.
-    The language model counts all texts, and words are counted in all labelled
-    ones; the few weights that join them are fitted on ``fit_docs`` of these.
+    The language model counts all texts. The weights of words are learnt from
+    ``fit_docs`` labelled documents at most, chosen by the hash of their doc_id.
     Labels other than 0 and 1 are ignored; without labels of both kinds every
     score is 0.5. Null and empty texts are texts without words. Rows may share a
     doc_id or have none. Other columns are ignored.
