@@ -42,6 +42,24 @@ def check_order(order_col: str, low: int, last: int | None) -> None:
         raise ValueError(f"{order_col} {low} arrived after {last}: the source's files must be read in the order of {order_col}")
 
 
+def partition_progress(rows: DataFrame, before: DataFrame | None, ts_col: str, order_col: str,
+                       partitions: int) -> tuple[DataFrame, int | None]:
+    """Largest event time and highest arrival number per ``partition`` up to this batch, and the smallest such time.
+
+    ``before`` is the table of the batch before. There is no smallest time until
+    all ``partitions`` have spoken.
+    """
+    found = rows.groupBy("partition").agg(F.max(ts_col).alias("max_ts"), F.min(order_col).alias("low"),
+                                          F.max(order_col).alias("last_order"))
+    known = {r["partition"]: (r["max_ts"], r["last_order"]) for r in before.collect()} if before else {}  # a row per partition
+    for r in found.collect():
+        newest, last = known.get(r["partition"], (None, None))
+        check_order(order_col, r["low"], last)
+        known[r["partition"]] = (max(r["max_ts"], newest) if newest is not None else r["max_ts"], r["last_order"])
+    table = rows.sparkSession.createDataFrame([(p, *v) for p, v in known.items()], "partition int, max_ts bigint, last_order bigint")
+    return table, min(v[0] for v in known.values()) if len(known) >= partitions else None
+
+
 def in_order(batch: DataFrame, order_col: str, last: int | None) -> int | None:
     """The highest ``order_col`` up to and with this batch.
 

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from eventide.operators.ordered import prefix_aggregate, sequence_bucket
+from eventide.sources.lines import tag_behavior_lines
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import BatchVersions, in_order, run_available
+from eventide.streaming.runner import BatchVersions, in_order, partition_progress, run_available
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ROWS_PER_BUCKET = 1 << 17
@@ -81,6 +82,28 @@ def stamped_stream(rows: DataFrame, root: str, order_col: str, ts_col: str) -> D
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "stamped", "rows"))
 
 
+def topic_with_progress(rows: DataFrame, root: str, order_col: str, ts_col: str, partitions: int) -> DataFrame:
+    """``rows`` of a topic as a stream again, with ``event_time``: what every partition had reached with the row's batch.
+
+    Partitions have no order between them, so time is that of the slowest. It
+    stands still until all have spoken.
+    """
+    spark, feed = rows.sparkSession, BatchVersions(rows.sparkSession, os.path.join(root, "stamped"))
+
+    def stamp(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in feed.completed("rows"):
+            return
+        path = feed.latest_before("progress", batch_id)
+        progress, slowest = partition_progress(batch, batch.sparkSession.read.parquet(path) if path else None, ts_col, order_col, partitions)
+        feed.write(progress, "progress", batch_id)
+        feed.publish(batch.withColumn("event_time", F.timestamp_millis(F.lit(max(slowest or 1, 1)))), "rows", batch_id)
+
+    schema = rows.withColumn("event_time", F.lit(None).cast("timestamp")).schema
+    run_available(rows.writeStream.foreachBatch(stamp).option("checkpointLocation", os.path.join(root, "stamped", "checkpoint")))
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(
+        os.path.join(root, "stamped", "rows")).withWatermark("event_time", "1 millisecond")
+
+
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The table that ``changes`` lead to: per key the row of the highest ``version``, unless that is a removal."""
     values = [c for c in changes.columns if c not in (*keys, "version")]
@@ -281,3 +304,76 @@ def sensor_outages(spark: SparkSession, source: str, root: str, longest_ms: int
                             "sensor_id string, silent_from_ms bigint, silent_until_ms bigint, is_removed boolean, version bigint",
                             root, "EventTime")
     return latest_rows(changes, ["sensor_id", "silent_from_ms"])
+
+
+# -------------------------------------------------------- abandoned carts
+
+
+class Carts(StatefulProcessor):
+    """What became of each time a user put an item in the cart; late lines correct it."""
+
+    def __init__(self, within_ms: int):
+        self.within_ms = within_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.carts = handle.getListState("carts", "cart long, bought long, reports int")
+        self.buys = handle.getListState("buys", "bought long")
+
+    def _report(self, key, rows: list[tuple]) -> Iterator[pd.DataFrame]:
+        if rows:
+            out = pd.DataFrame([(*key, cart, "abandoned" if bought is None else "bought", bought, False, n) for cart, bought, n in rows],
+                               columns=["user_id", "item_id", "cart_ts_ms", "status", "buy_ts_ms", "is_removed", "version"])
+            yield out.astype({"buy_ts_ms": "Int64"})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        carts = {r[0]: (r[1], r[2]) for r in self.carts.get()} if self.carts.exists() else {}
+        buys = {r[0] for r in self.buys.get()} if self.buys.exists() else set()
+        for part in rows:
+            bought = part["behavior"] == "buy"
+            buys.update(part["ts_ms"][bought].tolist())
+            for cart in set(part["ts_ms"][~bought].tolist()) - carts.keys():
+                carts[cart] = (None, 0)
+                self.handle.registerTimer(cart + self.within_ms)
+        ordered, changed = np.array(sorted(buys), np.int64), []
+        for cart, (before, n) in carts.items():
+            at = int(np.searchsorted(ordered, cart))
+            now = int(ordered[at]) if at < len(ordered) and ordered[at] <= cart + self.within_ms else None
+            if now != before:
+                carts[cart] = (now, n + 1)
+                changed.append((cart, now, n + 1))
+        if carts:
+            self.carts.put([(cart, *v) for cart, v in carts.items()])
+        if buys:
+            self.buys.put([(int(b),) for b in ordered])
+        yield from self._report(key, changed)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs() - self.within_ms
+        carts = [tuple(r) for r in self.carts.get()]
+        if (due, None, 0) in carts:
+            self.carts.put([(due, None, 1) if r[0] == due else r for r in carts])
+            yield from self._report(key, [(due, None, 1)])
+
+    def close(self) -> None:
+        pass
+
+
+def abandoned_carts(log_stream: DataFrame, root: str, partitions: int, within_ms: int = 86_400_000) -> DataFrame:
+    """Items put in a cart, with the first purchase within ``within_ms`` or as abandoned.
+
+    ``log_stream`` is a click-log topic of so many ``partitions``. A cart is reported
+    as abandoned once all of them have passed its time, or when the input ends. No
+    line is too late: a purchase that comes afterwards corrects the table.
+    """
+    lines = tag_behavior_lines(log_stream).where("reason IS NULL AND ts_ms IS NOT NULL")
+    lines = lines.select("partition", "offset_id", "user_id", "item_id", "behavior", "ts_ms")
+    rows = topic_with_progress(lines, root, "offset_id", "ts_ms", partitions).where("behavior IN ('cart', 'buy')")
+    keys = ["user_id", "item_id"]
+    changes = run_processor(rows.select(*keys, "behavior", "ts_ms", "event_time"), keys, Carts(within_ms),
+                            "user_id string, item_id string, cart_ts_ms bigint, status string, buy_ts_ms bigint, is_removed boolean, "
+                            "version int", root, "EventTime")
+    open_ = stored_state(log_stream.sparkSession, root, "carts").where("list_element.reports = 0").select(
+        *[f"key.{k}" for k in keys], F.col("list_element.cart").alias("cart_ts_ms"), F.lit("abandoned").alias("status"),
+        F.lit(None).cast("bigint").alias("buy_ts_ms"))
+    return latest_rows(changes, [*keys, "cart_ts_ms"]).unionByName(open_)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordered import prefix_aggregate, sequence_bucket
 from eventide.operators.windows import window_start, with_sliding_windows, with_tumbling_window
-from eventide.streaming.runner import BatchVersions, check_order
+from eventide.streaming.runner import BatchVersions, partition_progress
 
 _MERGE = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 _FN = {"sum": F.try_sum, "min": F.min, "max": F.max}
@@ -79,21 +79,6 @@ class ExactWindowStream:
         exprs = [_FN[_MERGE[kind]](name).alias(name) for name, kind, _ in self.aggs]
         return df.groupBy(*self.keys, "window_start_ms", "window_end_ms").agg(*exprs)
 
-    def _progress(self, rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, int | None]:
-        """Per partition, largest event time and highest arrival number up to this batch; and the smallest such time.
-
-        There is none until every partition has spoken.
-        """
-        found = rows.groupBy("partition").agg(F.max(self.ts_col).alias("max_ts"), F.min(self.order_col).alias("low"),
-                                              F.max(self.order_col).alias("last_order"))
-        known = {r["partition"]: (r["max_ts"], r["last_order"]) for r in before.collect()} if before else {}  # a row per partition
-        for r in found.collect():
-            newest, last = known.get(r["partition"], (None, None))
-            check_order(self.order_col, r["low"], last)
-            known[r["partition"]] = (max(r["max_ts"], newest) if newest is not None else r["max_ts"], r["last_order"])
-        table = rows.sparkSession.createDataFrame([(p, *v) for p, v in known.items()], "partition int, max_ts bigint, last_order bigint")
-        return table, min(v[0] for v in known.values()) if len(known) >= self.partitions else None
-
     # -- the batch function
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -105,7 +90,7 @@ class ExactWindowStream:
         try:
             path = store.latest_before("meta", batch_id)
             before = spark.read.parquet(path) if path else None
-            progress, newest = self._progress(rows, before)
+            progress, newest = partition_progress(rows, before, self.ts_col, self.order_col, self.partitions)
             seen = prefix_aggregate(rows, ["partition"], [self.order_col],
                                     sequence_bucket(self.order_col, self.rows_per_bucket),
                                     F.col(self.ts_col), "_seen", kind="max", inclusive=False)

@@ -262,14 +262,16 @@ def test_top2_repeats_value(spark, base):
     assert rows(user_functions.table_aggregate_top2(spark, d)) == want
 
 
-def test_hot_items_tie_break_and_report(spark, base):
-    d = base("behavior_log", [(0, "user_id,item_id,category_id,behavior,timestamp", 0),
-                              (1, "1,b,1,pv,3600", 0), (2, "1,a,1,pv,3600", 0),
-                              (3, "1,c,1,PV,3600", 0), (4, "1,d,1", 0)])
+def test_hot_items_tie_break_and_report(spark, base, tmp_path):
+    lines = ["user_id,item_id,category_id,behavior,timestamp", "1,b,1,pv,3600", "1,a,1,pv,3600", "1,c,1,PV,3600", "1,d,1"]
+    d = base("behavior_log", [(i, line, 0) for i, line in enumerate(lines)])
     ranked = rows(hot_items.hot_items_top3_plan(spark, d))
     assert len(ranked) == 24
     assert {(r[2], r[3]) for r in ranked} == {(1, "a"), (2, "b")}
-    report = rows(hot_items.hot_items_report(spark, d), ["window_end_ms"])[0][1]
+    (tmp_path / "log.csv").write_text("\n".join([*lines, "", "broken"]))
+    reports = hot_items.hot_items_report(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"))
+    report = rows(reports, ["window_end_ms"])[0][1]
+    assert sum("No.1:a" in (r[0] or "") for r in spark.read.text(str(tmp_path / "out" / "reports_text")).collect()) == 12
     assert report == ("=" * 33 + "\ntime: 1970-01-01 01:05:00.0\nNo.1:acount=1\nNo.2:bcount=1\n"
                       + "=" * 33 + "\n")
 

@@ -9,11 +9,14 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import sensors, streams
 from eventide.plans.user_functions import GateSwitch
 from eventide.streaming import stateful
 from eventide.streaming.keyed import keyed_process_stream
+from eventide.sources.tables import stream_table
+from eventide.sources.topics import topic_as_log
 from tests.helpers import rows
 from tests.test_streams import _check, _feed, _run_in_two_goes, _split
 
@@ -136,3 +139,26 @@ def test_outages_are_reported_while_they_last_and_corrected(spark):
             ([(8, "A", 18), (9, "B", 35)], [("A", 18, 30), ("A", 30, None), ("A", 5, 18)])]):
         _feed(feed, [batch(*rows_)], i)
         assert seen() == want
+
+
+def test_abandoned_carts_are_corrected_by_late_purchases(spark):
+    # Made-up lines of a topic with two partitions; times in hours.
+    feed, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(2))
+
+    def seen():
+        log = stream_table(spark, feed, "behavior_log", 1)
+        topic = log.select(F.col("value"), F.col("arrival_ms").cast("int").alias("partition"), F.col("offset_id").alias("offset"),
+                           F.timestamp_millis(F.lit(0)).alias("timestamp"))
+        out = stateful.abandoned_carts(topic_as_log(topic), root, 2)
+        reported = spark.read.parquet(os.path.join(root, "out")).where("status = 'abandoned'").count()
+        return sorted((r["user_id"], r["item_id"], r["cart_ts_ms"] // 3_600_000, r["buy_ts_ms"] and r["buy_ts_ms"] // 3_600_000)
+                      for r in out.collect()), reported
+
+    steps = [([(1, 0, "a,x,c,cart", 1), (2, 0, "a,x,c,pv", 90), (3, 0, "b,x,c,cart", 2), (4, 0, "b,x,c,buy", 26)],
+              [("a", "x", 1, None), ("b", "x", 2, 26)], 0),  # the other partition is silent
+             ([(5, 1, "c,x,c,pv", 80), (6, 1, "a,x,c,cart", 1)], [("a", "x", 1, None), ("b", "x", 2, 26)], 1),
+             ([(7, 0, "a,x,c,buy", 25), (8, 1, "b,x,c,buy", 3), (9, 1, "d,x,c,buy", 3)], [("a", "x", 1, 25), ("b", "x", 2, 3)], 1)]
+    for i, (lines, want, reported) in enumerate(steps):
+        _feed(feed, [pa.table({"offset_id": [r[0] for r in lines], "value": [f"{r[2]},{r[3] * 3600}" for r in lines],
+                               "arrival_ms": [r[1] for r in lines]})], i)
+        assert seen() == (want, reported)
