@@ -10,9 +10,11 @@ from eventide.plans.hot_items import BEHAVIOR_CSV_PARSE_SQL, VALID_BEHAVIOR_SQL
 from eventide.plans.orders import ORDER_PAY_TIMER_SQL
 from eventide.plans.sensors import GATE_SWITCHED_READINGS_SQL, SMOKE_FIRE_ALERT_SQL
 from eventide.plans.text import WORD_COUNT_TOTALS_SQL
+from eventide.plans.typed_lines import ALLOWED_LATENESS_UPDATES_SQL, VALID_TYPED_SQL
 from eventide.session import job_folder
+from eventide.sinks.files import write_table
 from eventide.sources.tables import table_glob
-from eventide.streaming import jobs, ordered_streams, stateful
+from eventide.streaming import jobs, live_windows, ordered_streams, stateful
 
 
 def sensor_stream_checkpointed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,8 +103,27 @@ def sensor_outages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stateful.sensor_outages(spark, table_glob(base_dir, "sensor_readings"), job_folder(spark, "sensor_outages_stream"))
 
 
+def live_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of typed lines per key and five-second window as they are emitted; dropped lines are counted in a side table."""
+    root = job_folder(spark, "live_window_counts")
+    emitted, dropped = live_windows.live_window_counts(spark, table_glob(base_dir, "typed_lines"), root)
+    write_table(dropped, f"{root}/dropped_counts")
+    return emitted
+
+
 # ------------------------------------------------------- reference SQL
 
+LIVE_WINDOW_COUNTS_SQL = f"""
+WITH v AS (SELECT key, line_no, ts_ms, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS ws,
+             max(ts_ms) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS e0, ts_ms - 5000 AS e1
+           FROM ({VALID_TYPED_SQL})),
+ticks AS (SELECT line_no, e1 - (((e1 % 5000) + 5000) % 5000) AS ws FROM v
+          WHERE e1 - (((e1 % 1000) + 1000) % 1000) > e0 AND ((e1 % 5000) + 5000) % 5000 >= 1000)
+SELECT DISTINCT key, ws AS window_start_ms, 'partial' AS kind, line_count FROM (
+  SELECT v.key, v.ws, t.line_no, count(*) AS line_count FROM ticks t JOIN v ON v.ws = t.ws AND v.line_no <= t.line_no GROUP BY ALL)
+UNION ALL ({ALLOWED_LATENESS_UPDATES_SQL})
+"""
+
 SENSOR_OUTAGES_STREAM_SQL = """
 SELECT sensor_id, ts_ms AS silent_from_ms, next_ms AS silent_until_ms FROM (
   SELECT DISTINCT sensor_id, ts_ms, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS next_ms,

@@ -13,7 +13,7 @@ is run again later goes on as if it had never ended.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -54,9 +54,13 @@ def in_arrival_order(rows: Iterator[pd.DataFrame], order_col: str) -> pd.DataFra
 # ------------------------------------------------------------- progress
 
 
-def stamped_stream(rows: DataFrame, root: str, order_col: str, ts_col: str) -> DataFrame:
+def stamped_stream(rows: DataFrame, root: str, order_col: str, ts_col: str,
+                   shape: Callable[[DataFrame], DataFrame] = lambda stamped: stamped.drop("before_ms")) -> DataFrame:
     """``rows`` as a stream again, each with ``newest_ms``: the largest ``ts_col`` of all rows up to it.
 
+    ``shape`` may work on each batch before it is handed on, and also finds
+    ``before_ms``, the largest time before the row. It must keep the largest ``newest_ms``.
+
     What a row finds depends on how far event time had come when it arrived, not
     on the batch it came in. Each batch takes the running maximum over its rows,
     starting from the one before, and hands its rows on as one folder. A folder
@@ -71,13 +75,15 @@ def stamped_stream(rows: DataFrame, root: str, order_col: str, ts_col: str) -> D
         newest, last = batch.sparkSession.read.parquet(before).first() if before else (None, None)
         last = in_order(batch, order_col, last)
         stamped = prefix_aggregate(batch, [], [order_col], sequence_bucket(order_col, ROWS_PER_BUCKET), F.col(ts_col),
-                                   "newest_ms", kind="max", inclusive=True)
-        stamped = stamped.withColumn("newest_ms", F.greatest("newest_ms", F.lit(newest).cast("bigint"))).select(*schema.names)
-        feed.publish(stamped, "rows", batch_id)
+                                   "before_ms", kind="max", inclusive=False)
+        stamped = stamped.withColumn("before_ms", F.greatest("before_ms", F.lit(newest).cast("bigint")))
+        stamped = stamped.withColumn("newest_ms", F.greatest("before_ms", ts_col)).select(*rows.columns, "before_ms", "newest_ms")
+        feed.publish(shape(stamped), "rows", batch_id)
         newest = spark.read.parquet(feed.path("rows", batch_id)).agg(F.max("newest_ms")).first()[0] or newest
         feed.write(batch.sparkSession.createDataFrame([(newest, last)], "newest bigint, last bigint"), "progress", batch_id)
 
-    schema = rows.withColumn("newest_ms", F.lit(None).cast("bigint")).schema
+    unknown = F.lit(None).cast("bigint")
+    schema = shape(rows.withColumn("before_ms", unknown).withColumn("newest_ms", unknown)).schema
     run_available(rows.writeStream.foreachBatch(stamp).option("checkpointLocation", os.path.join(root, "stamped", "checkpoint")))
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "stamped", "rows"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import sensors, streams
 from eventide.plans.user_functions import GateSwitch
-from eventide.streaming import stateful
+from eventide.streaming import live_windows, stateful
 from eventide.streaming.keyed import keyed_process_stream
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import topic_as_log
@@ -162,3 +163,68 @@ def test_abandoned_carts_are_corrected_by_late_purchases(spark):
         _feed(feed, [pa.table({"offset_id": [r[0] for r in lines], "value": [f"{r[2]},{r[3] * 3600}" for r in lines],
                                "arrival_ms": [r[1] for r in lines]})], i)
         assert seen() == (want, reported)
+
+
+def _typed(lines, start=1):
+    return pa.table({"line_no": list(range(start, start + len(lines))), "source": ["console_a"] * len(lines), "value": lines})
+
+
+@pytest.mark.parametrize("folder,parts", [("sf0.01", 1), ("sf0.01", 5), ("odd", 4)])
+def test_live_window_counts(spark, data_root, folder, parts):
+    base = os.path.join(data_root, folder)
+    out = _run_in_two_goes(lambda f, r: live_windows.live_window_counts(spark, f, r, max_files_per_trigger=1)[0], base,
+                           "typed_lines", "line_no", parts, parts // 2 or 1)
+    _check(out, base, streams.LIVE_WINDOW_COUNTS_SQL)
+
+
+def live_log(lines):
+    """Emissions and dropped lines by the plain rule: every window is looked at after every line."""
+    counts, partials, closed, log, dropped, time = {}, {}, set(), [], collections.Counter(), None
+    for key, ts in lines:
+        window = (key, ts // 5 * 5)
+        if time is not None and time >= window[1] + 10:
+            dropped[key] += 1
+            continue
+        counts[window] = counts.get(window, 0) + 1
+        if time is not None and time >= window[1] + 5:
+            log.append((*window, "update" if window in closed else "first", counts[window]))
+            closed.add(window)
+        now = ts - 5 if time is None else max(time, ts - 5)
+        for w, n in counts.items():
+            passed = [t for t in range(w[1] + 1, w[1] + 5) if (time is None or time < t) and t <= now]
+            if passed and now < w[1] + 5 and partials.get(w) != n:
+                partials[w] = n
+                log.append((*w, "partial", n))
+            if now >= w[1] + 5 and w not in closed:
+                closed.add(w)
+                log.append((*w, "first", n))
+        time = now
+    log += [(*w, "first", n) for w, n in counts.items() if w not in closed]
+    return sorted(log), dropped
+
+
+@pytest.mark.parametrize("cut", [None, 20])
+def test_live_window_counts_equal_the_plain_rule(spark, cut):
+    # Made-up lines: dense times with some disorder, a long silence, a time before 1970 and one far ahead.
+    rng = random.Random(7)
+    lines = [("abc"[rng.randrange(3)], 100 + i // 4 - rng.choice([0, 0, 0, 1, 4, 9, 14, 30])) for i in range(120)]
+    lines = [("a", -7), ("a", -6), *lines, ("b", 5000), ("c", 4999), ("b", 5001), ("a", 90_000_000_000), ("a", 3)]
+    feed, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(2))
+    step = cut or len(lines)
+    _feed(feed, [_typed([f"{k} {t}" for k, t in lines[i:i + step]], i + 1) for i in range(0, len(lines), step)], 0)
+    emitted, dropped = live_windows.live_window_counts(spark, feed, root, max_files_per_trigger=1)
+    want, lost = live_log(lines)
+    assert sorted((r[0], r[1] // 1000, r[2], r[3]) for r in emitted.collect()) == want
+    assert {r[0]: r[1] for r in dropped.collect()} == lost
+    assert {kind for _, _, kind, _ in want} == {"partial", "first", "update"} and lost
+
+
+def test_live_window_counts_while_the_stream_runs(spark):
+    # Made-up lines of one key, a few at a time.
+    feed, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(2))
+    log = []
+    for i, times in enumerate([(1, 2), (7, 8), (11,)]):
+        _feed(feed, [_typed([f"a {t}" for t in times], 10 * i)], i)
+        log.append(sorted(tuple(r)[1:] for r in live_windows.live_window_counts(spark, feed, root)[0].collect()))
+    assert log == [[(0, "first", 2)], [(0, "first", 2), (0, "partial", 2), (5000, "first", 2)],
+                   [(0, "first", 2), (0, "partial", 2), (5000, "first", 2), (5000, "partial", 2), (10_000, "first", 1)]]
