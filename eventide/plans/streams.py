@@ -7,14 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.hot_items import BEHAVIOR_CSV_PARSE_SQL, VALID_BEHAVIOR_SQL
-from eventide.plans.orders import ORDER_PAY_TIMER_SQL
+from eventide.plans.orders import ORDER_PAY_PATTERN_SQL, ORDER_PAY_TIMER_SQL
 from eventide.plans.sensors import GATE_SWITCHED_READINGS_SQL, SMOKE_FIRE_ALERT_SQL
 from eventide.plans.text import WORD_COUNT_TOTALS_SQL
 from eventide.plans.typed_lines import ALLOWED_LATENESS_UPDATES_SQL, VALID_TYPED_SQL
 from eventide.session import job_folder
 from eventide.sinks.files import write_table
 from eventide.sources.tables import table_glob
-from eventide.streaming import jobs, live_windows, ordered_streams, stateful
+from eventide.streaming import jobs, live_patterns, live_windows, ordered_streams, stateful
 
 
 def sensor_stream_checkpointed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,8 +111,20 @@ def live_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return emitted
 
 
+def order_pay_pattern_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders paid right after their creation or not followed up in time, as a stream that waits an hour for late events."""
+    return live_patterns.create_then_pay_stream(spark, table_glob(base_dir, "order_events"), job_folder(spark, "order_pay_pattern_stream"))
+
+
 # ------------------------------------------------------- reference SQL
 
+ORDER_PAY_PATTERN_STREAM_SQL = f"""
+WITH in_time AS (SELECT * FROM (
+  SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM order_events)
+  WHERE newest IS NULL OR ts_ms >= newest - 3600000)
+{ORDER_PAY_PATTERN_SQL.replace("order_events", "in_time")}
+"""
+
 LIVE_WINDOW_COUNTS_SQL = f"""
 WITH v AS (SELECT key, line_no, ts_ms, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS ws,
              max(ts_ms) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS e0, ts_ms - 5000 AS e1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import sensors, streams
 from eventide.plans.user_functions import GateSwitch
-from eventide.streaming import live_windows, stateful
+from eventide.streaming import live_patterns, live_windows, stateful
 from eventide.streaming.keyed import keyed_process_stream
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import topic_as_log
@@ -228,3 +228,28 @@ def test_live_window_counts_while_the_stream_runs(spark):
         log.append(sorted(tuple(r)[1:] for r in live_windows.live_window_counts(spark, feed, root)[0].collect()))
     assert log == [[(0, "first", 2)], [(0, "first", 2), (0, "partial", 2), (5000, "first", 2)],
                    [(0, "first", 2), (0, "partial", 2), (5000, "first", 2), (5000, "partial", 2), (10_000, "first", 1)]]
+
+
+@pytest.mark.parametrize("folder,parts", [("sf0.01", 5), ("odd", 3)])
+def test_create_then_pay_stream(spark, data_root, folder, parts):
+    base = os.path.join(data_root, folder)
+    out = _run_in_two_goes(lambda f, r: live_patterns.create_then_pay_stream(spark, f, r, max_files_per_trigger=1), base,
+                           "order_events", "seq", parts, parts // 2 or 1)
+    _check(out, base, streams.ORDER_PAY_PATTERN_STREAM_SQL)
+
+
+def test_create_then_pay_waits_for_late_events_only_so_long(spark):
+    # Made-up events; times in seconds, with a bound of 20.
+    feed, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(2))
+    log = []
+    for i, events in enumerate([[("x", "create", 100), ("y", "create", 100), ("z", "create", 101), ("z", "pay", 111), ("w", "pay", 125)],
+                                [("x", "pay", 105), ("y", "refund", 106), ("w", "pay", 140)],
+                                [("x", "refund", 101), ("w", "create", 139)]]):
+        _feed(feed, [pa.table({"seq": [10 * i + j for j in range(len(events))], "order_id": [e[0] for e in events],
+                               "event_type": [e[1] for e in events], "ts_ms": [e[2] * 1000 for e in events]})], i)
+        out = live_patterns.create_then_pay_stream(spark, feed, root, bound_ms=20_000)
+        log.append(sorted((r["order_id"], r["status"], r["pay_ts_ms"]) for r in out.collect()))
+    assert log == [[("x", "timeout", None), ("y", "timeout", None), ("z", "timeout", None)],
+                   [("x", "paid", 105_000), ("z", "timeout", None)],
+                   [("w", "paid", 140_000), ("x", "paid", 105_000), ("z", "timeout", None)]]
+    assert spark.read.parquet(os.path.join(root, "out")).count() == 2  # x and z are settled, w still waits
