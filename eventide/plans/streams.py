@@ -116,6 +116,11 @@ def order_pay_pattern_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_patterns.create_then_pay_stream(spark, table_glob(base_dir, "order_events"), job_folder(spark, "order_pay_pattern_stream"))
 
 
+def temperature_rise_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts of sensors that keep from falling for a second after a rise, as a stream that waits an hour for late readings."""
+    return live_patterns.rise_alerts_stream(spark, table_glob(base_dir, "sensor_readings"), job_folder(spark, "temperature_rise_alert_stream"))
+
+
 # ------------------------------------------------------- reference SQL
 
 ORDER_PAY_PATTERN_STREAM_SQL = f"""

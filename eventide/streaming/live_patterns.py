@@ -1,7 +1,7 @@
-"""Orders followed by their payment, found while the stream runs.
+"""Patterns over each key's rows in order of time, found while the stream runs.
 
-Events come out of order. Each waits in its order's state until none can arrive any
-more that would come before the end of its time; then a timer settles it.
+Rows come out of order. Each waits in its key's state until none can arrive any
+more that would come before it or within its time; then a timer settles it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from eventide.plans.orders import DEADLINE_MS, create_then_pay
 from eventide.sources.tables import stream_table
-from eventide.streaming.stateful import run_processor, stamped_stream, stored_state
+from eventide.streaming.stateful import run_processor, settling_stream, stored_state
 
+ALERTS = "sensor_id string, alert_ts_ms bigint"
 FOUND = "create_seq bigint, order_id string, create_ts_ms bigint, status string, pay_ts_ms bigint"
 
 
@@ -68,9 +69,87 @@ def create_then_pay_stream(spark: SparkSession, source: str, root: str, within_m
     are left out. What still waits when the input ends is settled with what is known.
     """
     events = stream_table(spark, source, "order_events", max_files_per_trigger)
-    in_time = F.col("before_ms").isNull() | (F.col("ts_ms") >= F.col("before_ms") - bound_ms)
-    stamped = stamped_stream(events, root, "seq", "ts_ms", lambda rows: rows.where(in_time).drop("before_ms"))
-    timed = stamped.withColumn("event_time", F.timestamp_millis("newest_ms")).withWatermark("event_time", f"{bound_ms + 1} milliseconds")
+    timed = settling_stream(events, root, "seq", "ts_ms", bound_ms)
     found = run_processor(timed, "order_id", CreateThenPay(within_ms), FOUND, root, "EventTime")
     waiting = stored_state(spark, root, "events").select("key.order_id", "list_element.*")
     return found.unionByName(create_then_pay(waiting, within_ms))
+
+
+# ------------------------------------------------------------ rise alerts
+
+
+def _watch(rows: list[tuple], value: float | None, deadline: int | None, delay_ms: int) -> tuple[list[int], float | None, int | None]:
+    """Alerts due before the last of the ordered ``rows``, the last value, and the deadline of an alert still to come."""
+    alerts = []
+    for ts, _, now in rows:
+        if deadline is not None and deadline < ts:
+            alerts.append(deadline)
+            deadline = None
+        if value is not None and now < value:
+            deadline = None
+        elif value is not None and now > value and deadline is None:
+            deadline = ts + delay_ms
+        value = now
+    return alerts, value, deadline
+
+
+class RiseAlerts(StatefulProcessor):
+    """A sensor's last settled temperature, the alert it may be heading for, and readings not settled yet."""
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "ts_ms long, seq long, temperature double")
+        self.alarm = handle.getValueState("alarm", "temperature double, deadline long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = [r for part in rows for r in zip(part["ts_ms"].tolist(), part["seq"].tolist(), part["temperature"].tolist())]
+        self.waiting.appendList(new)
+        self.handle.registerTimer(max(r[0] for r in new) + self.delay_ms)  # no alert of these rows is due later
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        settled = expiredTimerInfo.getExpiryTimeInMs()
+        rows = sorted(tuple(r) for r in self.waiting.get()) if self.waiting.exists() else []
+        value, deadline = self.alarm.get() if self.alarm.exists() else (None, None)
+        alerts, value, deadline = _watch([r for r in rows if r[0] <= settled], value, deadline, self.delay_ms)
+        if deadline is not None and deadline <= settled:
+            alerts.append(deadline)
+            deadline = None
+        later = [r for r in rows if r[0] > settled]
+        if later:
+            self.waiting.put(later)
+        else:
+            self.waiting.clear()
+        if value is not None:
+            self.alarm.update((value, deadline))
+        if alerts:
+            yield pd.DataFrame({"sensor_id": key[0], "alert_ts_ms": alerts})
+
+    def close(self) -> None:
+        pass
+
+
+def rise_alerts_stream(spark: SparkSession, source: str, root: str, delay_ms: int = 1000, bound_ms: int = 3_600_000,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts of sensors whose temperature did not fall for ``delay_ms`` after a rise.
+
+    Alerts wait for readings up to ``bound_ms`` behind the newest; those further behind
+    are left out. When the input ends, alerts still to come are given as well.
+    """
+    readings = stream_table(spark, source, "sensor_readings", max_files_per_trigger).where("temperature IS NOT NULL")
+    timed = settling_stream(readings.select("seq", "sensor_id", "ts_ms", "temperature"), root, "seq", "ts_ms", bound_ms)
+    alerts = run_processor(timed, "sensor_id", RiseAlerts(delay_ms), ALERTS, root, "EventTime")
+
+    def finish(key: tuple, waiting: pd.DataFrame, alarm: pd.DataFrame) -> pd.DataFrame:
+        value, deadline = alarm[["temperature", "deadline"]].iloc[0] if len(alarm) else (None, None)
+        rows = sorted(waiting[["ts_ms", "seq", "temperature"]].itertuples(index=False, name=None))
+        due, _, last = _watch(rows, value, None if pd.isna(deadline) else int(deadline), delay_ms)
+        due += [] if last is None else [last]
+        return pd.DataFrame([(key[0], ts) for ts in due], columns=["sensor_id", "alert_ts_ms"])
+
+    waiting = stored_state(spark, root, "waiting").select("key.sensor_id", "list_element.*").groupBy("sensor_id")
+    alarm = stored_state(spark, root, "alarm").select("key.sensor_id", "value.*").groupBy("sensor_id")
+    return alerts.unionByName(waiting.cogroup(alarm).applyInPandas(finish, ALERTS))

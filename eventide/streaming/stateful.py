@@ -88,6 +88,16 @@ def stamped_stream(rows: DataFrame, root: str, order_col: str, ts_col: str,
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "stamped", "rows"))
 
 
+def settling_stream(rows: DataFrame, root: str, order_col: str, ts_col: str, bound_ms: int) -> DataFrame:
+    """``rows`` as a stream again, without those more than ``bound_ms`` behind the newest before them.
+
+    Its watermark passes a time once no row of that time can come any more.
+    """
+    in_time = F.col("before_ms").isNull() | (F.col(ts_col) >= F.col("before_ms") - bound_ms)
+    stamped = stamped_stream(rows, root, order_col, ts_col, lambda found: found.where(in_time).drop("before_ms"))
+    return stamped.withColumn("event_time", F.timestamp_millis("newest_ms")).withWatermark("event_time", f"{bound_ms + 1} milliseconds")
+
+
 def topic_with_progress(rows: DataFrame, root: str, order_col: str, ts_col: str, partitions: int) -> DataFrame:
     """``rows`` of a topic as a stream again, with ``event_time``: what every partition had reached with the row's batch.
 

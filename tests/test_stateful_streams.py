@@ -19,6 +19,7 @@ from eventide.streaming.keyed import keyed_process_stream
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import topic_as_log
 from tests.helpers import rows
+from tests.test_timer_models import rise_model
 from tests.test_streams import _check, _feed, _run_in_two_goes, _split
 
 
@@ -253,3 +254,13 @@ def test_create_then_pay_waits_for_late_events_only_so_long(spark):
                    [("x", "paid", 105_000), ("z", "timeout", None)],
                    [("w", "paid", 140_000), ("x", "paid", 105_000), ("z", "timeout", None)]]
     assert spark.read.parquet(os.path.join(root, "out")).count() == 2  # x and z are settled, w still waits
+
+
+@pytest.mark.parametrize("folder,parts,bound_ms", [("sf0.01", 4, 3_600_000), ("odd", 3, 20_000)])
+def test_rise_alerts_stream(spark, data_root, folder, parts, bound_ms):
+    base = os.path.join(data_root, folder)
+    out = _run_in_two_goes(lambda f, r: live_patterns.rise_alerts_stream(spark, f, r, bound_ms=bound_ms, max_files_per_trigger=1), base,
+                           "sensor_readings", "seq", parts, parts // 2)
+    readings = pq.read_table(os.path.join(base, "sensor_readings.parquet")).to_pandas().dropna(subset="temperature").sort_values("seq")
+    in_time = readings[~(readings["ts_ms"] < readings["ts_ms"].cummax().shift() - bound_ms)]
+    assert sorted(tuple(r) for r in out.collect()) == rise_model(in_time)
