@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -41,6 +41,23 @@ def run_processor(stream: DataFrame, key: str | list[str], processor: StatefulPr
     return spark.read.schema(schema).parquet(out)
 
 
+def run_by_key(totals: DataFrame, write: Callable[[DataFrame, int], None], root: str) -> None:
+    """Run a streaming aggregation, handing ``write`` the keys that each batch has changed.
+
+    Fit for very many keys: no Python code is called for a key.
+    """
+    totals.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+    def once(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            write(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    run_available(totals.writeStream.outputMode("update").foreachBatch(once).option("checkpointLocation", os.path.join(root, "checkpoint")))
+
+
 def stored_state(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The state variable ``name`` of every key, as the last batch left it: ``key`` and ``value`` (or ``list_element``)."""
     return spark.read.format("statestore").option("stateVarName", name).load(os.path.join(root, "checkpoint"))
@@ -98,11 +115,11 @@ def settling_stream(rows: DataFrame, root: str, order_col: str, ts_col: str, bou
     return stamped.withColumn("event_time", F.timestamp_millis("newest_ms")).withWatermark("event_time", f"{bound_ms + 1} milliseconds")
 
 
-def topic_with_progress(rows: DataFrame, root: str, order_col: str, ts_col: str, partitions: int) -> DataFrame:
-    """``rows`` of a topic as a stream again, with ``event_time``: what every partition had reached with the row's batch.
+def topic_with_progress(rows: DataFrame, root: str, order_col: str, ts_col: str, partitions: int, wanted: Column) -> DataFrame:
+    """The ``wanted`` rows of a topic as a stream again, with ``reached_ms``: the time that every partition had reached with their batch.
 
-    Partitions have no order between them, so time is that of the slowest. It
-    stands still until all have spoken.
+    Partitions have no order between them, so time is that of the slowest. It is
+    null until all have spoken. Each batch has a row with nothing but that time.
     """
     spark, feed = rows.sparkSession, BatchVersions(rows.sparkSession, os.path.join(root, "stamped"))
 
@@ -112,12 +129,13 @@ def topic_with_progress(rows: DataFrame, root: str, order_col: str, ts_col: str,
         path = feed.latest_before("progress", batch_id)
         progress, slowest = partition_progress(batch, batch.sparkSession.read.parquet(path) if path else None, ts_col, order_col, partitions)
         feed.write(progress, "progress", batch_id)
-        feed.publish(batch.withColumn("event_time", F.timestamp_millis(F.lit(max(slowest or 1, 1)))), "rows", batch_id)
+        time = batch.sparkSession.createDataFrame([(slowest,)], "reached_ms bigint")
+        feed.publish(batch.where(wanted).withColumn("reached_ms", F.lit(slowest).cast("bigint")).unionByName(time, allowMissingColumns=True),
+                     "rows", batch_id)
 
-    schema = rows.withColumn("event_time", F.lit(None).cast("timestamp")).schema
+    schema = rows.withColumn("reached_ms", F.lit(None).cast("bigint")).schema
     run_available(rows.writeStream.foreachBatch(stamp).option("checkpointLocation", os.path.join(root, "stamped", "checkpoint")))
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(
-        os.path.join(root, "stamped", "rows")).withWatermark("event_time", "1 millisecond")
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, "stamped", "rows"))
 
 
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -325,71 +343,43 @@ def sensor_outages(spark: SparkSession, source: str, root: str, longest_ms: int
 # -------------------------------------------------------- abandoned carts
 
 
-class Carts(StatefulProcessor):
-    """What became of each time a user put an item in the cart; late lines correct it."""
-
-    def __init__(self, within_ms: int):
-        self.within_ms = within_ms
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.carts = handle.getListState("carts", "cart long, bought long, reports int")
-        self.buys = handle.getListState("buys", "bought long")
-
-    def _report(self, key, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        if rows:
-            out = pd.DataFrame([(*key, cart, "abandoned" if bought is None else "bought", bought, False, n) for cart, bought, n in rows],
-                               columns=["user_id", "item_id", "cart_ts_ms", "status", "buy_ts_ms", "is_removed", "version"])
-            yield out.astype({"buy_ts_ms": "Int64"})
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        carts = {r[0]: (r[1], r[2]) for r in self.carts.get()} if self.carts.exists() else {}
-        buys = {r[0] for r in self.buys.get()} if self.buys.exists() else set()
-        for part in rows:
-            bought = part["behavior"] == "buy"
-            buys.update(part["ts_ms"][bought].tolist())
-            for cart in set(part["ts_ms"][~bought].tolist()) - carts.keys():
-                carts[cart] = (None, 0)
-                self.handle.registerTimer(cart + self.within_ms)
-        ordered, changed = np.array(sorted(buys), np.int64), []
-        for cart, (before, n) in carts.items():
-            at = int(np.searchsorted(ordered, cart))
-            now = int(ordered[at]) if at < len(ordered) and ordered[at] <= cart + self.within_ms else None
-            if now != before:
-                carts[cart] = (now, n + 1)
-                changed.append((cart, now, n + 1))
-        if carts:
-            self.carts.put([(cart, *v) for cart, v in carts.items()])
-        if buys:
-            self.buys.put([(int(b),) for b in ordered])
-        yield from self._report(key, changed)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs() - self.within_ms
-        carts = [tuple(r) for r in self.carts.get()]
-        if (due, None, 0) in carts:
-            self.carts.put([(due, None, 1) if r[0] == due else r for r in carts])
-            yield from self._report(key, [(due, None, 1)])
-
-    def close(self) -> None:
-        pass
-
-
 def abandoned_carts(log_stream: DataFrame, root: str, partitions: int, within_ms: int = 86_400_000) -> DataFrame:
     """Items put in a cart, with the first purchase within ``within_ms`` or as abandoned.
 
     ``log_stream`` is a click-log topic of so many ``partitions``. A cart is reported
     as abandoned once all of them have passed its time, or when the input ends. No
-    line is too late: a purchase that comes afterwards corrects the table.
+    line is too late: a purchase that comes afterwards corrects the table. Spark's
+    aggregation keeps the times of each user and item; carts that are not reported
+    yet wait in a table of their own.
     """
+    spark, keys = log_stream.sparkSession, ["user_id", "item_id"]
     lines = tag_behavior_lines(log_stream).where("reason IS NULL AND ts_ms IS NOT NULL")
-    lines = lines.select("partition", "offset_id", "user_id", "item_id", "behavior", "ts_ms")
-    rows = topic_with_progress(lines, root, "offset_id", "ts_ms", partitions).where("behavior IN ('cart', 'buy')")
-    keys = ["user_id", "item_id"]
-    changes = run_processor(rows.select(*keys, "behavior", "ts_ms", "event_time"), keys, Carts(within_ms),
-                            "user_id string, item_id string, cart_ts_ms bigint, status string, buy_ts_ms bigint, is_removed boolean, "
-                            "version int", root, "EventTime")
-    open_ = stored_state(log_stream.sparkSession, root, "carts").where("list_element.reports = 0").select(
-        *[f"key.{k}" for k in keys], F.col("list_element.cart").alias("cart_ts_ms"), F.lit("abandoned").alias("status"),
-        F.lit(None).cast("bigint").alias("buy_ts_ms"))
-    return latest_rows(changes, [*keys, "cart_ts_ms"]).unionByName(open_)
+    lines = lines.select("partition", "offset_id", *keys, "behavior", "ts_ms")
+    rows = topic_with_progress(lines, root, "offset_id", "ts_ms", partitions, F.col("behavior").isin("cart", "buy"))
+    time = F.when(F.col("ts_ms").isNotNull(), F.struct("ts_ms", (F.col("behavior") == "buy").alias("is_buy")))
+    times = rows.groupBy(*keys).agg(F.collect_set(time).alias("times"), F.max("reached_ms").alias("reached_ms"))
+    store = BatchVersions(spark, root)
+    # The smallest time of a purchase at or after the row's.
+    bought = F.min(F.when(F.col("is_buy"), F.col("ts_ms"))).over(Window.partitionBy(*keys).orderBy(F.desc("ts_ms")))
+
+    def report(changed: DataFrame, batch_id: int) -> None:
+        reached = changed.agg(F.max("reached_ms")).first()[0]
+        carts = changed.select(*keys, F.inline("times")).withColumn("bought", bought).where("NOT is_buy").select(
+            *keys, F.col("ts_ms").alias("cart_ts_ms"), F.when(F.col("bought") <= F.col("ts_ms") + within_ms, F.col("bought")).alias("buy_ts_ms"))
+        waiting = store.latest_before("waiting", batch_id)
+        if waiting:
+            carts = carts.unionByName(changed.sparkSession.read.parquet(waiting).join(changed.select(*keys), keys, "left_anti"))
+        known = F.col("buy_ts_ms").isNotNull() | F.coalesce(F.col("cart_ts_ms") + within_ms < F.lit(reached).cast("bigint"), F.lit(False))
+        store.write(_with_status(carts.where(known)).withColumn("version", F.lit(batch_id).cast("bigint")), "out", batch_id)
+        store.write(carts.where(~known), "waiting", batch_id)
+
+    run_by_key(times, report, root)
+    schema = "user_id string, item_id string, cart_ts_ms bigint, status string, buy_ts_ms bigint"
+    reports = store.read_all("out", f"{schema}, version bigint").withColumn("is_removed", F.lit(False))
+    waiting, table = store.latest("waiting"), latest_rows(reports, [*keys, "cart_ts_ms"])
+    return table.unionByName(_with_status(spark.read.parquet(waiting))) if waiting else table
+
+
+def _with_status(carts: DataFrame) -> DataFrame:
+    status = F.when(F.col("buy_ts_ms").isNull(), "abandoned").otherwise("bought")
+    return carts.select("user_id", "item_id", "cart_ts_ms", status.alias("status"), "buy_ts_ms")

@@ -166,6 +166,17 @@ def test_abandoned_carts_are_corrected_by_late_purchases(spark):
         assert seen() == (want, reported)
 
 
+def test_abandoned_carts_call_no_python_for_a_cart(spark, monkeypatch):
+    # Made-up lines; times in hours. The cart of 30 finds the purchase of 40, that of 1 comes too early for it.
+    monkeypatch.setattr(stateful, "run_processor", None)
+    feed, root = (tempfile.mkdtemp(prefix="eventide-feed-") for _ in range(2))
+    lines = [f"a,x,c,{kind},{hour * 3600}" for kind, hour in (("cart", 1), ("cart", 30), ("buy", 40), ("buy", 41), ("pv", 99))]
+    _feed(feed, [pa.table({"offset_id": range(5), "value": lines, "arrival_ms": [0] * 5})], 0)
+    log = stream_table(spark, feed, "behavior_log").withColumn("partition", F.lit(0))
+    assert rows(stateful.abandoned_carts(log, root, 1)) == [("a", "x", 108_000_000, "bought", 144_000_000),
+                                                            ("a", "x", 3_600_000, "abandoned", None)]
+
+
 def _typed(lines, start=1):
     return pa.table({"line_no": list(range(start, start + len(lines))), "source": ["console_a"] * len(lines), "value": lines})
 
