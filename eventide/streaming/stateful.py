@@ -185,61 +185,32 @@ def top2_changes(spark: SparkSession, source: str, root: str, max_files_per_trig
 # --------------------------------------------------------- order statuses
 
 
-class OrderStatus(StatefulProcessor):
-    """Statuses of an order, each emitted when it changes.
+EMISSION = "status string, create_ts_ms bigint, pay_ts_ms bigint"
 
-    A row first moves event time, which may end the wait for a payment, and then
-    joins its order. A timer ends the wait of orders that get no more rows.
-    """
-
-    def __init__(self, deadline_ms: int):
-        self.deadline_ms = deadline_ms
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.order = handle.getValueState("order", "created long, paid long, status string, emitted int")
-
-    def _status(self, created: int | None, paid: int | None, event_ms: int) -> str | None:
-        if paid is not None:
-            return "paid" if created is None or paid <= created + self.deadline_ms else "paid_late"
-        return "unpaid" if created is not None and event_ms >= created + self.deadline_ms else None
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        created, paid, status, n = self.order.get() if self.order.exists() else (None, None, None, 0)
-        began, out = created, []
-        batch = in_arrival_order(rows, "seq")
-        for is_create, ts, newest in zip(batch["event_type"] == "create", batch["ts_ms"].tolist(), batch["newest_ms"].tolist()):
-            for joined in (False, True):
-                if joined and is_create:
-                    created = ts if created is None else min(created, ts)
-                elif joined:
-                    paid = ts if paid is None else min(paid, ts)
-                now = self._status(created, paid, newest - 1)
-                if now is not None and now != status:
-                    status, n = now, n + 1
-                    out.append((key[0], n, status, created, paid))
-        self.order.update((created, paid, status, n))
-        if status is None and created != began:
-            self.handle.registerTimer(created + self.deadline_ms)
-        if out:
-            yield _emissions(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        created, paid, status, n = self.order.get()
-        if status is None and self._status(created, paid, timerValues.getCurrentWatermarkInMs()):
-            self.order.update((created, paid, "unpaid", n + 1))
-            yield _emissions([(key[0], n + 1, "unpaid", created, None)])
-
-    def close(self) -> None:
-        pass
 
+def _emissions(history: Column, event_ms: Column, deadline_ms: int) -> Column:
+    """Statuses that an order has taken on once event time is ``event_ms``, as an array in order.
 
-EMISSION_SCHEMA = "order_id string, emission_no int, status string, create_ts_ms bigint, pay_ts_ms bigint"
+    A row first moves event time, which may end the wait for a payment, and then
+    joins its order. Time that passes after the last row may end the wait as well.
+    """
+    none = F.lit(None).cast("bigint")
+    step = lambda created, paid, now: F.struct(created.alias("created"), paid.alias("paid"), now.alias("now"))
+    steps = F.flatten(F.transform(F.array_sort(history), lambda r: F.array(
+        step(none, none, r["newest_ms"] - 1), step(r["created"], r["paid"], r["newest_ms"] - 1))))
 
+    def look(order: Column, at: Column) -> Column:
+        created, paid = F.least(order["created"], at["created"]), F.least(order["paid"], at["paid"])
+        due = created + F.lit(deadline_ms)
+        status = (F.when(paid.isNotNull(), F.when(created.isNull() | (paid <= due), "paid").otherwise("paid_late"))
+                  .when(at["now"] >= due, "unpaid"))
+        emitted = F.array(F.struct(status.alias("status"), created.alias("create_ts_ms"), paid.alias("pay_ts_ms")))
+        is_new = status.isNotNull() & ~status.eqNullSafe(F.try_element_at(order["log"], F.lit(-1))["status"])
+        return F.struct(created.alias("created"), paid.alias("paid"),
+                        F.when(is_new, F.concat(order["log"], emitted)).otherwise(order["log"]).alias("log"))
 
-def _emissions(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["order_id", "emission_no", "status", "create_ts_ms", "pay_ts_ms"])
-    return out.astype({"emission_no": np.int32, "create_ts_ms": "Int64", "pay_ts_ms": "Int64"})
+    start = F.struct(none.alias("created"), none.alias("paid"), F.array().cast(f"array<struct<{EMISSION}>>").alias("log"))
+    return F.aggregate(F.concat(steps, F.array(step(none, none, event_ms))), start, look, lambda order: order["log"])
 
 
 def order_emissions(spark: SparkSession, source: str, root: str, deadline_ms: int = 10_000,
@@ -247,17 +218,48 @@ def order_emissions(spark: SparkSession, source: str, root: str, deadline_ms: in
     """Every status that an order takes on, in order: unpaid at its deadline, and a correction if a payment still comes.
 
     Event time is the largest time of all rows so far, less 1. Orders that still
-    wait when the input ends are unpaid.
+    wait when the input ends are unpaid. Spark's aggregation keeps the rows of each
+    order; orders without a status yet wait in a table of their own.
     """
     events = stream_table(spark, source, "order_events", max_files_per_trigger).where("event_type IS NOT NULL")
-    # Rows carry the newest time, so none is behind the watermark, which lies 1 ms behind it.
-    stamped = stamped_stream(events, root, "seq", "ts_ms").withColumn("event_time", F.timestamp_millis("newest_ms"))
-    emitted = run_processor(stamped.withWatermark("event_time", "1 millisecond"), "order_id", OrderStatus(deadline_ms),
-                            EMISSION_SCHEMA, root, "EventTime")
-    waiting = stored_state(spark, root, "order").where("value.status IS NULL").select(
-        "key.order_id", (F.col("value.emitted") + 1).cast("int").alias("emission_no"), F.lit("unpaid").alias("status"),
-        F.col("value.created").alias("create_ts_ms"), F.lit(None).cast("bigint").alias("pay_ts_ms"))
-    return emitted.unionByName(waiting)
+    is_create = F.col("event_type") == "create"
+    row = F.struct("seq", F.when(is_create, F.col("ts_ms")).alias("created"), F.when(~is_create, F.col("ts_ms")).alias("paid"), "newest_ms")
+    orders = stamped_stream(events, root, "seq", "ts_ms").groupBy("order_id").agg(
+        F.collect_list(row).alias("history"), F.max("seq").alias("seq"), F.max("newest_ms").alias("newest_ms"))
+    store = BatchVersions(spark, root)
+
+    def emit(changed: DataFrame, batch_id: int) -> None:
+        read = changed.sparkSession.read
+        before, waiting = (store.latest_before(name, batch_id) for name in ("seen", "waiting"))
+        last, passed = read.parquet(before).first() if before else (None, None)
+        seq, newest = changed.agg(F.max("seq"), F.max("newest_ms")).first()
+        if seq is None:
+            seq, newest = last, passed
+        at = lambda ms: F.lit(None if ms is None else ms - 1).cast("bigint")
+        known = F.filter("history", lambda r: r["seq"] <= F.lit(last).cast("bigint"))
+        found = changed.select("order_id", _emissions(F.col("history"), at(newest), deadline_ms).alias("log"),
+                               F.size(_emissions(known, at(passed), deadline_ms)).alias("emitted"),
+                               F.array_min(F.transform("history", lambda r: r["created"])).alias("create_ts_ms"))
+        new = found.select("order_id", "emitted", F.posexplode("log").alias("at", "e")).where("at >= emitted").select(
+            "order_id", (F.col("at") + 1).alias("emission_no"), "e.*")
+        still = found.where(F.size("log") == 0).select("order_id", "create_ts_ms")
+        if waiting:
+            others = read.parquet(waiting).join(changed.select("order_id"), "order_id", "left_anti")
+            due = F.col("create_ts_ms") + deadline_ms <= at(newest)
+            new, still = new.unionByName(_unpaid(others.where(due))), still.unionByName(others.where(~due))
+        store.write(new, "out", batch_id)
+        store.write(still, "waiting", batch_id)
+        store.write(changed.sparkSession.createDataFrame([(seq, newest)], "seq bigint, newest_ms bigint"), "seen", batch_id)
+
+    run_by_key(orders, emit, root)
+    emitted, waiting = store.read_all("out", f"order_id string, emission_no int, {EMISSION}"), store.latest("waiting")
+    return emitted.unionByName(_unpaid(spark.read.parquet(waiting))) if waiting else emitted
+
+
+def _unpaid(waiting: DataFrame) -> DataFrame:
+    """The first status of orders whose wait has ended."""
+    return waiting.select("order_id", F.lit(1).alias("emission_no"), F.lit("unpaid").alias("status"), "create_ts_ms",
+                          F.lit(None).cast("bigint").alias("pay_ts_ms"))
 
 
 # --------------------------------------------------------- sensor outages

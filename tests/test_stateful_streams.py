@@ -90,6 +90,12 @@ def test_order_emissions(spark, data_root, parts):
         assert rows(got) == sorted(order_log(_table(base, "order_events")), key=repr)
 
 
+def test_order_emissions_call_no_python_for_an_order(spark, sf001, monkeypatch):
+    monkeypatch.setattr(stateful, "run_processor", None)
+    out = stateful.order_emissions(spark, os.path.join(sf001, "order_events.parque[t]"), tempfile.mkdtemp(prefix="eventide-job-"))
+    assert rows(out) == sorted(order_log(_table(sf001, "order_events")), key=repr)
+
+
 def _gate(spark, cmds, reads, root, **kwargs):
     return keyed_process_stream(
         spark, {"commands": (cmds, "gate_commands"), "readings": (reads, "sensor_readings")}, root, "sensor_id", "ts_ms", "seq",
