@@ -18,6 +18,7 @@ from eventide.functions.text import split_keep_leading
 from eventide.operators.windows import window_start
 from eventide.plans.hot_items import PARSED_COLUMNS, rank_items
 from eventide.sinks import connectors
+from eventide.sinks.files import open_routes
 from eventide.sources.lines import tag_behavior_lines
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import BatchVersions, run_available
@@ -75,8 +76,9 @@ def behavior_ingest_stream(spark: SparkSession, source: str | None, root: str,
     stream = _log_stream(spark, source, max_files_per_trigger, log_stream)
     tagged = tag_behavior_lines(stream).withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine")))
-    run_available(tagged.writeStream.format("parquet").partitionBy("route").option("path", out)
-                  .option("checkpointLocation", _ck(root)))
+    with open_routes(spark):
+        run_available(tagged.writeStream.format("parquet").partitionBy("route").option("path", out)
+                      .option("checkpointLocation", _ck(root)))
     return spark.read.parquet(out).where(F.col("route") == "parsed").select(*PARSED_COLUMNS)
 
 
