@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,24 +31,11 @@ STEP = 16
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before white space or the end belongs to a longer run, so such a text can't be split at its spaces.
 SPACE_RUN = re.compile(r" (?=\s|\Z)")
-CACHED_WORDS = 300_000
+#: Texts whose words are encoded together, each different word once.
+TEXTS_AT_ONCE = 4_000
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
-class _Ids(dict):
-    """Token ids, as little-endian 32-bit numbers, by word; words recur, so most are encoded once."""
-
-    def __init__(self, encode, before: str):
-        super().__init__()
-        self.encode, self.before = encode, before
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = np.array(self.encode(self.before + word), "<u4").tobytes()
-        return ids
-
-
 class Tokenizer:
     """Byte-level BPE from a rank file: ``<base64 token> <id>`` per line. Control strings count as plain text."""
 
@@ -56,15 +44,36 @@ class Tokenizer:
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.first, self.later = _Ids(self.encode, ""), _Ids(self.encode, " ")
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit numbers."""
-        if SPACE_RUN.search(text):
-            return np.array(self.encode(text), "<u4").tobytes()
-        first, *later = text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
+
+    def _word_ids(self, words: pa.StringArray) -> pa.ListArray:
+        """Ids of every word with a space before it. The different words are encoded as one text, cut again by their bytes."""
+        coded = words.dictionary_encode()
+        different = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        ids = self.encode(f" {pc.binary_join(different, ' ')[0]}" if len(words) else "")
+        word_ends = np.cumsum(pc.binary_length(coded.dictionary).to_numpy().astype(np.int64) + 1)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends) + 1
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(ids)).take(coded.indices)
+
+    def ids(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """Ids of each whole text as little-endian 32-bit numbers."""
+        plain = texts.to_pylist()
+        whole = [SPACE_RUN.search(text) is not None for text in plain]
+        words = pc.split_pattern(pc.if_else(pa.array(whole, pa.bool_()), "", texts), " ")
+        starts = words.offsets.to_numpy()
+        is_later = np.ones(starts[-1], bool)
+        is_later[starts[:-1]] = False
+        later = self._word_ids(words.flatten().filter(pa.array(is_later)))
+        at = later.offsets.to_numpy()[starts - np.arange(len(starts))]
+        later = later.flatten().to_numpy().astype("<u4", copy=False)
+        for i, text in enumerate(plain):
+            first = self.encode(text if whole[i] else text.partition(" ")[0])
+            yield first.astype("<u4", copy=False).tobytes() + later[at[i]:at[i + 1]].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -78,10 +87,10 @@ def token_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int) ->
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(rank_file).ids
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows, tokens = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text or "") + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).fill_null(""))):
+                ids += end
                 tokens.append(ids)
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at:at + 4 * capacity]

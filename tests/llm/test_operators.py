@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import (chat_format, exact_dedup, line_dedup, near_dedup, packing, quality_classifier, quality_rules,
@@ -145,6 +146,18 @@ def test_packing_places_every_token_once(spark):
         assert at <= 256
 
 
+def test_packing_encodes_every_different_word_once(monkeypatch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer, encoded = packing.Tokenizer(ranks), []
+    encode = tokenizer.encode
+    # Texts made up for the test; some have runs of white space, which are not cut into words.
+    texts = [f"No. {i % 7} it's {'word ' * 50}end\n\n next" for i in range(300)] + ["", " ", " a", "a  b \n c ", "\u3000 x"]
+    want = [encode(text).tobytes() for text in texts]
+    monkeypatch.setattr(tokenizer, "encode", lambda text: (encoded.append(len(text)), encode(text))[1])
+    assert list(tokenizer.ids(pa.array(texts))) == want
+    assert sum(encoded) < sum(map(len, texts)) / 50
+
+
 def test_packing_keeps_the_tokens_of_rows_that_share_an_identifier(spark, tmp_path):
     texts = [(1, "one text"), (1, "another text here"), (None, "no identifier"), (None, "none here either"), (2, "w " * 3000)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
