@@ -50,7 +50,22 @@ def _class_table() -> np.ndarray:
 
 
 CLASS_OF = _class_table()
-IS_SIGN = np.isin(np.arange(1 << 16), [ord(c) for c in READINGS])
+#: What a character may be: one bit each in one byte, so that whole texts are looked up fast.
+LETTER, SIGN, WORD_PART, SPACED_PART, SPACE = 1, 2, 4, 8, 16
+
+
+def _kind_table() -> np.ndarray:
+    chars = [chr(c) for c in range(1 << 16)]
+    word_part = np.array([c.isalnum() for c in chars])
+    # The last one stands for all code points beyond, which may be letters.
+    spaced_part = word_part | np.isin(chars, ["$", "@", "!", chars[-1]])
+    return ((CLASS_OF % DIGIT > 0) * LETTER + np.isin(chars, [*READINGS]) * SIGN + word_part * WORD_PART
+            + spaced_part * SPACED_PART + np.array([c.isspace() for c in chars]) * SPACE).astype(np.uint8)
+
+
+KIND_OF = _kind_table()
+#: For UTF-8 bytes: puts a space for all ASCII characters but letters.
+ONLY_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -77,6 +92,33 @@ def trigram_counts(docs: DataFrame) -> np.ndarray:
     return counts.reshape((CLASSES,) * 3)
 
 
+def _may_be_spaced(kind: np.ndarray) -> bool:
+    """Whether four characters follow one another with at most three others between each two, as :data:`SPACED` needs."""
+    at = np.flatnonzero((kind[1:-1] & SPACED_PART > 0) & ((kind[:-2] | kind[2:]) & WORD_PART == 0))
+    return bool((at[3:] - at[:-3] <= 12).any())
+
+
+def _odd_tokens(text: str, codes: np.ndarray, kind: np.ndarray) -> set[str]:
+    """The tokens that have a sign beside a letter, or letters in rows: all that :data:`DISGUISED` can find, and some more."""
+    part, sign = kind & SPACED_PART > 0, kind & SIGN > 0
+    twice = part[1:] & (codes[1:] == codes[:-1])
+    odd = (part[:-1] & sign[1:]) | (sign[:-1] & part[1:])
+    odd[:-1] |= twice[1:] & twice[:-1]
+    odd[:-4] |= twice[4:] & twice[2:-2] & twice[:-4]
+    spaces = np.flatnonzero(kind & SPACE)
+    after = np.unique(np.searchsorted(spaces, np.flatnonzero(odd)))
+    return {text[start:end - 1] for start, end in zip(spaces[after - 1].tolist(), spaces[after].tolist())}
+
+
+def _plain_words(text: str) -> set[str]:
+    """What :data:`WORD` finds in a lower-cased text. Only words with other than ASCII letters need the pattern."""
+    found = set(text.encode("utf-8", "surrogatepass").translate(ONLY_LETTERS).decode("utf-8", "surrogatepass").split())
+    other = [word for word in found if not word.isascii()]
+    found.difference_update(other)
+    found.update(WORD.findall(" ".join(other)))
+    return found
+
+
 class Decoder:
     """Finds the likeliest reading of disguised words."""
 
@@ -130,25 +172,25 @@ class Decoder:
     def restored(self, text: str) -> list[str]:
         """Likeliest readings of the disguised places of a lower-cased text."""
         codes = _codes(text)
-        letter, sign = CLASS_OF[codes] % DIGIT > 0, IS_SIGN[codes]
-        drawn = letter | sign
-        alone = drawn & ~np.r_[False, drawn[:-1]] & ~np.r_[drawn[1:], False]
+        kind = KIND_OF[codes]
+        letter, sign, drawn = kind & LETTER > 0, kind & SIGN > 0, kind & (LETTER | SIGN) > 0
+        alone = drawn[1:-1] & ~drawn[:-2] & ~drawn[2:]  # the text is between two spaces
         # Most texts have no such place, which whole-array tests tell faster than patterns do.
         beside = (letter[:-1] & sign[1:]).any() or (sign[:-1] & letter[1:]).any()
         twice = letter[1:] & (codes[1:] == codes[:-1])
         rows = (twice[1:] & twice[:-1]).any() or (twice[4:] & twice[2:-2] & twice[:-4]).any()
         found = []
-        if alone.sum() > 3:
+        if np.count_nonzero(alone) > 3 and _may_be_spaced(kind):
             for m in SPACED.finditer(text):  # the first letter may be a word of its own
                 found += [self.read(m.group(), True), self.read(m.group()[1:].lstrip(" ._*-"), True)]
         if beside or rows:
-            found += [self.read(token, False) for token in set(text.split()) if DISGUISED.search(token)]
+            found += [self.read(token, False) for token in _odd_tokens(text, codes, kind) if DISGUISED.search(token)]
         return found
 
     def words(self, text: str | None) -> set[str]:
         """The different words of a text, lower-cased, and those that it hides."""
         text = (text or "").lower()
-        found = set(WORD.findall(text))
+        found = _plain_words(text)
         for reading in self.restored(text):
             found.update(WORD.findall(reading))
         return found
@@ -168,7 +210,7 @@ class ToxicWords:
         """``own_label`` takes a document's own contribution out again, so that models can be fitted on the same documents."""
         top = [0.0] * TOP
         share = (self.n_toxic + 1) / (self.n_toxic + self.n_clean + 2)
-        for word in words:
+        for word in self.toxic.keys() & words:
             a = self.toxic.get(word, 0) - (own_label == 1)
             if a < LEAST_DOCS:
                 continue

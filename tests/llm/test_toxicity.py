@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from eventide.llm.toxicity import CLASS_OF, CLASSES, Decoder, _codes, toxicity_scores, trigram_counts
+from eventide.llm.toxicity import (CLASS_OF, CLASSES, DISGUISED, KIND_OF, SPACED, WORD, Decoder, _codes, _may_be_spaced, _odd_tokens,
+                                   _plain_words, toxicity_scores, trigram_counts)
 
 PICK = random.Random(2)
 PARTS = ["ka", "lo", "mir", "ten", "us", "ver", "so", "dal"]
@@ -42,6 +43,17 @@ def test_counts_and_readings(corpus):
         assert word is None or word in decoder.words(disguised), disguised
 
 
+def test_only_odd_places_are_searched():
+    look = lambda text: (text, _codes(text), KIND_OF[_codes(text)])
+    assert _odd_tokens(*look("plain words, a b c and 2 more\nbl4rg gruuumpf")) == {"bl4rg", "gruuumpf"}
+    assert not _may_be_spaced(look("a word b word c word d word e")[2])
+    for _ in range(3000):
+        text = "".join(PICK.choice("aabé𝐚14$@! ._*-\n\x1c\u3000’") for _ in range(PICK.randint(0, 40)))
+        assert _plain_words(text) == set(WORD.findall(text))
+        assert {t for t in text.split() if DISGUISED.search(t)} == {t for t in _odd_tokens(*look(text)) if DISGUISED.search(t)}
+        assert _may_be_spaced(look(text)[2]) or not SPACED.search(text)
+
+
 def test_the_cheapest_path_is_found(corpus):
     decoder = Decoder(trigram_counts(corpus[0]))
     for text, spaced in (("b1@rrg", False), ("z 0 t t3l", True), ("k4loo", False)):
