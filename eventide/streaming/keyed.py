@@ -10,8 +10,10 @@ also after a restart.
 
 from __future__ import annotations
 
+import heapq
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,12 @@ from eventide.sources.tables import stream_table
 from eventide.streaming.stateful import run_processor, stored_state
 
 #: A waiting row: its place in the order, the input it came from and its columns as JSON.
-WAITING = "ts long, priority int, seq long, input string, row string"
+WAITING = "ts: long, priority: int, seq: long, input: string, row: string"
+ORDER = ["ts", "priority", "seq", "input", "row"]
+#: Waiting rows of a key are stored, and read again, so many at a time.
+ROWS_PER_PART = 100
+#: Emitted rows are handed on so many at a time.
+ROWS_PER_OUTPUT = 10_000
 
 
 def _context(key: str, saved: str | None) -> KeyedContext:
@@ -35,9 +42,10 @@ def _context(key: str, saved: str | None) -> KeyedContext:
     return ctx
 
 
-def _advance(fn: KeyedProcessFunction, ctx: KeyedContext, rows: list[tuple], limit: int | None) -> None:
-    """Apply ``rows`` (sorted, none beyond ``limit``) and every timer up to ``limit``; without one, all."""
-    for ts, _, _, name, row in [*rows, (None,) * 5]:
+def _advance(fn: KeyedProcessFunction, ctx: KeyedContext, rows: Iterable[tuple], limit: int | None,
+             columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Apply ``rows`` (in order, none beyond ``limit``) and every timer up to ``limit``; without one, all."""
+    for ts, _, _, name, row in chain(rows, [(None,) * 5]):
         until = ts - 1 if ts is not None else limit
         while ctx.timers and (until is None or min(ctx.timers) <= until):
             ctx.now = min(ctx.timers)
@@ -46,40 +54,66 @@ def _advance(fn: KeyedProcessFunction, ctx: KeyedContext, rows: list[tuple], lim
         if ts is not None:
             ctx.now = ts
             fn.process(ctx, name, json.loads(row))
+        if len(ctx.out) >= ROWS_PER_OUTPUT or ts is None and ctx.out:
+            emitted, ctx.out = ctx.out, []
+            yield pd.DataFrame.from_records(emitted, columns=columns)
 
 
 class _Processor(StatefulProcessor):
+    """Waiting rows of a key are kept as sorted runs, cut into parts.
+
+    Runs are merged when their rows are due, with one part of each in memory.
+    """
+
     def __init__(self, fn_factory: Callable[[], KeyedProcessFunction], columns: list[str]):
         self.fn_factory, self.columns = fn_factory, columns
 
     def init(self, handle) -> None:
         self.fn, self.handle = self.fn_factory(), handle
         self.context = handle.getValueState("context", "saved string")
-        self.waiting = handle.getListState("waiting", WAITING)
+        self.runs = handle.getListState("runs", "ts long, run long, part int, parts int")
+        self.waiting = handle.getMapState("waiting", "run long, part int", f"rows array<struct<{WAITING}>>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = [tuple(r) for part in rows for r in part[["ts", "priority", "seq", "input", "row"]].itertuples(index=False)]
-        self.waiting.appendList([(int(ts), int(p), int(s), i, r) for ts, p, s, i, r in new])
-        self.handle.registerTimer(int(min(r[0] for r in new)))
+        runs = list(self.runs.get()) if self.runs.exists() else []
+        free, new = max((r[1] for r in runs), default=-1) + 1, []
+        for run, batch in enumerate(rows, free):
+            found = sorted((int(ts), int(p), int(s), i, r) for ts, p, s, i, r in batch[ORDER].itertuples(index=False))
+            parts = range(0, len(found), ROWS_PER_PART)
+            for part, start in enumerate(parts):
+                self.waiting.updateValue((run, part), (found[start:start + ROWS_PER_PART],))
+            new.append((found[0][0], run, 0, len(parts)))
+        self.runs.appendList(new)
+        self.handle.registerTimer(min(new)[0])
         yield from ()
 
+    def _due(self, run: int, part: int, parts: int, passed: int, left: list[tuple]) -> Iterator[tuple]:
+        """Take the rows up to ``passed`` out of a run; what stays of it is added to ``left``."""
+        for at in range(part, parts):
+            rows = [tuple(r) for r in self.waiting.getValue((run, at))[0]]
+            due = [r for r in rows if r[0] <= passed]
+            yield from due
+            if later := rows[len(due):]:
+                self.waiting.updateValue((run, at), (later,))
+                left.append((later[0][0], run, at, parts))
+                return
+            self.waiting.removeKey((run, at))
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs()
-        rows = sorted(map(tuple, self.waiting.get())) if self.waiting.exists() else []
+        runs = [tuple(r) for r in self.runs.get()] if self.runs.exists() else []
         ctx = _context(key[0], self.context.get()[0] if self.context.exists() else None)
-        due = [r for r in rows if r[0] <= passed]
+        due, left = [r for r in runs if r[0] <= passed], [r for r in runs if r[0] > passed]
         if not due and not any(t <= passed for t in ctx.timers):
             return  # an earlier timer of this key has seen to it
-        _advance(self.fn, ctx, due, passed)
+        yield from _advance(self.fn, ctx, heapq.merge(*[self._due(*r[1:], passed, left) for r in due]), passed, self.columns)
         self.context.update((json.dumps({"state": ctx.state, "timers": sorted(ctx.timers)}),))
-        if left := rows[len(due):]:
-            self.waiting.put(left)
-        elif rows:
-            self.waiting.clear()
-        if later := [*ctx.timers, *(r[0] for r in left[:1])]:
+        if left:
+            self.runs.put(left)
+        elif runs:
+            self.runs.clear()
+        if later := [*ctx.timers, *(r[0] for r in left)]:
             self.handle.registerTimer(int(min(later)))
-        if ctx.out:
-            yield pd.DataFrame.from_records(ctx.out, columns=self.columns)
 
     def close(self) -> None:
         pass
@@ -117,14 +151,19 @@ def keyed_process_stream(spark: SparkSession, sources: dict[str, tuple[str, str]
     if not at_end:
         return out
 
-    def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        saved = [s for s in rows["saved"] if isinstance(s, str)]
-        ctx = _context(rows["key"].iloc[0], saved[0] if saved else None)
-        waiting = rows[rows["row"].notna()][["ts", "priority", "seq", "input", "row"]]
-        _advance(fn_factory(), ctx, sorted((int(a), int(b), int(c), d, e) for a, b, c, d, e in waiting.itertuples(index=False)), None)
-        return pd.DataFrame.from_records(ctx.out, columns=columns)
-
-    contexts = stored_state(spark, root, "context").select(F.col("key.key").alias("key"), "value.saved")
-    waiting = stored_state(spark, root, "waiting").select(F.col("key.key").alias("key"), "list_element.*")
-    left = contexts.unionByName(waiting, allowMissingColumns=True).groupBy("key").applyInPandas(finish, out_schema)
-    return out.unionByName(left)
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(b[["key", "saved", *ORDER]].itertuples(index=False, name=None) for b in batches)
+        for name, found in groupby(rows, lambda r: r[0]):
+            first = next(found)
+            saved = first[1] if isinstance(first[1], str) else None
+            waiting = (r[2:] for r in (found if saved else chain([first], found)))
+            ordered = ((int(ts), int(p), int(s), i, r) for ts, p, s, i, r in waiting)
+            yield from _advance(fn_factory(), _context(name, saved), ordered, None, columns)
+
+    place = [F.lit(0).cast(t).alias(c) for c, t in (("ts", "bigint"), ("priority", "int"), ("seq", "bigint"))]
+    contexts = stored_state(spark, root, "context").select(F.col("key.key").alias("key"), "value.saved", *place)
+    waiting = stored_state(spark, root, "waiting").select(F.col("key.key").alias("key"), F.inline("user_map_value.rows"))
+    left = contexts.unionByName(waiting, allowMissingColumns=True).repartition("key")
+    # A key's context comes first, then its rows in order.
+    left = left.sortWithinPartitions("key", F.col("saved").isNull(), *ORDER)
+    return out.unionByName(left.mapInPandas(finish, out_schema))
